@@ -32,3 +32,53 @@ def incremental_dau_load(spark: SparkSession, folder: str, cutoff: str = EXAMPLE
 
 def dau_approx_daily(spark: SparkSession, folder: str) -> DataFrame:
     return activity.dau_approx_daily(lines(spark, folder))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+FIRST_LAUNCHES_CTE = """
+WITH {launches},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY log_date, mid ORDER BY ts, uid NULLS LAST, line_id) AS rn
+  FROM launches)
+SELECT log_date, mid, line_id, uid, appid, area, os, ch, vs, log_hour, ts FROM ranked WHERE rn = 1"""
+
+DAU_DAILY_SQL = """
+WITH {launches}
+SELECT log_date, count(DISTINCT mid) AS dau FROM launches GROUP BY log_date"""
+
+DAU_HOURLY_SQL = """
+WITH {launches},
+firsts AS (SELECT log_date, mid, min(ts) AS ts FROM launches GROUP BY log_date, mid)
+SELECT log_date, lpad(CAST((ts // 3600000) % 24 AS VARCHAR), 2, '0') AS log_hour, count(*) AS dau
+FROM firsts GROUP BY ALL"""
+
+NEW_DEVICES_DAILY_SQL = """
+WITH {launches},
+firsts AS (SELECT mid, min(log_date) AS log_date FROM launches GROUP BY mid)
+SELECT log_date, count(*) AS new_mid FROM firsts GROUP BY log_date"""
+
+INCREMENTAL_DAU_LOAD_SQL = """
+WITH {launches},
+ranked AS (
+  SELECT *, arrival_ts < TIMESTAMPTZ '{cutoff}+00' AS stored,
+         row_number() OVER (PARTITION BY arrival_ts < TIMESTAMPTZ '{cutoff}+00', log_date, mid
+                            ORDER BY ts, uid NULLS LAST, line_id) AS rn
+  FROM launches),
+firsts AS (SELECT * FROM ranked WHERE rn = 1)
+SELECT b.log_date, b.mid, b.line_id, b.uid, b.ts, b.log_hour
+FROM firsts b
+WHERE NOT b.stored AND NOT EXISTS (
+  SELECT 1 FROM firsts s WHERE s.stored AND s.log_date = b.log_date AND s.mid = b.mid)"""
+
+
+def _with_launches(sql: str) -> str:
+    from shoplens.plans.intake import LAUNCHES_CTE
+    return sql.replace("{launches}", LAUNCHES_CTE).replace("{cutoff}", EXAMPLE_CUTOFF)
+
+
+FIRST_LAUNCHES_CTE = _with_launches(FIRST_LAUNCHES_CTE)
+DAU_DAILY_SQL = _with_launches(DAU_DAILY_SQL)
+DAU_HOURLY_SQL = _with_launches(DAU_HOURLY_SQL)
+NEW_DEVICES_DAILY_SQL = _with_launches(NEW_DEVICES_DAILY_SQL)
+INCREMENTAL_DAU_LOAD_SQL = _with_launches(INCREMENTAL_DAU_LOAD_SQL)

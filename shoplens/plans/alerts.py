@@ -28,3 +28,48 @@ def coupon_alert_windows(spark: SparkSession, folder: str, min_accounts: int = a
 
 def throttled_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.throttle(coupon_alert_windows(spark, folder))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+def _windows_cte() -> str:
+    from shoplens.plans.intake import EVENTS_CTE
+    return EVENTS_CTE + """,
+slots AS (
+  SELECT e.*, (ts // 3000) * 3000 - k * 3000 AS start_ms
+  FROM events e, (SELECT unnest(range(0, 10)) AS k)),
+windows AS (
+  SELECT mid, make_timestamp(start_ms * 1000) AS window_start,
+         make_timestamp((start_ms + 30000) * 1000) AS window_end,
+         count(*) AS n_events, count(*) FILTER (WHERE evid = 'coupon') AS n_coupon,
+         coalesce(list_sort(list_distinct(list(uid) FILTER (
+             WHERE evid = 'coupon' AND uid IS NOT NULL AND uid <> ''))), []) AS uids,
+         coalesce(list_sort(list_distinct(list(itemid) FILTER (
+             WHERE evid = 'coupon' AND itemid IS NOT NULL))), []) AS item_ids,
+         coalesce(list(evid ORDER BY ts, evid) FILTER (WHERE evid IS NOT NULL), []) AS events,
+         coalesce(bool_or(evid = 'clickItem'), false) AS clicked
+  FROM slots GROUP BY mid, start_ms),
+alert_windows AS (
+  SELECT mid, window_start, window_end, uids, CAST(len(uids) AS INTEGER) AS n_uids, item_ids, events
+  FROM windows WHERE len(uids) >= 3 AND NOT clicked)"""
+
+
+WINDOWS_CTE = _windows_cte()
+
+SLIDING_EVENT_WINDOWS_SQL = "WITH " + WINDOWS_CTE + """
+SELECT mid, window_start, window_end, n_events, n_coupon FROM windows"""
+
+DEVICE_WINDOW_ACTIVITY_SQL = "WITH " + WINDOWS_CTE + """
+SELECT mid, window_start, window_end, uids, CAST(len(uids) AS INTEGER) AS n_uids, item_ids, events,
+       clicked
+FROM windows"""
+
+COUPON_ALERT_WINDOWS_SQL = "WITH " + WINDOWS_CTE + "\nSELECT * FROM alert_windows"
+
+THROTTLED_ALERTS_SQL = "WITH " + WINDOWS_CTE + """,
+keyed AS (
+  SELECT *, epoch_ms(window_end) AS ts,
+         mid || '_' || CAST(epoch_ms(window_end) // 60000 AS VARCHAR) AS alert_id
+  FROM alert_windows),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY alert_id ORDER BY ts DESC) AS rn FROM keyed)
+SELECT alert_id, mid, ts, uids, item_ids, events FROM ranked WHERE rn = 1"""

@@ -24,3 +24,52 @@ def hourly_series_json(spark: SparkSession, folder: str, metric: str = dashboard
 
 def daily_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.daily_dashboard(dau_table(spark, folder), order_table(spark, folder))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return for the example day.
+
+def _dash_cte() -> str:
+    from shoplens.plans.intake import LAUNCHES_CTE
+    from shoplens.plans.revenue import ORDER_TABLE_CTE
+    return LAUNCHES_CTE + ",\n" + ORDER_TABLE_CTE + """,
+dau AS (
+  SELECT log_date, mid, lpad(CAST((min(ts) // 3600000) % 24 AS VARCHAR), 2, '0') AS log_hour
+  FROM launches GROUP BY log_date, mid),
+firsts AS (SELECT mid, min(log_date) AS first_day FROM dau GROUP BY mid),
+hours AS (SELECT lpad(CAST(h AS VARCHAR), 2, '0') AS hour FROM range(24) t(h))"""
+
+
+DASH_CTE = _dash_cte()
+_D = f"DATE '{EXAMPLE_DAY}'"
+
+KPI_CARDS_SQL = "WITH " + DASH_CTE + f"""
+SELECT 'dau' AS id, CAST(count(*) AS DOUBLE) AS value FROM dau WHERE log_date = {_D}
+UNION ALL SELECT 'new_mid', CAST(count(*) AS DOUBLE) FROM firsts WHERE first_day = {_D}
+UNION ALL SELECT 'order_amount', CAST(sum(amount) AS DOUBLE) FROM order_table WHERE create_date = {_D}"""
+
+HOURLY_COMPARISON_SQL = "WITH " + DASH_CTE + f""",
+per_hour AS (
+  SELECT log_hour AS hour, count(*) FILTER (WHERE log_date = {_D}) AS today,
+         count(*) FILTER (WHERE log_date = {_D} - 1) AS yesterday
+  FROM dau GROUP BY log_hour)
+SELECT h.hour, CAST(coalesce(p.today, 0) AS DOUBLE) AS today,
+       CAST(coalesce(p.yesterday, 0) AS DOUBLE) AS yesterday
+FROM hours h LEFT JOIN per_hour p USING (hour)"""
+
+HOURLY_SERIES_JSON_SQL = "WITH " + DASH_CTE + f""",
+per_hour AS (SELECT log_hour, count(*) AS n FROM dau WHERE log_date = {_D} GROUP BY log_hour)
+SELECT 'dau' AS metric, {_D} AS log_date,
+       coalesce(CAST((SELECT json_group_object(log_hour, n) FROM per_hour) AS VARCHAR), '{{}}') AS series"""
+
+DAILY_DASHBOARD_SQL = "WITH " + DASH_CTE + """,
+per_day AS (
+  SELECT d AS log_date,
+         (SELECT count(*) FROM dau WHERE dau.log_date = d) AS dau,
+         (SELECT count(*) FROM firsts WHERE first_day = d) AS new_mid,
+         (SELECT CAST(sum(amount) AS DOUBLE) FROM order_table WHERE create_date = d) AS order_amount
+  FROM (SELECT CAST(unnest(generate_series(min(x), max(x), INTERVAL 1 DAY)) AS DATE) AS d
+        FROM (SELECT log_date AS x FROM dau UNION ALL SELECT create_date FROM order_table)))
+SELECT c.log_date, c.dau, c.new_mid, c.order_amount,
+       coalesce(p.dau, (SELECT count(*) FROM dau WHERE dau.log_date = c.log_date - 1)) AS prev_dau,
+       p.order_amount AS prev_order_amount
+FROM per_day c LEFT JOIN per_day p ON p.log_date = c.log_date - 1"""

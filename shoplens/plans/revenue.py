@@ -25,3 +25,44 @@ def gmv_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def province_sales(spark: SparkSession, folder: str, date: str | None = None, band: int = 100) -> DataFrame:
     provinces = tables.read_table(spark, folder, tables.PROVINCES)
     return revenue.province_sales(order_table(spark, folder), provinces, date, band)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+def _orders_cte() -> str:
+    from shoplens.plans.intake import FEED_ROWS_CTE
+    return FEED_ROWS_CTE + """,
+order_table AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrival_ts DESC, seq DESC, row_pos DESC) AS rn
+    FROM orders_ok) WHERE rn = 1)"""
+
+
+ORDER_TABLE_CTE = _orders_cte()
+
+ORDERS_SQL = "WITH " + ORDER_TABLE_CTE + """
+SELECT id, province_id, m['consignee'] AS consignee, m['order_comment'] AS order_comment, consignee_tel,
+       order_status, m['payment_way'] AS payment_way, user_id, m['img_url'] AS img_url,
+       CAST(amount AS DOUBLE) AS total_amount, m['expire_time'] AS expire_time,
+       m['delivery_address'] AS delivery_address, create_time_text AS create_time,
+       m['operate_time'] AS operate_time, m['tracking_no'] AS tracking_no,
+       m['parent_order_id'] AS parent_order_id, m['out_trade_no'] AS out_trade_no,
+       m['trade_body'] AS trade_body, create_date, create_hour
+FROM order_table"""
+
+GMV_DAILY_SQL = "WITH " + ORDER_TABLE_CTE + """
+SELECT create_date, CAST(sum(amount) AS DOUBLE) AS gmv, count(*) AS orders
+FROM order_table GROUP BY create_date"""
+
+GMV_HOURLY_SQL = "WITH " + ORDER_TABLE_CTE + """
+SELECT create_date, create_hour, CAST(sum(amount) AS DOUBLE) AS gmv
+FROM order_table GROUP BY create_date, create_hour"""
+
+PROVINCE_SALES_SQL = "WITH " + ORDER_TABLE_CTE + """,
+per_id AS (
+  SELECT TRY_CAST(trim(province_id) AS INTEGER) AS pid, count(*) AS orders,
+         CAST(sum(amount) AS DOUBLE) AS gmv
+  FROM order_table GROUP BY 1)
+SELECT p.province_id, p.name, coalesce(o.orders, 0) AS orders, o.gmv,
+       CAST(floor(coalesce(o.orders, 0) / 100) AS BIGINT) AS band
+FROM provinces p LEFT JOIN per_id o ON o.pid = p.province_id"""

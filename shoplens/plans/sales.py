@@ -44,3 +44,85 @@ def enrich_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def sale_details(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sale_details(feed_rows(spark, folder))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+def _sales_cte() -> str:
+    from shoplens.plans.intake import FEED_ROWS_CTE
+    return FEED_ROWS_CTE + """,
+orders1 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrival_ts, seq, row_pos) AS rn
+                 FROM orders_ok) WHERE rn = 1),
+lines1 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrival_ts, seq, row_pos) AS rn
+                 FROM line_rows WHERE reject IS NULL) WHERE rn = 1),
+outer_match AS (
+  SELECT o.id AS o_id, l.id AS order_detail_id, l.order_id AS l_order_id,
+         o.arrival_ts AS order_arrival_ts, l.arrival_ts AS line_arrival_ts,
+         epoch_ms(l.arrival_ts) - epoch_ms(o.arrival_ts) AS delta_ms
+  FROM orders1 o FULL OUTER JOIN lines1 l ON o.id = l.order_id),
+pairs AS (
+  SELECT o.id AS order_id, l.id AS order_detail_id, o.arrival_ts AS order_arrival_ts,
+         l.arrival_ts AS line_arrival_ts, epoch_ms(l.arrival_ts) - epoch_ms(o.arrival_ts) AS delta_ms,
+         o.user_id, o.order_status, o.create_time_text, o.create_ts, o.create_date,
+         l.sku_id, l.sku_name, l.price
+  FROM orders1 o JOIN lines1 l ON o.id = l.order_id
+  WHERE abs(epoch_ms(l.arrival_ts) - epoch_ms(o.arrival_ts)) <= 300000),
+versions AS (
+  SELECT id, seq, row_pos, login_name, user_level, gender, birth_date, changed_at AS valid_from,
+         lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at, seq, row_pos) AS valid_to
+  FROM user_rows WHERE reject IS NULL),
+enriched AS (
+  SELECT p.*, v.id IS NOT NULL AS user_found,
+         CASE WHEN v.id IS NULL THEN 0
+              ELSE CAST(trunc(date_diff('day', v.birth_date, p.create_date) / 365.0) AS INTEGER)
+         END AS user_age,
+         v.gender AS user_gender, v.user_level AS user_level
+  FROM pairs p LEFT JOIN versions v
+    ON p.user_id = v.id AND v.valid_from <= p.create_ts
+       AND (v.valid_to IS NULL OR p.create_ts < v.valid_to)),
+sale_details AS (
+  SELECT coalesce(user_id, 'null') || '-' || coalesce(order_id, 'null') || '-'
+           || coalesce(order_detail_id, 'null') AS sale_id,
+         order_detail_id, order_id, order_status, create_time_text AS create_time, user_id, sku_id,
+         sku_name, CAST(price AS DOUBLE) AS sku_price, create_date AS dt, user_gender, user_age,
+         user_level, user_found
+  FROM enriched)"""
+
+
+SALES_CTE = _sales_cte()
+
+MATCH_ORDERS_OUTER_SQL = "WITH " + SALES_CTE + """
+SELECT coalesce(o_id, l_order_id) AS order_id, order_detail_id,
+       CASE WHEN o_id IS NULL THEN 'line_only' WHEN order_detail_id IS NULL THEN 'order_only'
+            ELSE 'matched' END AS match_state,
+       order_arrival_ts, line_arrival_ts
+FROM outer_match"""
+
+MATCH_ORDERS_WITHIN_SQL = "WITH " + SALES_CTE + """
+SELECT order_id, order_detail_id, order_arrival_ts, line_arrival_ts, delta_ms FROM pairs"""
+
+UNMATCHED_SALE_LINES_SQL = "WITH " + SALES_CTE + """
+SELECT l_order_id AS order_id, order_detail_id,
+       CASE WHEN o_id IS NULL THEN 'no_order' ELSE 'too_far' END AS reason
+FROM outer_match
+WHERE order_detail_id IS NOT NULL AND NOT coalesce(abs(delta_ms) <= 300000, false)
+UNION ALL
+SELECT o_id, NULL, CASE WHEN count(order_detail_id) = 0 THEN 'no_lines' ELSE 'too_far' END
+FROM outer_match WHERE o_id IS NOT NULL
+GROUP BY o_id HAVING NOT coalesce(bool_or(abs(delta_ms) <= 300000), false)"""
+
+USER_VERSIONS_SQL = "WITH " + SALES_CTE + "\nSELECT * FROM versions"
+
+CURRENT_USERS_SQL = "WITH " + SALES_CTE + """
+SELECT id, login_name, user_level, birthday, gender, changed_at, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, seq DESC, row_pos DESC) AS rn
+  FROM user_rows WHERE reject IS NULL) WHERE rn = 1"""
+
+ENRICH_SALE_LINES_SQL = "WITH " + SALES_CTE + """
+SELECT order_id, order_detail_id, user_id, create_date AS dt, user_found, user_age, user_gender,
+       user_level
+FROM enriched"""
+
+SALE_DETAILS_SQL = "WITH " + SALES_CTE + "\nSELECT * FROM sale_details"
