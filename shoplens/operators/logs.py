@@ -49,7 +49,7 @@ def _is_launch(v: Column) -> Column:
 
 
 def _typed(lines: DataFrame, fields: list[str], columns: list[str], launches: bool,
-           tz: str, dedupe: bool) -> DataFrame:
+           tz: str, dedupe: bool, carry: tuple[str, ...] = ()) -> DataFrame:
     parsed = with_parsed_body(lines).where(F.col("has_mid"))
     v = F.col("_v")
     kind = _is_launch(v) if launches else ~_is_launch(v)
@@ -60,22 +60,26 @@ def _typed(lines: DataFrame, fields: list[str], columns: list[str], launches: bo
         ts.alias("ts"),
         clock.day_of(ts, tz).alias("log_date"),
         clock.hour_of(ts, tz).alias("log_hour"),
-    ).select(*columns)
+        *carry,
+    ).select(*columns, *carry)
     return out.dropDuplicates(["line_id"]) if dedupe else out
 
 
-def launch_records(lines: DataFrame, tz: str = "UTC", dedupe: bool = True) -> DataFrame:
+def launch_records(lines: DataFrame, tz: str = "UTC", dedupe: bool = True,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed launch records, one per line_id.
 
     ``dedupe=False`` skips the line_id shuffle for consumers that are
     insensitive to redelivered copies (minimum per device-day, distinct counts).
+    ``carry`` names input columns passed through (e.g. a watermarked event time).
     """
-    return _typed(lines, LAUNCH_FIELDS, LAUNCH_COLUMNS, True, tz, dedupe)
+    return _typed(lines, LAUNCH_FIELDS, LAUNCH_COLUMNS, True, tz, dedupe, carry)
 
 
-def event_records(lines: DataFrame, tz: str = "UTC", dedupe: bool = True) -> DataFrame:
+def event_records(lines: DataFrame, tz: str = "UTC", dedupe: bool = True,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed action records (every valid line that is not a launch), one per line_id."""
-    return _typed(lines, ACTION_FIELDS, ACTION_COLUMNS, False, tz, dedupe)
+    return _typed(lines, ACTION_FIELDS, ACTION_COLUMNS, False, tz, dedupe, carry)
 
 
 def log_rejects(lines: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def dau_approx_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB) stating what the jobs above return.
 
-FIRST_LAUNCHES_CTE = """
+FIRST_LAUNCHES_SQL = """
 WITH {launches},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY log_date, mid ORDER BY ts, uid NULLS LAST, line_id) AS rn
@@ -77,8 +77,15 @@ def _with_launches(sql: str) -> str:
     return sql.replace("{launches}", LAUNCHES_CTE).replace("{cutoff}", EXAMPLE_CUTOFF)
 
 
-FIRST_LAUNCHES_CTE = _with_launches(FIRST_LAUNCHES_CTE)
+FIRST_LAUNCHES_SQL = _with_launches(FIRST_LAUNCHES_SQL)
 DAU_DAILY_SQL = _with_launches(DAU_DAILY_SQL)
 DAU_HOURLY_SQL = _with_launches(DAU_HOURLY_SQL)
 NEW_DEVICES_DAILY_SQL = _with_launches(NEW_DEVICES_DAILY_SQL)
 INCREMENTAL_DAU_LOAD_SQL = _with_launches(INCREMENTAL_DAU_LOAD_SQL)
+
+DAU_JOB_SQL = _with_launches("""
+WITH {launches},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY log_date, mid ORDER BY ts, uid NULLS LAST, line_id) AS rn
+  FROM launches)
+SELECT log_date, mid, uid, appid, area, os, ch, type, vs, log_hour, ts FROM ranked WHERE rn = 1""")
