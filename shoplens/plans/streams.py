@@ -237,10 +237,10 @@ def compact_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SERVING_KEYS = {
-    "dau": ("log_date", F.col("mid")),
-    "orders": ("create_date", F.col("id")),
-    "alerts": ("day", F.col("alert_id")),
-    "sale_details": ("dt", F.col("sale_id")),
+    "dau": ("log_date", "mid"),
+    "orders": ("create_date", "id"),
+    "alerts": ("day", "alert_id"),
+    "sale_details": ("dt", "sale_id"),
 }
 
 
@@ -260,7 +260,7 @@ def scan_serving_day(spark: SparkSession, folder: str, table: str = "dau",
     day_col, key = SERVING_KEYS[table]
     day = F.lit(date).cast("date")
     return df.where(F.col(day_col) == day).select(
-        F.lit(table).alias("table_name"), key.alias("row_key"), F.col(day_col).alias("day"))
+        F.lit(table).alias("table_name"), F.col(key).alias("row_key"), F.col(day_col).alias("day"))
 
 
 def live_kpi_refresh(spark: SparkSession, folder: str, date: str = EXAMPLE_DAY,
