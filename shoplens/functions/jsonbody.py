@@ -22,6 +22,17 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
 
 
+def is_object_text(body: Column, v: Column) -> Column:
+    """Cheap object test for a parsed body: valid JSON whose first non-blank character is '{'."""
+    return F.coalesce(v.isNotNull() & F.ltrim(body, F.lit(" \t\n\r")).startswith("{"), F.lit(False))
+
+
+def fields_struct(v: Column, text_fields: list[str], variant_fields: list[str] = ()) -> Column:
+    """All wanted top-level fields in one pass: text fields as text, others as VARIANT."""
+    parts = [f"{n}:variant" for n in variant_fields] + [f"{n}:string" for n in text_fields]
+    return F.try_variant_get(v, "$", f"struct<{','.join(parts)}>")
+
+
 def text_field(v: Column, name: str) -> Column:
     """Field ``name`` of a parsed object as text (numbers as decimal text)."""
     return F.try_variant_get(v, f"$.{name}", "string")

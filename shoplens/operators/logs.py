@@ -33,30 +33,55 @@ BAD_JSON = "bad_json"
 MISSING_MID = "missing_mid"
 
 
+BODY_FIELDS = sorted(set(LAUNCH_FIELDS + ACTION_FIELDS) - {"mid"})
+
+
+def _evaluated_once(lines: DataFrame, *cols: Column) -> DataFrame:
+    """Append ``cols`` through a one-row ``inline`` generator.
+
+    Spark pushes filters below projections by inlining their expressions, which
+    would parse every body once per predicate. Filters on generated columns
+    cannot move below the generator, so the body is parsed exactly once.
+    """
+    return lines.select("*", F.inline(F.array(F.struct(*cols))))
+
+
 def with_parsed_body(lines: DataFrame) -> DataFrame:
-    """Add ``_v`` (VARIANT body), ``is_object`` and ``has_mid`` flags."""
+    """Add ``_f`` (the body's fields, read in one pass), ``is_object`` and ``has_mid``.
+
+    The body is parsed once into a VARIANT and all wanted fields are pulled
+    out with a single struct-typed ``variant_get``; ``mid`` stays a VARIANT so
+    that its JSON type can be checked.
+    """
+    parsed = _evaluated_once(lines, jsonbody.parse_body(F.col("body")).alias("_v"))
     v = F.col("_v")
-    return (lines
-            .withColumn("_v", jsonbody.parse_body(F.col("body")))
-            .withColumn("is_object", jsonbody.is_object(v))
-            .withColumn("has_mid", F.col("is_object")
-                        & jsonbody.is_string_field(v, "mid")
-                        & (jsonbody.text_field(v, "mid") != F.lit(""))))
+    fields = jsonbody.fields_struct(v, BODY_FIELDS, ["mid"])
+    mid = fields.getField("mid")
+    is_object = jsonbody.is_object_text(F.col("body"), v)
+    mid_ok = (F.coalesce(F.schema_of_variant(mid) == F.lit("STRING"), F.lit(False))
+              & F.coalesce(F.try_variant_get(mid, "$", "string") != F.lit(""), F.lit(False)))
+    return _evaluated_once(parsed, is_object.alias("is_object"), fields.alias("_f"),
+                           (is_object & mid_ok).alias("has_mid")).drop("_v")
+
 
+def _field(name: str) -> Column:
+    if name == "mid":
+        return F.try_variant_get(F.col("_f.mid"), "$", "string")
+    return F.col(f"_f.{name}")
 
-def _is_launch(v: Column) -> Column:
-    return F.coalesce(jsonbody.text_field(v, "type") == F.lit(LAUNCH), F.lit(False))
+
+def _is_launch() -> Column:
+    return F.coalesce(F.col("_f.type") == F.lit(LAUNCH), F.lit(False))
 
 
 def _typed(lines: DataFrame, fields: list[str], columns: list[str], launches: bool,
            tz: str, dedupe: bool, carry: tuple[str, ...] = ()) -> DataFrame:
     parsed = with_parsed_body(lines).where(F.col("has_mid"))
-    v = F.col("_v")
-    kind = _is_launch(v) if launches else ~_is_launch(v)
+    kind = _is_launch() if launches else ~_is_launch()
     ts = F.col("recv_ms")
     out = parsed.where(kind).select(
         F.col("line_id"),
-        *[jsonbody.text_field(v, name).alias(name) for name in fields],
+        *[_field(name).alias(name) for name in fields],
         ts.alias("ts"),
         clock.day_of(ts, tz).alias("log_date"),
         clock.hour_of(ts, tz).alias("log_hour"),
@@ -97,13 +122,13 @@ def stamp_and_route(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     is "startup" when the type is exactly "startup", else "event". ``mid`` is not
     checked here. Lines that are not JSON objects are left to :func:`quarantine`.
     """
-    v = F.col("_v")
-    parsed = (lines.withColumn("_v", jsonbody.parse_body(F.col("body")))
-              .where(jsonbody.is_object(v)))
+    parsed = _evaluated_once(lines, jsonbody.parse_body(F.col("body")).alias("_v"))
+    parsed = parsed.where(jsonbody.is_object_text(F.col("body"), F.col("_v")))
+    is_launch = F.coalesce(jsonbody.text_field(F.col("_v"), "type") == F.lit(LAUNCH), F.lit(False))
     out = parsed.select(
         "line_id",
-        F.when(_is_launch(v), F.lit(LAUNCH)).otherwise(F.lit(ACTION)).alias("topic"),
-        jsonbody.stamped(v, F.col("recv_ms")).alias("value"),
+        F.when(is_launch, F.lit(LAUNCH)).otherwise(F.lit(ACTION)).alias("topic"),
+        jsonbody.stamped(F.col("_v"), F.col("recv_ms")).alias("value"),
         F.col("recv_ms").alias("ts"),
         clock.day_of(F.col("recv_ms")).alias("log_date"),
     )
@@ -112,7 +137,7 @@ def stamp_and_route(lines: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def quarantine(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Lines whose body is not a JSON object, kept raw with reason 'bad_json'."""
-    parsed = (lines.withColumn("_v", jsonbody.parse_body(F.col("body")))
-              .where(~jsonbody.is_object(F.col("_v"))))
+    v = jsonbody.parse_body(F.col("body"))
+    parsed = lines.where(~jsonbody.is_object_text(F.col("body"), v))
     out = parsed.select("line_id", F.lit(BAD_JSON).alias("reason"), "body", "arrival_ts")
     return out.dropDuplicates(["line_id"]) if dedupe else out
