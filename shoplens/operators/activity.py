@@ -64,14 +64,20 @@ def dau_daily(lines: DataFrame, date: str | None = None, tz: str = "UTC") -> Dat
             .select(day.alias("log_date"), "dau"))
 
 
-def dau_hourly(lines: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Devices per day and hour of their first launch that day.
+def dau_keys(lines: DataFrame, tz: str = "UTC") -> DataFrame:
+    """The DAU table's key and first-launch hour: (log_date, mid, ts, log_hour).
 
     The hour is a function of ``ts``, so the first launch's hour is the hour of
     the minimum ``ts``: a plain hash aggregate, no row-valued minimum needed.
+    Counting queries use this instead of the full first-launch rows.
     """
-    first = (_device_days(lines, tz).groupBy(*DAU_KEY).agg(F.min("ts").alias("ts"))
-             .withColumn("log_hour", clock.hour_of(F.col("ts"), tz)))
+    return (_device_days(lines, tz).groupBy(*DAU_KEY).agg(F.min("ts").alias("ts"))
+            .withColumn("log_hour", clock.hour_of(F.col("ts"), tz)))
+
+
+def dau_hourly(lines: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Devices per day and hour of their first launch that day."""
+    first = dau_keys(lines, tz)
     return first.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))
 
 

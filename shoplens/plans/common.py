@@ -24,8 +24,8 @@ def feed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dau_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The DAU table as the batch rebuild computes it."""
-    return activity.first_launches(lines(spark, folder))
+    """The DAU table's keys and first-launch hours, as the batch rebuild computes them."""
+    return activity.dau_keys(lines(spark, folder))
 
 
 def order_table(spark: SparkSession, folder: str) -> DataFrame:
