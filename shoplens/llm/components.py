@@ -1,0 +1,56 @@
+"""Connected components of a link table, by alternating large and small stars.
+
+Each pass links every node to the smallest node it sees, first among its larger
+neighbours, then among its smaller ones. Nothing but two totals per pass reaches
+the driver. A node with very many links costs one row per link: its neighbours'
+minimum is aggregated before the shuffle, and the join back is an ordinary
+equi-join, which adaptive execution can split. Passes are written to the shared
+folder, so a lost executor costs no recomputation of earlier passes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shoplens.llm import tables
+
+
+def _total(edges: DataFrame) -> tuple:
+    row = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
+def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
+    """One star pass; ``edges`` holds (a, b) with a > b, each once."""
+    down = edges.select(F.col("a").alias("hub"), F.col("b").alias("other"))
+    seen = down.union(edges.select(F.col("b").alias("hub"), F.col("a").alias("other"))) \
+        if larger else down
+    least = seen.groupBy("hub").agg(F.min("other").alias("least"))
+    least = least.select("hub", F.least("hub", "least").alias("least"))
+    linked = seen.join(least, "hub")
+    if larger:
+        linked = linked.where("other > hub")
+    moved = linked.select(F.col("other").alias("a"), F.col("least").alias("b"))
+    if not larger:
+        moved = moved.union(least.select(F.col("hub").alias("a"), F.col("least").alias("b")))
+    return moved.where("a > b").distinct()
+
+
+def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) for every node with a link; the component is its smallest node.
+
+    Links may repeat, run either way and join a node to itself; nulls are ignored.
+    """
+    edges = (links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+             .where(F.col(a).isNotNull() & F.col(b).isNotNull()).where("a > b").distinct())
+    edges = tables.staged(edges, "links")
+    before = _total(edges)
+    while before[0]:
+        edges = tables.staged(_to_smallest(_to_smallest(edges, True), False), "links")
+        after = _total(edges)
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
