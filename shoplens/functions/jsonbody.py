@@ -1,8 +1,8 @@
 """Reading app-log bodies: strict JSON parsing into a VARIANT and field access.
 
 A body is usable when it parses as a JSON object. Parsing is strict: a leading
-byte-order mark, single quotes or NaN make it invalid, while surrounding white
-space is allowed. Field values are returned as text, so a JSON number becomes
+byte-order mark, single quotes, NaN or anything behind the object make it
+invalid, while surrounding white space is allowed. Field values are returned as text, so a JSON number becomes
 its decimal text and a JSON null becomes NULL.
 """
 
@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 
 def parse_body(body: Column) -> Column:
-    """VARIANT of the body, NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """VARIANT of the body, NULL when it is not one valid JSON value.
 
-
-def is_object(v: Column) -> Column:
-    """True when the parsed body is a JSON object."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    The parser stops behind the first complete value. As the only element of an
+    array that is itself followed by a 0, the body must end where its value ends.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("[["), body, F.lit("],0]")))
+    alone = (F.coalesce(F.try_variant_get(framed, "$[1]", "int") == 0, F.lit(False))
+             & F.try_variant_get(framed, "$[0][1]", "variant").isNull()
+             & F.try_variant_get(framed, "$[2]", "variant").isNull())
+    return F.when(alone, F.try_variant_get(framed, "$[0][0]", "variant"))
 
 
 def is_object_text(body: Column, v: Column) -> Column:
@@ -38,13 +41,6 @@ def text_field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "string")
 
 
-def is_string_field(v: Column, name: str) -> Column:
-    """True when field ``name`` holds a JSON string."""
-    return F.coalesce(
-        F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant")) == "STRING",
-        F.lit(False))
-
-
 def stamped(v: Column, ts_ms: Column) -> Column:
     """JSON text of the object with key ``ts`` set to ``ts_ms`` as a JSON number.
 

@@ -85,7 +85,7 @@ def field(name: str) -> Column:
 
 
 def _blank(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == F.lit(""))
+    return c.isNull() | c.rlike(r"^\s*$")
 
 
 def order_rows(rows: DataFrame) -> DataFrame:

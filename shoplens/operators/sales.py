@@ -24,7 +24,8 @@ SALE_COLUMNS = ["sale_id", "order_detail_id", "order_id", "order_status", "creat
                 "user_age", "user_level", "user_found"]
 
 
-def _once_per_id(df: DataFrame, cols: list[str]) -> DataFrame:
+def once_per_id(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The earliest arrival of each id."""
     first = F.min_by(F.struct(*[F.col(c) for c in cols]),
                      F.struct("arrival_ts", "seq", "row_pos")).alias("_r")
     return df.groupBy("id").agg(first).select("id", *[F.col(f"_r.{c}").alias(c) for c in cols])
@@ -33,14 +34,14 @@ def _once_per_id(df: DataFrame, cols: list[str]) -> DataFrame:
 def orders_once(rows: DataFrame) -> DataFrame:
     """Accepted orders, one per id (earliest arrival)."""
     o = ch.order_rows(rows).where(F.col("reject").isNull())
-    return _once_per_id(o, ["seq", "row_pos", "arrival_ts", "user_id", "order_status",
+    return once_per_id(o, ["seq", "row_pos", "arrival_ts", "user_id", "order_status",
                             "create_time", "create_ts", "create_date"])
 
 
 def lines_once(rows: DataFrame) -> DataFrame:
     """Accepted order lines, one per line id (earliest arrival)."""
     ln = ch.line_rows(rows).where(F.col("reject").isNull())
-    return _once_per_id(ln, ["seq", "row_pos", "arrival_ts", "order_id", "sku_id",
+    return once_per_id(ln, ["seq", "row_pos", "arrival_ts", "order_id", "sku_id",
                              "sku_name", "price"])
 
 
@@ -101,13 +102,17 @@ def unmatched(orders: DataFrame, lines: DataFrame, ttl_seconds: int = TTL_SECOND
     return lost_lines.unionByName(lost_orders)
 
 
-def user_versions(rows: DataFrame) -> DataFrame:
-    """Every user version with its validity interval [valid_from, valid_to)."""
-    u = ch.user_change_records(rows)
+def with_validity(versions: DataFrame) -> DataFrame:
+    """User versions with the interval [valid_from, valid_to) in which each holds."""
     w = Window.partitionBy("id").orderBy("changed_at", "seq", "row_pos")
-    return u.select("id", "seq", "row_pos", "login_name", "user_level", "gender", "birth_date",
-                    F.col("changed_at").alias("valid_from"),
-                    F.lead("changed_at").over(w).alias("valid_to"))
+    return versions.select("id", "seq", "row_pos", "login_name", "user_level", "gender", "birth_date",
+                           F.col("changed_at").alias("valid_from"),
+                           F.lead("changed_at").over(w).alias("valid_to"))
+
+
+def user_versions(rows: DataFrame) -> DataFrame:
+    """Every user version with its validity interval."""
+    return with_validity(ch.user_change_records(rows))
 
 
 def current_users(rows: DataFrame) -> DataFrame:
@@ -140,13 +145,16 @@ def enrich(pairs: DataFrame, versions: DataFrame) -> DataFrame:
         F.col("v_level").alias("user_level"))
 
 
-def sale_details(rows: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
-    """The sale-detail table (batch form of the streaming sale job)."""
-    pairs = match_within(orders_once(rows), lines_once(rows), ttl_seconds)
-    e = enrich(pairs, user_versions(rows))
-    sale_id = F.format_string("%s-%s-%s", F.col("user_id"), F.col("order_id"),
-                              F.col("order_detail_id"))
-    return e.select(
+def sale_rows(enriched: DataFrame) -> DataFrame:
+    """The sale-detail table's columns from enriched pairs."""
+    sale_id = F.format_string("%s-%s-%s", F.col("user_id"), F.col("order_id"), F.col("order_detail_id"))
+    return enriched.select(
         sale_id.alias("sale_id"), "order_detail_id", "order_id", "order_status", "create_time",
         "user_id", "sku_id", "sku_name", F.col("price").cast("double").alias("sku_price"),
         F.col("create_date").alias("dt"), "user_gender", "user_age", "user_level", "user_found")
+
+
+def sale_details(rows: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+    """The sale-detail table (batch form of the streaming sale job)."""
+    pairs = match_within(orders_once(rows), lines_once(rows), ttl_seconds)
+    return sale_rows(enrich(pairs, user_versions(rows)))

@@ -88,9 +88,14 @@ def _single(details: DataFrame, date: str | None, keyword: str | None) -> DataFr
 
 
 def search_sales(details: DataFrame, date: str, keyword: str | None) -> DataFrame:
-    """Lines of day ``date`` whose name holds every token of ``keyword``."""
-    hits = _single(details, date, keyword).select("sale_id")
-    return details.join(hits, "sale_id", "left_semi").select(*HIT_COLUMNS)
+    """Lines of day ``date`` whose name holds every token of ``keyword``.
+
+    A filter on the day and the name alone: neither scores nor postings are needed.
+    """
+    asked = text.distinct_tokens(F.lit(keyword).cast("string"))
+    in_name = F.forall(asked, lambda t: F.array_contains(_doc_tokens(), t))
+    return (details.where(F.col("dt") == F.to_date(F.lit(date).cast("string")))
+            .where((F.size(asked) > 0) & in_name).select(*HIT_COLUMNS))
 
 
 def rank_hits(details: DataFrame, date: str, keyword: str | None) -> DataFrame:
@@ -182,8 +187,8 @@ def answer(details: DataFrame, requests: DataFrame, page_fields: list[str] = PAG
     hits = ranked(scored_hits(details, requests)).join(
         details.select("sale_id", "sku_name", "sku_price", "user_age", "user_gender"), "sale_id")
     hits = hits.join(requests.select("request_id", "page_no", "page_size"), "request_id")
-    on_page = F.col("rank").between((F.col("page_no") - 1) * F.col("page_size") + 1,
-                                    F.col("page_no") * F.col("page_size"))
+    last = F.col("page_no").cast("bigint") * F.col("page_size")
+    on_page = F.col("rank").between(last - F.col("page_size") + 1, last)
     page_item = F.when(on_page, F.struct(F.col("rank"), *[F.col(c) for c in page_fields]))
     agg = hits.groupBy("request_id").agg(
         *share_counts(),

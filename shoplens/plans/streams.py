@@ -9,14 +9,14 @@ the same :mod:`shoplens.streaming.jobs` on a Kafka source instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import activity, changes, dashboard, sales
+from shoplens.operators import activity, changes, dashboard, logs, sales
 from shoplens.plans.common import EXAMPLE_DAY
 from shoplens.session import new_work_dir, use_utc
 from shoplens.sources import keyed, tables
-from shoplens.sources.replay import replay, stream_of
+from shoplens.sources.replay import arrival_slices, replay, stream_of
 from shoplens.streaming import jobs
 
 SLICES = 4
@@ -179,59 +179,55 @@ def preview_micro_batches(spark: SparkSession, folder: str, rows: int = 100) ->
 # --- maintenance ------------------------------------------------------------------------------
 
 def dau_repair_days(spark: SparkSession, folder: str, dates=EXAMPLE_REPAIR_DAYS) -> DataFrame:
-    """Rebuild the DAU partitions of ``dates`` from the whole log; other days stay."""
+    """Rebuild ``dates`` of the served DAU table from the whole log; other days stay."""
     job = run_dau_job(spark, folder)
-    path = f"{job.root}/dau_compacted"
-    keyed.compact(job.table_rows(spark), path, "log_date")
-    lines = tables.log_lines(spark, folder)
+    repair_dau(spark, job, tables.log_lines(spark, folder), dates)
     days = [F.lit(d).cast("date") for d in dates]
-    fixed = activity.first_launches(lines).where(F.col("log_date").isin(*days))
-    keyed.overwrite_days(fixed, path, "log_date")
-    keyed.overwrite_days(fixed, path, "log_date")
-    return (spark.read.parquet(path).where(F.col("log_date").isin(*days))
+    return (job.table_rows(spark).where(F.col("log_date").isin(*days))
             .select("log_date", "mid", "line_id", "uid", "ts", "log_hour"))
 
 
+def repair_dau(spark: SparkSession, job: jobs.DauJob, lines: DataFrame, dates) -> None:
+    """Replace the days ``dates`` of the job's DAU table by what ``lines`` hold for them."""
+    in_days = F.col("log_date").isin(*[F.lit(d).cast("date") for d in dates])
+    fixed = activity.earliest_launch(logs.launch_records(lines, dedupe=False).where(in_days))
+    keyed.replace_days(job.dau(), job.table_rows(spark), fixed, in_days,
+                       job.dau().last_batch(spark, jobs.DAU_SCHEMA))
+
+
 def sale_detail_backfill(spark: SparkSession, folder: str, first: str = EXAMPLE_BACKFILL[0],
                          last: str = EXAMPLE_BACKFILL[1]) -> DataFrame:
-    """Rebuild the sale-detail partitions from ``first`` to ``last`` over the whole feed."""
+    """Rebuild the served sale details from ``first`` to ``last`` over the whole feed."""
     job = run_sale_job(spark, folder)
-    path = f"{job.root}/sale_details_compacted"
-    keyed.compact(job.table_rows(spark), path, "dt")
-    lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
-    rows = changes.routed_rows(tables.db_changes(spark, folder))
-    fixed = sales.sale_details(rows).where(F.col("dt").between(lo, hi))
-    keyed.overwrite_days(fixed, path, "dt")
-    keyed.overwrite_days(fixed, path, "dt")
-    return (spark.read.parquet(path).where(F.col("dt").between(lo, hi))
+    in_range = F.col("dt").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    backfill_sales(spark, job, changes.routed_rows(tables.db_changes(spark, folder)), in_range)
+    return (job.table_rows(spark).where(in_range)
             .select("sale_id", "order_id", "order_detail_id", "dt", "user_found", "user_age",
                     "user_gender", "user_level", "sku_price"))
 
 
-def _serving_tables(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame, list[str], str]]:
-    dau = run_dau_job(spark, folder)
-    orders = run_order_job(spark, folder)
-    alert = run_alert_job(spark, folder)
-    sale = run_sale_job(spark, folder)
-    return {
-        "dau": (dau.table_rows(spark), ["log_date", "mid"], "log_date"),
-        "orders": (orders.table_rows(spark).drop("total_amount"), ["id"], "create_date"),
-        "alerts": (alert.table_rows(spark), ["alert_id"], "day"),
-        "sale_details": (sale.table_rows(spark), ["sale_id"], "dt"),
-    }, sale.root
+def backfill_sales(spark: SparkSession, job: jobs.SaleDetailJob, rows: DataFrame, in_range: Column) -> None:
+    """Replace the days in range of the job's sale details by those of all ``rows``."""
+    keyed.replace_days(job.details(), job.table_rows(spark), sales.sale_details(rows).where(in_range),
+                       in_range, job.details().last_batch(spark, jobs.SALE_SCHEMA))
 
 
 def compact_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Compact the four keyed serving tables into new locations; report rows and keys."""
-    served, root = _serving_tables(spark, folder)
+    """Compact the four keyed serving tables, switch their readers over, report rows and keys."""
+    dau, orders = run_dau_job(spark, folder), run_order_job(spark, folder)
+    alert, sale = run_alert_job(spark, folder), run_sale_job(spark, folder)
+    served = {
+        "dau": (dau, dau.dau(), jobs.DAU_SCHEMA, ["log_date", "mid"]),
+        "orders": (orders, orders.orders(), jobs.ORDER_STORE_SCHEMA, ["id"]),
+        "alerts": (alert, alert.alerts(), jobs.ALERT_SCHEMA, ["alert_id"]),
+        "sale_details": (sale, sale.details(), jobs.SALE_SCHEMA, ["sale_id"]),
+    }
     out = None
-    for name, (df, keys, part) in served.items():
-        path = f"{root}/compacted/{name}"
-        keyed.compact(df, path, part)
-        back = spark.read.parquet(path)
-        stat = back.agg(F.count(F.lit(1)).alias("rows"),
-                        F.count_distinct(*[F.col(k) for k in keys]).alias("keys"))
-        stat = stat.select(F.lit(name).alias("table_name"), "rows", "keys")
+    for name, (job, table, schema, keys) in served.items():
+        table.replace(job.table_rows(spark).select(schema.names), table.last_batch(spark, schema))
+        stat = (job.table_rows(spark)
+                .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(*[F.col(k) for k in keys]).alias("keys"))
+                .select(F.lit(name).alias("table_name"), "rows", "keys"))
         out = stat if out is None else out.unionByName(stat)
     return out
 
@@ -276,7 +272,6 @@ def live_kpi_refresh(spark: SparkSession, folder: str, date: str = EXAMPLE_DAY,
     feed = tables.db_changes(spark, folder)
     dau, orders = jobs.DauJob(f"{root}/dau"), jobs.OrderJob(f"{root}/orders")
     snaps = jobs.Job(f"{root}/snapshots").table("cards")
-    from shoplens.sources.replay import arrival_slices
     for i, (ls, fs) in enumerate(zip(arrival_slices(lines, "arrival_ts", slices),
                                      arrival_slices(feed, "arrival_ts", slices))):
         ls.write.mode("append").parquet(f"{root}/_landing_logs")
@@ -289,18 +284,21 @@ def live_kpi_refresh(spark: SparkSession, folder: str, date: str = EXAMPLE_DAY,
     return snaps.read(spark, schema).drop("batch_id").select("refresh_no", "id", "value")
 
 
-def archive_app_logs(spark: SparkSession, folder: str, days: tuple[str, ...] | None = None) -> DataFrame:
-    """Archive stamped log lines as JSON text, one folder per UTC day.
+def archive_app_logs(spark: SparkSession, folder: str, days: tuple[str, ...] | None = None,
+                     path: str | None = None) -> DataFrame:
+    """Archive stamped log lines as JSON text, one folder per UTC day, and read them back.
 
-    ``days`` limits the (re)write to those days; other day folders are left
-    untouched. Returns the archived rows with their line ids.
+    ``path`` is the archive, which outlives the run; by default a new one in the
+    shared folder. ``days`` limits the (re)write to those days; other day folders
+    are left untouched. A line's file carries its id before a tab.
     """
-    from shoplens.operators import logs
     use_utc(spark)
-    root = new_work_dir(spark, "archive_app_logs")
-    stamped = logs.stamp_and_route(tables.log_lines(spark, folder))
-    rows = stamped.select("line_id", "log_date", F.col("value").alias("line"))
+    path = path or new_work_dir(spark, "archive_app_logs")
+    rows = logs.stamp_and_route(tables.log_lines(spark, folder)).select(
+        "log_date", F.concat_ws("\t", "line_id", "value").alias("line"))
     if days:
         rows = rows.where(F.col("log_date").isin(*[F.lit(d).cast("date") for d in days]))
-    keyed.archive_lines(rows, f"{root}/archive")
-    return rows
+    keyed.archive_lines(rows, path)
+    kept = spark.read.schema("value string, log_date date").text(path)
+    return kept.select(F.split_part("value", F.lit("\t"), F.lit(1)).cast("bigint").alias("line_id"),
+                       "log_date", F.regexp_replace("value", r"^\d+\t", "").alias("line"))

@@ -9,8 +9,12 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Render and parse timestamps in UTC, the zone all stored times are in."""
+    """Render and parse timestamps in UTC, the zone all stored times are in.
+
+    A key that a JSON body repeats has its last value.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:

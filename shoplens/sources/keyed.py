@@ -4,17 +4,25 @@ Each micro-batch writes its own folder ``<path>/batch_id=<n>`` (overwritten,
 so a retried batch replaces its own output and never duplicates it), inside
 partitioned by a date column so day reads prune folders. Readers resolve the
 current row per key: the newest by an ordering (by default the batch id).
-Rows with a NULL key are all kept. Compaction rewrites the resolved rows to a
-new location as plain date-partitioned Parquet.
+Rows with a NULL key are all kept.
+
+Repairs and compaction write a whole new base version beside the batches and
+then record it in ``<path>__versions``. That record is the switch: a reader takes
+the newest recorded version and the batches written after it, so it sees either
+the old content or the new, and files that it is reading stay in place.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch_id"
+VERSION = "version string, upto bigint, written_at timestamp"
 
 
 class BatchTable:
@@ -42,7 +50,38 @@ class BatchTable:
             part = [f for f in fields if f.name == self.partition_by]
             fields = [f for f in fields if f.name != self.partition_by] + part
         full = StructType(fields + [StructField(BATCH, LongType())])
-        return spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+        rows = spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+        base = self.base(spark)
+        if base is None:
+            return rows
+        version, upto = base
+        kept = spark.read.schema(schema).parquet(f"{self.path}__base/{version}")
+        later = rows.where(F.col(BATCH) > upto)
+        return later.unionByName(kept.withColumn(BATCH, F.lit(upto).cast("bigint")))
+
+    def base(self, spark: SparkSession) -> tuple[str, int] | None:
+        """The newest base version and the last batch that it holds."""
+        try:
+            log = spark.read.schema(VERSION).parquet(f"{self.path}__versions")
+        except AnalysisException:  # nothing was compacted yet
+            return None
+        row = log.orderBy(F.desc("upto"), F.desc("written_at")).first()
+        return (row["version"], row["upto"]) if row else None
+
+    def replace(self, rows: DataFrame, upto: int) -> None:
+        """Make ``rows`` the table's content up to batch ``upto``; later batches stay on top."""
+        version = uuid.uuid4().hex
+        w = rows.write
+        if self.partition_by:
+            w = w.partitionBy(self.partition_by)
+        w.parquet(f"{self.path}__base/{version}")
+        spark = rows.sparkSession
+        record = spark.range(1).select(F.lit(version).alias("version"), F.lit(upto).cast("bigint").alias("upto"),
+                                       F.current_timestamp().alias("written_at"))
+        record.write.mode("append").parquet(f"{self.path}__versions")
+
+    def last_batch(self, spark: SparkSession, schema: StructType) -> int:
+        return self.read(spark, schema).agg(F.max(BATCH)).first()[0] or 0
 
 
 def newest_per_key(df: DataFrame, keys: list[str], order: list[Column] | None = None) -> DataFrame:
@@ -64,18 +103,14 @@ def newest_batch_per_group(df: DataFrame, group: list[str]) -> DataFrame:
         .where(F.col(BATCH) == F.col("_newest")).drop("_newest")
 
 
-def compact(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write resolved rows to a new location (readers switch after it completes)."""
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
-
+def replace_days(table: BatchTable, current: DataFrame, fixed: DataFrame, in_days: Column,
+                 upto: int) -> None:
+    """Put ``fixed`` in place of all rows of ``current`` for which ``in_days`` holds.
 
-def overwrite_days(df: DataFrame, path: str, partition_by: str) -> None:
-    """Replace only the date partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))
+    Days without any fixed row become empty; the others keep their rows.
+    """
+    rest = current.where(~F.coalesce(in_days, F.lit(False)))
+    table.replace(rest.unionByName(fixed.select(rest.columns)), upto)
 
 
 def archive_lines(rows: DataFrame, path: str, text_col: str = "line",

@@ -23,24 +23,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows when the scan yields fewer splits than the cluster has cores.
-
-    A feed stored as a few large row groups would otherwise be parsed by a few
-    tasks; a scan that already has enough splits (the normal case at scale) is
-    left as it is, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The app log, spread over the cluster for parsing."""
-    return spread(read_table(spark, folder, LOG_LINES))
+    """The app log."""
+    return read_table(spark, folder, LOG_LINES)
 
 
 def db_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The change feed, spread over the cluster for parsing."""
-    return spread(read_table(spark, folder, DB_CHANGES))
+    """The change feed."""
+    return read_table(spark, folder, DB_CHANGES)

@@ -12,18 +12,17 @@ State is bounded by watermarks:
   day is dropped ``lateness`` after the day ends.
 * Alerts group device actions into sliding windows; append mode emits a
   window once the watermark passes its end, so a later click can still veto it.
-* The sale job is a stream-stream interval join of order and line inserts
-  (either side waits ``ttl`` for the other) followed by an as-of enrichment
-  from the user-history table, re-read in every micro-batch.
-* Replayed feed entries and redelivered log lines are dropped with
-  ``dropDuplicatesWithinWatermark`` on their id.
+* The sale job keeps orders and lines by arrival day and matches the orders that a
+  micro-batch touches, then enriches them from the versions of their users.
+* Replayed feed entries and redelivered log lines are dropped by their id within a
+  window of reading time, so lagging rows are never lost.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (ArrayType, BooleanType, DataType, DateType, DecimalType, DoubleType,
@@ -53,7 +52,7 @@ def schema_of(spec: str) -> StructType:
 
 DAU_LATENESS = "48 hours"
 ALERT_LATENESS = "48 hours"
-REPLAY_WINDOW = "1 hour"
+REPLAY_WINDOW = "7 days"
 JOIN_LATENESS = "15 minutes"
 
 
@@ -84,6 +83,22 @@ class Job:
         self.queries = running
 
 
+def once(stream: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose ``key`` was already read within REPLAY_WINDOW.
+
+    The window runs on the time of reading, so no row is ever behind it, however
+    late it arrives. Readers resolve older repeats by key.
+    """
+    return (stream.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", REPLAY_WINDOW)
+            .dropDuplicatesWithinWatermark([key]).drop("read_at"))
+
+
+def days_in(batch: DataFrame, column: str) -> Column:
+    """Whether ``column`` is one of the batch's few days, as literals that prune folders."""
+    days = [r[0] for r in batch.select(column).where(F.col(column).isNotNull()).distinct().collect()]
+    return F.col(column).isin(days) if days else F.lit(False)
+
+
 def _foreach(df: DataFrame, fn, mode: str = "append"):
     return df.writeStream.outputMode(mode).foreachBatch(fn)
 
@@ -100,13 +115,14 @@ class LogRouter(Job):
         return self.table("quarantine")
 
     def starts(self, lines: DataFrame):
-        deduped = (lines.withWatermark("arrival_ts", REPLAY_WINDOW)
-                   .dropDuplicatesWithinWatermark(["line_id"]))
+        deduped = once(lines, "line_id")
         topics, quarantine = self.topics(), self.quarantine()
 
         def write(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()
             topics.write(logs.stamp_and_route(batch, dedupe=False), batch_id)
             quarantine.write(logs.quarantine(batch, dedupe=False), batch_id)
+            batch.unpersist()
 
         return [("route_logs", _foreach(deduped, write))]
 
@@ -123,8 +139,7 @@ class ChangeRelay(Job):
         return self.table("records", "topic")
 
     def starts(self, feed: DataFrame):
-        deduped = (feed.withWatermark("arrival_ts", REPLAY_WINDOW)
-                   .dropDuplicatesWithinWatermark(["seq"]))
+        deduped = once(feed, "seq")
         records = self.records()
 
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -176,9 +191,8 @@ class DauJob(Job):
         def upsert(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             dau.write(batch.select(*[f.name for f in DAU_SCHEMA.fields]), batch_id)
-            touched = batch.select("log_date").distinct()
             current = resolve_dau(dau.read(batch.sparkSession, DAU_SCHEMA)
-                                  .join(touched, "log_date", "left_semi"))
+                                  .where(days_in(batch, "log_date")))
             counts = current.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))
             hourly.write(counts.select("log_hour", "dau", "log_date"), batch_id)
             batch.unpersist()
@@ -210,6 +224,7 @@ def resolve_dau(rows: DataFrame) -> DataFrame:
 ORDER_STORE_COLUMNS = [c for c in changes.ORDER_TEXT_FIELDS if c != "total_amount"] + [
     "amount", "create_hour", "arrival_ts", "seq", "row_pos", "create_date"]
 GMV_SCHEMA = schema_of("create_hour string, gmv double, create_date date")
+MOVED_SCHEMA = schema_of("id string, arrival_ts timestamp, seq long, row_pos int, create_date date")
 
 
 class OrderJob(Job):
@@ -228,9 +243,9 @@ class OrderJob(Job):
         return ORDER_STORE_SCHEMA
 
     def starts(self, feed: DataFrame):
-        deduped = (feed.withWatermark("arrival_ts", REPLAY_WINDOW)
-                   .dropDuplicatesWithinWatermark(["seq"]))
+        deduped = once(feed, "seq")
         orders, gmv, rejects = self.orders(), self.gmv(), self.rejects()
+        moved = self.table("orders_moved", "create_date")
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
@@ -239,11 +254,26 @@ class OrderJob(Job):
                           .select("seq", "row_pos", "topic", F.col("reject").alias("reason")), batch_id)
             accepted = rows.where(F.col("reject").isNull()).select(*ORDER_STORE_COLUMNS)
             orders.write(accepted, batch_id)
-            schema = ORDER_STORE_SCHEMA
-            touched = accepted.select("create_date").distinct()
-            current = resolve_orders(orders.read(spark, schema).join(touched, "create_date", "left_semi"))
+            # An order inserted again on another day leaves a mark in each day that it has left.
+            key = F.struct("arrival_ts", "seq", "row_pos")
+            seen = (orders.read(spark, ORDER_STORE_SCHEMA).select("id", "create_date", "arrival_ts", "seq", "row_pos")
+                    .join(accepted.select("id").distinct(), "id", "left_semi"))
+            newest = seen.groupBy("id").agg(F.max(key).alias("newest"), F.max_by("create_date", key).alias("now"))
+            left = (seen.select("id", "create_date").distinct().join(newest, "id")
+                    .where("create_date <> now").select("id", "newest.*", "create_date").persist())
+            moved.write(left, batch_id)
+            touched = days_in(accepted.select("create_date").union(left.select("create_date")), "create_date")
+            stored = orders.read(spark, ORDER_STORE_SCHEMA).where(touched).withColumn("moved", F.lit(False))
+            marks = (moved.read(spark, MOVED_SCHEMA).where(touched).withColumn("moved", F.lit(True)))
+            current = resolve_orders(stored.unionByName(marks, allowMissingColumns=True)).where("not moved")
+            days = accepted.select("create_date").union(left.select("create_date")).distinct()
             hourly = revenue.gmv_hourly(current)
-            gmv.write(hourly.select("create_hour", "gmv", "create_date"), batch_id)
+            # A day that lost its last order has to say so, or its older total would stay.
+            emptied = days.join(hourly, "create_date", "left_anti").select(
+                F.lit(None).cast("string").alias("create_hour"), F.lit(None).cast("double").alias("gmv"), "create_date")
+            hourly = hourly.select("create_hour", "gmv", "create_date").union(emptied)
+            gmv.write(hourly, batch_id)
+            left.unpersist()
             rows.unpersist()
 
         return [("orders", _foreach(deduped, upsert))]
@@ -253,7 +283,7 @@ class OrderJob(Job):
 
     def gmv_rows(self, spark: SparkSession) -> DataFrame:
         rows = newest_batch_per_group(self.gmv().read(spark, GMV_SCHEMA), ["create_date"])
-        return rows.select("create_date", "create_hour", "gmv")
+        return rows.where("create_hour is not null").select("create_date", "create_hour", "gmv")
 
 
 ORDER_STORE_SCHEMA = schema_of(", ".join(
@@ -317,8 +347,7 @@ class UserHistoryJob(Job):
         return self.table("user_history")
 
     def starts(self, feed: DataFrame):
-        deduped = (feed.withWatermark("arrival_ts", REPLAY_WINDOW)
-                   .dropDuplicatesWithinWatermark(["seq"]))
+        deduped = once(feed, "seq")
         table = self.history()
 
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -345,18 +374,25 @@ SALE_SCHEMA = schema_of(
     "user_gender string, user_age int, user_level string, user_found boolean, dt date")
 
 
-def with_validity(history: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-    w = Window.partitionBy("id").orderBy("changed_at", "seq", "row_pos")
-    return history.select("id", "seq", "row_pos", "login_name", "user_level", "gender", "birth_date",
-                          F.col("changed_at").alias("valid_from"),
-                          F.lead("changed_at").over(w).alias("valid_to"))
+SALE_ORDER_SCHEMA = schema_of(
+    "id string, seq long, row_pos int, arrival_ts timestamp, user_id string, order_status string, "
+    "create_time string, create_ts timestamp, create_date date, arrived date")
+SALE_LINE_SCHEMA = schema_of(
+    "id string, seq long, row_pos int, arrival_ts timestamp, order_id string, sku_id string, "
+    "sku_name string, price money, arrived date")
 
 
 class SaleDetailJob(Job):
-    """Interval join of order and line inserts, as-of user enrichment, upsert by sale id."""
+    """Match of order and line inserts, as-of user enrichment, upsert by sale id.
+
+    Accepted orders and lines are kept by arrival day. Each micro-batch matches the
+    orders that it touches with their stored lines, so neither a late entry nor a
+    repeated insert of an id changes which pairs exist: the earliest insert counts.
+    Only the last ``keep_days`` arrival days before the batch are looked up.
+    """
 
     ttl_seconds: int = sales.TTL_SECONDS
+    keep_days: int = 7
     preview_rows: int = 0
 
     def details(self) -> BatchTable:
@@ -366,44 +402,43 @@ class SaleDetailJob(Job):
         return self.table("preview")
 
     def starts(self, feed: DataFrame, users: UserHistoryJob):
-        deduped = (feed.withWatermark("arrival_ts", JOIN_LATENESS)
-                   .dropDuplicatesWithinWatermark(["seq"]))
-        rows = changes.routed_rows(deduped, dedupe=False)
-        o = (changes.order_rows(rows).where(F.col("reject").isNull())
-             .dropDuplicatesWithinWatermark(["id"])
-             .select(F.col("id").alias("order_id"), F.col("arrival_ts").alias("order_arrival_ts"),
-                     "user_id", "order_status", "create_time", "create_ts", "create_date"))
-        ln = (changes.line_rows(rows).where(F.col("reject").isNull())
-              .dropDuplicatesWithinWatermark(["id"])
-              .select(F.col("id").alias("order_detail_id"), F.col("order_id").alias("line_order_id"),
-                      F.col("arrival_ts").alias("line_arrival_ts"), "sku_id", "sku_name", "price"))
-        ttl = F.expr(f"INTERVAL {int(self.ttl_seconds)} SECONDS")
-        cond = ((o.order_id == ln.line_order_id)
-                & (ln.line_arrival_ts >= o.order_arrival_ts - ttl)
-                & (ln.line_arrival_ts <= o.order_arrival_ts + ttl))
-        pairs = o.join(ln, cond, "inner").drop("line_order_id")
+        stored_orders, stored_lines = self.table("orders", "arrived"), self.table("lines", "arrived")
         table, preview, n_preview = self.details(), self.preview(), self.preview_rows
 
         def write(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
-            versions = with_validity(users.versions(spark))
-            out = sale_rows(sales.enrich(batch, versions))
-            table.write(out.select(*[f.name for f in SALE_SCHEMA.fields]), batch_id)
+            rows = changes.routed_rows(batch).persist()
+            day = F.to_date("arrival_ts").alias("arrived")
+            orders = sales.orders_once(rows).select("*", day).select(SALE_ORDER_SCHEMA.names)
+            lines = sales.lines_once(rows).select("*", day).select(SALE_LINE_SCHEMA.names)
+            stored_orders.write(orders, batch_id)
+            stored_lines.write(lines, batch_id)
+            since = rows.agg(F.date_sub(F.to_date(F.min("arrival_ts")), self.keep_days)).first()[0]
+            recent = F.lit(True) if since is None else F.col("arrived") >= F.lit(since)
+            touched = orders.select(F.col("id").alias("order_id")).union(lines.select("order_id")).distinct()
+            found = stored_lines.read(spark, SALE_LINE_SCHEMA).where(recent)
+            ids = found.join(touched, "order_id", "left_semi").select("id").distinct()
+            known_lines = sales.once_per_id(found.join(ids, "id", "left_semi"), SALE_LINE_SCHEMA.names[1:-1])
+            known_orders = sales.once_per_id(
+                stored_orders.read(spark, SALE_ORDER_SCHEMA).where(recent)
+                .join(touched.withColumnRenamed("order_id", "id"), "id", "left_semi"),
+                SALE_ORDER_SCHEMA.names[1:-1])
+            pairs = sales.match_within(known_orders, known_lines, self.ttl_seconds).drop("delta_ms")
+            buyers = pairs.select(F.col("user_id").alias("id")).distinct()
+            versions = sales.with_validity(users.versions(spark).join(buyers, "id", "left_semi"))
+            out = sales.sale_rows(sales.enrich(pairs, versions)).select(SALE_SCHEMA.names).persist()
+            table.write(out, batch_id)
             if n_preview:
-                shown = out.limit(n_preview)
+                shown = out.limit(n_preview).persist()
                 shown.show(n_preview)
                 preview.write(shown.withColumn("micro_batch", F.lit(batch_id)), batch_id)
+                shown.unpersist()
+            out.unpersist()
+            rows.unpersist()
 
-        return [("sales", _foreach(pairs, write))]
+        # The watermark only reports how far the feed has come; nothing is dropped behind it.
+        return [("sales", _foreach(feed.withWatermark("arrival_ts", JOIN_LATENESS), write))]
 
     def table_rows(self, spark: SparkSession) -> DataFrame:
         rows = newest_per_key(self.details().read(spark, SALE_SCHEMA), ["sale_id"])
         return rows.select(*sales.SALE_COLUMNS)
-
-
-def sale_rows(enriched: DataFrame) -> DataFrame:
-    sale_id = F.format_string("%s-%s-%s", F.col("user_id"), F.col("order_id"), F.col("order_detail_id"))
-    return enriched.select(
-        sale_id.alias("sale_id"), "order_detail_id", "order_id", "order_status", "create_time",
-        "user_id", "sku_id", "sku_name", F.col("price").cast("double").alias("sku_price"),
-        F.col("create_date").alias("dt"), "user_gender", "user_age", "user_level", "user_found")
