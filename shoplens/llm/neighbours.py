@@ -20,6 +20,8 @@ compared.
 
 from __future__ import annotations
 
+import pickle
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,10 +44,10 @@ PASSES, EPOCHS = 15, 40
 def nearest_rows(x: np.ndarray, k: int) -> np.ndarray:
     """Numbers of each row's ``k`` nearest other rows, in any order."""
     found = []
-    for at in range(0, len(x), 1024):
-        near = x[at:at + 1024] @ x.T
+    for at in range(0, len(x), 256):
+        near = x[at:at + 256] @ x.T
         near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
-        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(near, -k, axis=1)[:, -k:])
     return np.concatenate(found)
 
 
@@ -130,6 +132,21 @@ class Router:
         return np.argsort(-(x1 @ self.w), axis=1, kind="stable")
 
 
+def fit(units: DataFrame, parts: int, sample: int, recall: float) -> Router | None:
+    """Fit the router in one task on a sample; None if that is too small for parts."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        drawn = [v for b in batches for v in b["vector"]]
+        width = max(Counter(map(len, drawn)).items(), key=lambda x: x[::-1], default=(0, 0))[0]
+        drawn = [v for v in drawn if len(v) == width]
+        if len(drawn) >= 20 * parts:
+            yield pd.DataFrame({"router": [pickle.dumps(Router(vectors.matrix(drawn), parts, recall))]})
+
+    row = (units.orderBy("node").limit(sample).select("vector").coalesce(1)
+           .mapInPandas(run, "router binary").first())
+    return pickle.loads(row[0]) if row else None
+
+
 def route(units: DataFrame, router: Router | None, probes: int) -> DataFrame:
     """Place each vector in its ``probes`` most probable parts, one row for each."""
 
@@ -178,10 +195,7 @@ def nearest(rows: DataFrame, is_query: Column, key: str = "vec_id", vector: str
     units = tables.staged(vectors.distinct_vectors(marked).drop("id"), "units")
     asking = marked.where(is_query).select("id", "node")
 
-    drawn = units.orderBy("node").limit(sample).select("vector").toPandas()["vector"]
-    width = drawn.map(len).mode().iloc[0] if len(drawn) else 0
-    fitted = vectors.matrix(v for v in drawn if len(v) == width)
-    router = Router(fitted, parts, recall) if len(fitted) >= 20 * parts else None
+    router = fit(units, parts, sample, recall)
     probes = router.probes if router else 1
 
     placed = tables.staged(route(units, router, 1), "placed")
