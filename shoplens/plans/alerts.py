@@ -8,25 +8,29 @@ from shoplens.operators import alerts, logs
 from shoplens.plans.common import lines
 
 
-def _windows(spark, folder, size=alerts.WINDOW_SIZE, slide=alerts.WINDOW_SLIDE):
-    events = logs.event_records(lines(spark, folder), dedupe=False)
-    return alerts.window_events(events.select(*alerts.ALERT_EVENT_COLUMNS), size, slide)
+def _events(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.event_records(lines(spark, folder), dedupe=False).select(*alerts.ALERT_EVENT_COLUMNS)
 
 
 def sliding_event_windows(spark: SparkSession, folder: str, size: str = alerts.WINDOW_SIZE,
                           slide: str = alerts.WINDOW_SLIDE) -> DataFrame:
-    return alerts.sliding_counts(_windows(spark, folder, size, slide))
+    """Actions and coupon claims per device and sliding window."""
+    return alerts.sliding_counts(_events(spark, folder), size, slide)
 
 
 def device_window_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return alerts.device_activity(_windows(spark, folder))
+    """Coupon accounts and items, actions and clicks of every device window."""
+    return alerts.device_activity(alerts.window_events(_events(spark, folder)))
 
 
 def coupon_alert_windows(spark: SparkSession, folder: str, min_accounts: int = alerts.MIN_ACCOUNTS) -> DataFrame:
-    return alerts.coupon_alert_windows(alerts.device_activity(_windows(spark, folder)), min_accounts)
+    """All device windows that break the coupon rule."""
+    claimed = alerts.claimed_windows(_events(spark, folder), min_accounts)
+    return alerts.coupon_alert_windows(alerts.device_activity(claimed), min_accounts)
 
 
 def throttled_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The coupon alerts, at most one per device and minute."""
     return alerts.throttle(coupon_alert_windows(spark, folder))
 
 

@@ -261,10 +261,11 @@ def scan_serving_day(spark: SparkSession, folder: str, table: str = "dau",
 
 def live_kpi_refresh(spark: SparkSession, folder: str, date: str = EXAMPLE_DAY,
                      slices: int = SLICES) -> DataFrame:
-    """Cards for ``date`` recomputed from the serving tables after every stream run.
+    """Cards and hourly curves for ``date``, recomputed from the serving tables after every stream run.
 
     Returns one snapshot per refresh (``refresh_no``), as the dashboard would
-    see them while the DAU and order streams are catching up.
+    see them while the DAU and order streams are catching up. A card has no
+    ``hour``; a curve has 24 rows with the day's value and the previous day's.
     """
     use_utc(spark)
     root = new_work_dir(spark, "live_kpi_refresh")
@@ -278,10 +279,15 @@ def live_kpi_refresh(spark: SparkSession, folder: str, date: str = EXAMPLE_DAY,
         fs.write.mode("append").parquet(f"{root}/_landing_feed")
         dau.run(dau.starts(stream_of(spark, lines, f"{root}/_landing_logs")))
         orders.run(orders.starts(stream_of(spark, feed, f"{root}/_landing_feed")))
-        cards = dashboard.kpi_cards(dau.table_rows(spark), orders.table_rows(spark), date)
-        snaps.write(cards.withColumn("refresh_no", F.lit(i)), i)
-    schema = jobs.schema_of("id string, value double, refresh_no int")
-    return snaps.read(spark, schema).drop("batch_id").select("refresh_no", "id", "value")
+        served = dau.table_rows(spark), orders.table_rows(spark)
+        shown = dashboard.kpi_cards(*served, date)
+        for metric in dashboard.METRICS:
+            curve = dashboard.hourly_comparison(*served, metric, date)
+            shown = shown.unionByName(curve.select(F.lit(metric).alias("id"), "hour", F.col("today").alias("value"),
+                                                   F.col("yesterday").alias("previous")), allowMissingColumns=True)
+        snaps.write(shown.withColumn("refresh_no", F.lit(i)), i)
+    schema = jobs.schema_of("id string, value double, hour string, previous double, refresh_no int")
+    return snaps.read(spark, schema).select("refresh_no", "id", "hour", "value", "previous")
 
 
 def archive_app_logs(spark: SparkSession, folder: str, days: tuple[str, ...] | None = None,

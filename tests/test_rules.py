@@ -73,8 +73,20 @@ def _claims(spark, spec):
 
 
 def _alert_windows(spark, spec):
-    w = alerts.window_events(_claims(spark, spec))
-    return alerts.coupon_alert_windows(alerts.device_activity(w))
+    events = _claims(spark, spec)
+    every, claimed = (alerts.coupon_alert_windows(alerts.device_activity(w))
+                      for w in (alerts.window_events(events), alerts.claimed_windows(events)))
+    assert sorted(every.collect()) == sorted(claimed.collect())
+    return claimed
+
+
+def test_window_counts_when_the_slide_does_not_divide_the_size(spark):
+    events = _claims(spark, [(s / 2, "u", "coupon" if s % 3 else "share") for s in range(40)])
+    found = alerts.sliding_counts(events.union(events), "10 seconds", "4 seconds")  # with redelivered copies
+    each = alerts.window_events(events, "10 seconds", "4 seconds").select(
+        "mid", "window_start", "window_end", F.size("evs"),
+        F.size(F.filter("evs", lambda x: x.evid == "coupon")))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, each.collect()))
 
 
 def test_coupon_rule_examples(spark):

@@ -6,9 +6,10 @@ All feed entries and log lines here are made up for the tests.
 import datetime as dt
 import json
 
+from conftest import data_dir
 from shoplens.functions import jsonbody
 from shoplens.operators import changes
-from shoplens.plans import streams
+from shoplens.plans import dashboard, streams
 from shoplens.session import new_work_dir, use_utc
 from shoplens.sources.replay import stream_of
 from shoplens.streaming import jobs
@@ -112,3 +113,12 @@ def test_archive_rewrites_only_the_given_days(spark, tmp_path):
 def test_tab_is_no_key(spark):
     feed = spark.createDataFrame([entry(1, 0, "order_info", id="\t", create_time="2026-05-10 10:00:00")], FEED)
     assert changes.order_rows(changes.routed_rows(feed)).first().reject == changes.MISSING_KEY
+
+
+def test_live_refresh_ends_with_the_final_cards_and_curves(spark):
+    folder = data_dir("sf0.001")
+    shown = streams.live_kpi_refresh(spark, folder, slices=2).where("refresh_no = 1").collect()
+    cards = {r.id: r.value for r in shown if r.hour is None}
+    assert cards == {r.id: r.value for r in dashboard.kpi_cards(spark, folder).collect()}
+    curve = sorted((r.hour, r.value, r.previous) for r in shown if r.id == "dau" and r.hour)
+    assert curve == sorted(map(tuple, dashboard.hourly_comparison(spark, folder).collect()))
