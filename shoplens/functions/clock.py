@@ -37,6 +37,11 @@ def hour_of(ms: Column, tz: str = "UTC") -> Column:
     return F.lpad(hour.cast("string"), 2, "0")
 
 
+def end_of_day(day: Column) -> Column:
+    """The midnight that ends a date, as an instant; the session runs in UTC."""
+    return F.date_add(day, 1).cast("timestamp")
+
+
 def parse_datetime(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' read as a UTC instant; NULL unless well formed and real."""
     return F.when(is_datetime(text), F.make_timestamp(

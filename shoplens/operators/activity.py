@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import clock
@@ -91,6 +91,29 @@ def new_devices_daily(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     return new_devices(_device_days(lines, tz).select(*DAU_KEY))
 
 
+def device_retention(lines: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Devices active again ``days_after`` their first day, and their share of that day's new devices.
+
+    A device's active days are gathered once, as a set no larger than the log has days.
+    """
+    devices = (_device_days(lines, tz).groupBy("mid")
+               .agg(F.min("log_date").alias("first_date"), F.collect_set("log_date").alias("days")))
+    active = devices.select("first_date", F.explode("days").alias("day"))
+    counts = (active.groupBy("first_date", F.datediff("day", "first_date").alias("days_after"))
+              .agg(F.count("*").alias("devices")))
+    new = F.max(F.when(F.col("days_after") == 0, F.col("devices"))).over(Window.partitionBy("first_date"))
+    return counts.withColumn("share", F.col("devices") / new)
+
+
+def dau_as_known(lines: DataFrame) -> DataFrame:
+    """Active devices per day: known when the day closed (dau_live) and in the end (dau_final)."""
+    known = (logs.launch_records(lines, dedupe=False, carry=("arrival_ts",))
+             .groupBy(*DAU_KEY).agg(F.min("arrival_ts").alias("known_at")))
+    closed = clock.end_of_day(F.col("log_date"))
+    return known.groupBy("log_date").agg(F.count_if(F.col("known_at") < closed).alias("dau_live"),
+                                         F.count("*").alias("dau_final"))
+
+
 def drop_seen_devices(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Rows of ``batch`` whose (log_date, mid) is not yet in ``seen`` (left anti join)."""
     return batch.join(seen.select(*DAU_KEY), DAU_KEY, "left_anti")
@@ -111,8 +134,7 @@ def incremental_dau_load(lines: DataFrame, cutoff: str, tz: str = "UTC") -> Data
 def dau_approx_daily(lines: DataFrame, tz: str = "UTC", rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct devices per day (relative std. error ``rsd``).
 
-    With the default 1 % the 5 % bound is five standard errors; small days are
-    counted exactly by the sketch's sparse mode. Copies never change a sketch.
+    With the default 1 % the 5 % bound is five standard errors. Copies never change a sketch.
     """
     days = _device_days(lines, tz)
     return days.groupBy("log_date").agg(

@@ -84,7 +84,7 @@ def field(name: str) -> Column:
     return F.try_element_at(F.col("m"), F.lit(name))
 
 
-def _blank(c: Column) -> Column:
+def blank(c: Column) -> Column:
     return c.isNull() | c.rlike(r"^\s*$")
 
 
@@ -92,7 +92,7 @@ def order_rows(rows: DataFrame) -> DataFrame:
     """All order-insert rows with parsed fields and a ``reject`` reason (NULL if accepted)."""
     o = rows.where(F.col("topic") == ORDER_TOPIC)
     ct = field("create_time")
-    reject = (F.when(_blank(field("id")), F.lit(MISSING_KEY))
+    reject = (F.when(blank(field("id")), F.lit(MISSING_KEY))
               .when(~clock.is_datetime(ct), F.lit(BAD_TIME)))
     return o.select(
         "seq", "row_pos", "topic", "arrival_ts",
@@ -116,7 +116,7 @@ def order_records(rows: DataFrame) -> DataFrame:
 
 def line_rows(rows: DataFrame) -> DataFrame:
     o = rows.where(F.col("topic") == LINE_TOPIC)
-    reject = F.when(_blank(field("id")) | _blank(field("order_id")), F.lit(MISSING_KEY))
+    reject = F.when(blank(field("id")) | blank(field("order_id")), F.lit(MISSING_KEY))
     return o.select(
         "seq", "row_pos", "topic",
         field("id").alias("id"), field("order_id").alias("order_id"),
@@ -135,7 +135,7 @@ def order_line_records(rows: DataFrame) -> DataFrame:
 
 def user_rows(rows: DataFrame) -> DataFrame:
     o = rows.where(F.col("topic") == USER_TOPIC)
-    reject = F.when(_blank(field("id")), F.lit(MISSING_KEY))
+    reject = F.when(blank(field("id")), F.lit(MISSING_KEY))
     birthday = field("birthday")
     return o.select(
         "seq", "row_pos", "topic",

@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.alerts import CLICK
+
 DAU = "dau"
 NEW_MID = "new_mid"
 ORDER_AMOUNT = "order_amount"
 METRICS = (DAU, ORDER_AMOUNT)
+ADD_TO_CART = "addCart"
 
 
 def check_metric(metric: str) -> None:
@@ -103,3 +106,30 @@ def daily_dashboard(dau: DataFrame, orders: DataFrame) -> DataFrame:
         "order_amount",
         F.coalesce("prev_dau", F.lit(0)).cast("bigint").alias("prev_dau"),
         "prev_order_amount")
+
+
+def conversion_daily(steps: DataFrame, orders: DataFrame, states: DataFrame) -> DataFrame:
+    """How many of each day's launching accounts clicked, filled a cart, ordered and paid.
+
+    ``steps`` come from :func:`shoplens.operators.logs.account_steps`. Logs and orders
+    become flags of an account's day, which are combined before they are shuffled.
+    """
+    no, acted = F.lit(False), ~F.col("launched")
+    from_log = steps.select("log_date", "uid", "launched", (acted & (F.col("evid") == CLICK)).alias("clicked"),
+                            (acted & (F.col("evid") == ADD_TO_CART)).alias("carted"),
+                            no.alias("ordered"), no.alias("paid"))
+    paid = states.where("paid_at is not null").select("id", F.lit(True).alias("paid"))
+    bought = orders.select("id", "create_date", "user_id").join(paid, "id", "left").select(
+        F.col("create_date").alias("log_date"), F.col("user_id").alias("uid"), no.alias("launched"),
+        no.alias("clicked"), no.alias("carted"), F.lit(True).alias("ordered"), F.coalesce("paid", no).alias("paid"))
+    flags = ["launched", "clicked", "carted", "ordered", "paid"]
+    accounts = (from_log.unionByName(bought).where("uid <> ''").groupBy("log_date", "uid")
+                .agg(*[F.bool_or(f).alias(f) for f in flags]).where("launched"))
+    return accounts.groupBy("log_date").agg(*[F.count_if(f).alias(f) for f in flags])
+
+
+def restatement(dau: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Each day's figures as known when the day closed beside the final ones."""
+    days = dau.join(amounts.withColumnRenamed("create_date", "log_date"), "log_date", "full")
+    return days.select("log_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("dau_live", "dau_final")],
+                       "amount_live", "amount_final")

@@ -107,6 +107,13 @@ def event_records(lines: DataFrame, tz: str = "UTC", dedupe: bool = True,
     return _typed(lines, ACTION_FIELDS, ACTION_COLUMNS, False, tz, dedupe, carry)
 
 
+def account_steps(lines: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Day, account, whether it is a launch, and action of every valid line, from one parse."""
+    return with_parsed_body(lines).where("has_mid").select(
+        clock.day_of(F.col("recv_ms"), tz).alias("log_date"), _field("uid").alias("uid"),
+        _is_launch().alias("launched"), _field("evid").alias("evid"))
+
+
 def log_rejects(lines: DataFrame) -> DataFrame:
     """Lines that feed neither launches nor actions, with the reason."""
     parsed = with_parsed_body(lines).where(~F.col("has_mid"))

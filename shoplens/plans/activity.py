@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import activity
 from shoplens.plans.common import lines
 
+SHOP_ZONE = "Asia/Shanghai"
 EXAMPLE_CUTOFF = "2026-05-20 00:00:00"
 
 
@@ -22,6 +23,16 @@ def dau_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return activity.dau_hourly(lines(spark, folder))
 
 
+def dau_hourly_tz(spark: SparkSession, folder: str, tz: str = SHOP_ZONE) -> DataFrame:
+    """Active devices by the local day and hour of zone ``tz``; each counts once per local day."""
+    return activity.dau_hourly(lines(spark, folder), tz)
+
+
+def device_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many devices first seen on a day are active again each number of days later."""
+    return activity.device_retention(lines(spark, folder))
+
+
 def new_devices_daily(spark: SparkSession, folder: str) -> DataFrame:
     return activity.new_devices_daily(lines(spark, folder))
 
@@ -89,3 +100,21 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY log_date, mid ORDER BY ts, uid NULLS LAST, line_id) AS rn
   FROM launches)
 SELECT log_date, mid, uid, appid, area, os, ch, type, vs, log_hour, ts FROM ranked WHERE rn = 1""")
+
+
+# The shop's zone has been eight hours ahead of UTC, without summer time, since 1992.
+DAU_HOURLY_TZ_SQL = _with_launches("""
+WITH {launches},
+local AS (SELECT mid, ts + 8 * 3600000 AS ts FROM launches),
+firsts AS (SELECT mid, ts // 86400000 AS day, min(ts) AS ts FROM local GROUP BY ALL)
+SELECT CAST(DATE '1970-01-01' + CAST(day AS INTEGER) AS DATE) AS log_date,
+       lpad(CAST((ts // 3600000) % 24 AS VARCHAR), 2, '0') AS log_hour, count(*) AS dau
+FROM firsts GROUP BY ALL""")
+
+DEVICE_RETENTION_SQL = _with_launches("""
+WITH {launches},
+days AS (SELECT DISTINCT mid, log_date FROM launches),
+firsts AS (SELECT mid, min(log_date) AS first_date FROM days GROUP BY mid),
+sizes AS (SELECT first_date, count(*) AS n FROM firsts GROUP BY first_date)
+SELECT first_date, CAST(log_date - first_date AS INTEGER) AS days_after, count(*) AS devices, count(*) / any_value(n) AS share
+FROM days JOIN firsts USING (mid) JOIN sizes USING (first_date) GROUP BY ALL""")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import alerts, logs
-from shoplens.plans.common import lines
+from shoplens.plans.common import lines, order_table
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +34,16 @@ def throttled_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.throttle(coupon_alert_windows(spark, folder))
 
 
+def alert_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All coupon alerts of each device over time, with the accounts that each one adds."""
+    return alerts.alert_history(coupon_alert_windows(spark, folder))
+
+
+def coupon_ring_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rings of accounts and devices that coupon alerts link, and what each ring ordered."""
+    return alerts.coupon_rings(coupon_alert_windows(spark, folder), order_table(spark, folder))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 def _windows_cte() -> str:
@@ -77,3 +87,15 @@ keyed AS (
   FROM alert_windows),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY alert_id ORDER BY ts DESC) AS rn FROM keyed)
 SELECT alert_id, mid, ts, uids, item_ids, events FROM ranked WHERE rn = 1"""
+
+
+ALERT_HISTORY_SQL = "WITH " + WINDOWS_CTE + """,
+firsts AS (
+  SELECT mid, uid, min(window_end) AS window_end
+  FROM (SELECT mid, window_end, unnest(uids) AS uid FROM alert_windows) GROUP BY mid, uid),
+news AS (SELECT mid, window_end, list(uid ORDER BY uid) AS new_uids FROM firsts GROUP BY mid, window_end),
+keyed AS (SELECT *, mid || '_' || CAST(epoch_ms(window_end) // 60000 AS VARCHAR) AS alert_id FROM alert_windows)
+SELECT k.mid, k.window_end, alert_id, row_number() OVER (PARTITION BY k.mid ORDER BY k.window_end) AS alert_no,
+       uids, item_ids, events, coalesce(new_uids, []) AS new_uids,
+       k.window_end = max(k.window_end) OVER (PARTITION BY alert_id) AS latest
+FROM keyed k LEFT JOIN news n ON n.mid = k.mid AND n.window_end = k.window_end"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import activity, changes, sales
+from shoplens.operators import activity, changes, order_states, sales
 from shoplens.session import use_utc
 from shoplens.sources import tables
 
@@ -32,5 +32,12 @@ def order_table(spark: SparkSession, folder: str) -> DataFrame:
     return changes.order_table(feed_rows(spark, folder))
 
 
+def merged_order_states(spark: SparkSession, folder: str) -> DataFrame:
+    """State of every order after all its updates and deletes."""
+    use_utc(spark)
+    versions = order_states.order_versions(tables.db_changes(spark, folder))
+    return order_states.merged(versions.where("reject is null"))
+
+
 def sale_details(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sale_details(feed_rows(spark, folder))

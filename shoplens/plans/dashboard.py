@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import dashboard
-from shoplens.plans.common import EXAMPLE_DAY, dau_table, order_table
+from shoplens.operators import activity, changes, dashboard, logs, revenue
+from shoplens.plans.common import EXAMPLE_DAY, dau_table, feed_rows, lines, merged_order_states, order_table
 
 
 def kpi_cards(spark: SparkSession, folder: str, date: str = EXAMPLE_DAY) -> DataFrame:
@@ -26,6 +26,18 @@ def daily_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.daily_dashboard(dau_table(spark, folder), order_table(spark, folder))
 
 
+def conversion_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's active accounts clicked, filled a cart, ordered and paid."""
+    return dashboard.conversion_daily(logs.account_steps(lines(spark, folder)), order_table(spark, folder),
+                                      merged_order_states(spark, folder))
+
+
+def dashboard_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each day's figures were off when the day closed, before late data."""
+    inserts = changes.order_rows(feed_rows(spark, folder)).where("reject is null")
+    return dashboard.restatement(activity.dau_as_known(lines(spark, folder)), revenue.amount_as_known(inserts))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return for the example day.
 
 def _dash_cte() -> str:
@@ -73,3 +85,38 @@ SELECT c.log_date, c.dau, c.new_mid, c.order_amount,
        coalesce(p.dau, (SELECT count(*) FROM dau WHERE dau.log_date = c.log_date - 1)) AS prev_dau,
        p.order_amount AS prev_order_amount
 FROM per_day c LEFT JOIN per_day p ON p.log_date = c.log_date - 1"""
+
+
+def _conversion_sql() -> str:
+    from shoplens.plans.intake import EVENTS_CTE, LAUNCHES_CTE, LOG_PARSE_CTE
+    from shoplens.plans.revenue import ORDER_STATES_CTE, ORDER_TABLE_CTE
+    return ("WITH " + LAUNCHES_CTE + EVENTS_CTE.removeprefix(LOG_PARSE_CTE) + "," + ORDER_TABLE_CTE + ","
+            + ORDER_STATES_CTE + """,
+accounts AS (SELECT DISTINCT log_date, uid FROM launches WHERE uid <> ''),
+bought AS (SELECT create_date, user_id, bool_or(paid_at IS NOT NULL) AS paid
+           FROM (SELECT o.create_date, o.user_id, s.paid_at FROM order_table o LEFT JOIN order_states s ON s.id = o.id)
+           GROUP BY ALL)
+SELECT a.log_date, count(*) AS launched,
+       count(*) FILTER (WHERE (a.log_date, a.uid) IN (SELECT (log_date, uid) FROM events WHERE evid = 'clickItem' AND uid IS NOT NULL)) AS clicked,
+       count(*) FILTER (WHERE (a.log_date, a.uid) IN (SELECT (log_date, uid) FROM events WHERE evid = 'addCart' AND uid IS NOT NULL)) AS carted,
+       count(b.user_id) AS ordered, count(*) FILTER (WHERE b.paid) AS paid
+FROM accounts a LEFT JOIN bought b ON b.create_date = a.log_date AND b.user_id = a.uid
+GROUP BY a.log_date""")
+
+
+CONVERSION_DAILY_SQL = _conversion_sql()
+
+DASHBOARD_RESTATEMENT_SQL = "WITH " + _dash_cte() + """,
+days AS (SELECT log_date AS day FROM dau UNION SELECT create_date FROM order_table),
+live_dau AS (SELECT log_date AS day, count(DISTINCT mid) AS n FROM launches
+             WHERE arrival_ts < CAST(log_date + 1 AS TIMESTAMPTZ) GROUP BY 1),
+final_dau AS (SELECT log_date AS day, count(*) AS n FROM dau GROUP BY 1),
+known AS (SELECT d.day, o.id, arg_max(o.create_date, (o.arrival_ts, o.seq, o.row_pos)) AS create_date,
+                 arg_max(struct_pack(v := o.amount), (o.arrival_ts, o.seq, o.row_pos)).v AS amount
+          FROM days d JOIN orders_ok o ON o.arrival_ts < CAST(d.day + 1 AS TIMESTAMPTZ) GROUP BY ALL),
+live_amount AS (SELECT day, CAST(sum(amount) AS DOUBLE) AS v FROM known WHERE create_date = day GROUP BY day),
+final_amount AS (SELECT create_date AS day, CAST(sum(amount) AS DOUBLE) AS v FROM order_table GROUP BY 1)
+SELECT day AS log_date, coalesce(l.n, 0) AS dau_live, coalesce(f.n, 0) AS dau_final,
+       la.v AS amount_live, fa.v AS amount_final
+FROM days LEFT JOIN live_dau l USING (day) LEFT JOIN final_dau f USING (day)
+LEFT JOIN live_amount la USING (day) LEFT JOIN final_amount fa USING (day)"""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import changes, revenue
-from shoplens.plans.common import order_table
+from shoplens.operators import changes, order_states as states, revenue
+from shoplens.plans.common import merged_order_states, order_table
 from shoplens.sources import tables
 
 
@@ -22,6 +22,16 @@ def gmv_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.gmv_hourly(order_table(spark, folder))
 
 
+def order_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's current state and the time of each status, computed in batch."""
+    return states.state_table(merged_order_states(spark, folder))
+
+
+def net_revenue_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue before and after cancelled and deleted orders."""
+    return revenue.net_revenue_daily(order_table(spark, folder), merged_order_states(spark, folder))
+
+
 def province_sales(spark: SparkSession, folder: str, date: str | None = None, band: int = 100) -> DataFrame:
     provinces = tables.read_table(spark, folder, tables.PROVINCES)
     return revenue.province_sales(order_table(spark, folder), provinces, date, band)
@@ -66,3 +76,41 @@ per_id AS (
 SELECT p.province_id, p.name, coalesce(o.orders, 0) AS orders, o.gmv,
        CAST(floor(coalesce(o.orders, 0) / 100) AS BIGINT) AS band
 FROM provinces p LEFT JOIN per_id o ON o.pid = p.province_id"""
+
+
+ORDER_STATES_CTE = """
+changed AS (
+  SELECT DISTINCT seq, exec_ms, event_type = 'DELETE' AS deleted,
+         CASE WHEN event_type = 'DELETE' THEN before_rows ELSE rows END AS images
+  FROM db_changes
+  WHERE database = 'shop' AND table_name = 'order_info' AND entry_type = 'ROWDATA'
+    AND event_type IN ('INSERT', 'UPDATE', 'DELETE')),
+images AS (
+  SELECT seq, exec_ms, deleted, pos, map_from_entries(image) AS m
+  FROM (SELECT *, unnest(images) AS image, generate_subscripts(images, 1) AS pos FROM changed)),
+versions AS (
+  SELECT *, m['id'] AS id, m['order_status'] AS order_status,
+         row_number() OVER (PARTITION BY m['id'] ORDER BY exec_ms DESC, seq DESC, pos DESC) AS age
+  FROM images WHERE regexp_matches(m['id'], '\\S')),
+times AS (
+  SELECT id, min(exec_ms) FILTER (WHERE order_status = '1001') AS created_ms,
+         min(exec_ms) FILTER (WHERE order_status = '1002') AS paid_ms,
+         min(exec_ms) FILTER (WHERE order_status = '1003') AS shipped_ms,
+         min(exec_ms) FILTER (WHERE order_status = '1004') AS done_ms,
+         min(exec_ms) FILTER (WHERE order_status = '1005') AS cancelled_ms
+  FROM (SELECT id, exec_ms, CASE WHEN NOT deleted THEN order_status END AS order_status FROM versions) GROUP BY id),
+order_states AS (
+  SELECT id, m['user_id'] AS user_id, order_status,
+         CAST(TRY_CAST(trim(m['total_amount']) AS DECIMAL(38,6)) AS DOUBLE) AS total_amount, deleted,
+         epoch_ms(exec_ms) AS changed_at, epoch_ms(created_ms) AS created_at, epoch_ms(paid_ms) AS paid_at,
+         epoch_ms(shipped_ms) AS shipped_at, epoch_ms(done_ms) AS done_at, epoch_ms(cancelled_ms) AS cancelled_at
+  FROM versions JOIN times USING (id) WHERE age = 1)"""
+
+ORDER_STATES_SQL = "WITH " + ORDER_STATES_CTE + "\nSELECT * FROM order_states"
+
+NET_REVENUE_DAILY_SQL = "WITH " + ORDER_TABLE_CTE + "," + ORDER_STATES_CTE + """
+SELECT create_date, count(*) AS orders, count(*) FILTER (WHERE lost) AS lost_orders,
+       CAST(sum(amount) AS DOUBLE) AS gross, CAST(sum(amount) FILTER (WHERE NOT lost) AS DOUBLE) AS net
+FROM (SELECT o.*, coalesce(s.deleted OR s.order_status = '1005', false) AS lost
+      FROM order_table o LEFT JOIN order_states s ON s.id = o.id)
+GROUP BY create_date"""

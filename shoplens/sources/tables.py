@@ -1,4 +1,4 @@
-"""Batch readers of the raw input tables.
+"""Batch readers of the raw input tables, and staged intermediate tables.
 
 Every table lives as ``<folder>/<name>.parquet``. Readers only name the
 table; column pruning and filters are left to the Parquet scan.
@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.session import new_work_dir
+
 LOG_LINES = "log_lines"
 DB_CHANGES = "db_changes"
 SEARCH_REQUESTS = "search_requests"
@@ -31,3 +33,15 @@ def log_lines(spark: SparkSession, folder: str) -> DataFrame:
 def db_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The change feed."""
     return read_table(spark, folder, DB_CHANGES)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Later steps then start from files, which outlive the executor that wrote
+    them, and the plan so far is not run again.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
