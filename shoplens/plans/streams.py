@@ -9,10 +9,16 @@ the same :mod:`shoplens.streaming.jobs` on a Kafka source instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shoplens.operators import activity, changes, dashboard, logs, sales
+from shoplens.functions import clock
+from shoplens.operators import activity, alerts, changes, dashboard, logs, sales
 from shoplens.plans.common import EXAMPLE_DAY
 from shoplens.session import new_work_dir, use_utc
 from shoplens.sources import keyed, tables
@@ -134,6 +140,19 @@ def gmv_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
     return run_order_job(spark, folder).gmv_rows(spark)
 
 
+def run_order_states(spark: SparkSession, folder: str, slices: int = SLICES) -> jobs.OrderStateJob:
+    root, feed, landing = _setup(spark, folder, "order_lifecycle_job", tables.DB_CHANGES)
+    job = jobs.OrderStateJob(root)
+    replay(feed, "arrival_ts", landing, slices,
+           lambda: job.run(job.starts(stream_of(spark, feed, landing))))
+    return job
+
+
+def order_lifecycle_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Final order-state table of the streaming job, one row per id."""
+    return run_order_states(spark, folder).table_rows(spark)
+
+
 def run_user_history(spark: SparkSession, folder: str, slices: int = SLICES) -> jobs.UserHistoryJob:
     root, feed, landing = _setup(spark, folder, "user_history_job", tables.DB_CHANGES)
     job = jobs.UserHistoryJob(root)
@@ -212,51 +231,112 @@ def backfill_sales(spark: SparkSession, job: jobs.SaleDetailJob, rows: DataFrame
                        in_range, job.details().last_batch(spark, jobs.SALE_SCHEMA))
 
 
+@dataclass(frozen=True)
+class Served:
+    """A table that the dashboard reads: its job, files, columns, day column and key inside a day."""
+
+    job: jobs.Job
+    table: keyed.BatchTable
+    schema: StructType
+    day: str
+    key: str
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        return self.job.table_rows(spark).select(self.schema.names)
+
+
+SERVING_TABLES = {
+    "dau": lambda spark, folder: served_dau(run_dau_job(spark, folder)),
+    "orders": lambda spark, folder: served_orders(run_order_job(spark, folder)),
+    "alerts": lambda spark, folder: served_alerts(run_alert_job(spark, folder)),
+    "sale_details": lambda spark, folder: served_sales(run_sale_job(spark, folder)),
+}
+
+
+def served_dau(job: jobs.DauJob) -> Served:
+    return Served(job, job.dau(), jobs.DAU_SCHEMA, "log_date", "mid")
+
+
+def served_orders(job: jobs.OrderJob) -> Served:
+    return Served(job, job.orders(), jobs.ORDER_STORE_SCHEMA, "create_date", "id")
+
+
+def served_alerts(job: jobs.AlertJob) -> Served:
+    return Served(job, job.alerts(), jobs.ALERT_SCHEMA, "day", "alert_id")
+
+
+def served_sales(job: jobs.SaleDetailJob) -> Served:
+    return Served(job, job.details(), jobs.SALE_SCHEMA, "dt", "sale_id")
+
+
 def compact_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the four keyed serving tables, switch their readers over, report rows and keys."""
-    dau, orders = run_dau_job(spark, folder), run_order_job(spark, folder)
-    alert, sale = run_alert_job(spark, folder), run_sale_job(spark, folder)
-    served = {
-        "dau": (dau, dau.dau(), jobs.DAU_SCHEMA, ["log_date", "mid"]),
-        "orders": (orders, orders.orders(), jobs.ORDER_STORE_SCHEMA, ["id"]),
-        "alerts": (alert, alert.alerts(), jobs.ALERT_SCHEMA, ["alert_id"]),
-        "sale_details": (sale, sale.details(), jobs.SALE_SCHEMA, ["sale_id"]),
-    }
     out = None
-    for name, (job, table, schema, keys) in served.items():
-        table.replace(job.table_rows(spark).select(schema.names), table.last_batch(spark, schema))
-        stat = (job.table_rows(spark)
+    for name, run_job in SERVING_TABLES.items():
+        served = run_job(spark, folder)
+        served.table.replace(served.rows(spark), served.table.last_batch(spark, served.schema))
+        keys = ["log_date", "mid"] if name == "dau" else [served.key]
+        stat = (served.rows(spark)
                 .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(*[F.col(k) for k in keys]).alias("keys"))
                 .select(F.lit(name).alias("table_name"), "rows", "keys"))
         out = stat if out is None else out.unionByName(stat)
     return out
 
 
-SERVING_KEYS = {
-    "dau": ("log_date", "mid"),
-    "orders": ("create_date", "id"),
-    "alerts": ("day", "alert_id"),
-    "sale_details": ("dt", "sale_id"),
-}
+def final_rows(name: str, lines: DataFrame, feed: DataFrame | None = None) -> DataFrame:
+    """What serving table ``name`` holds once every line and every feed entry has been read."""
+    if name == "dau":
+        return activity.earliest_launch(logs.launch_records(lines, dedupe=False))
+    if name == "alerts":
+        events = logs.event_records(lines, dedupe=False).select(*alerts.ALERT_EVENT_COLUMNS)
+        found = alerts.coupon_alert_windows(alerts.device_activity(alerts.claimed_windows(events)))
+        return jobs.with_alert_day(alerts.throttle(found))
+    rows = changes.routed_rows(feed)
+    if name == "orders":
+        return jobs.resolve_orders(changes.order_rows(rows).where("reject is null"))
+    return sales.sale_details(rows)
+
+
+def publish(spark: SparkSession, served: Served, final: DataFrame) -> bool:
+    """Make ``final`` the served table's content, one row per key; False if it is so already.
+
+    The new version is written whole before readers switch to it. Micro-batches that
+    arrive meanwhile stay on top. Comparing the old and new content takes two numbers.
+    """
+    base, upto = served.table.base(spark), served.table.last_batch(spark, served.schema)
+    final = tables.staged(final.select(served.schema.names), "final")
+
+    def content(rows: DataFrame) -> tuple:
+        row_hash = F.xxhash64(*served.schema.names).cast("decimal(38,0)")
+        return tuple(rows.agg(F.count("*"), F.sum(row_hash)).first())
+
+    if base is not None and base[1] >= upto and content(served.rows(spark)) == content(final):
+        return False
+    served.table.replace(final, upto)
+    return True
+
+
+def nightly_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the served tables in line with the full input and count their rows by day."""
+    lines, feed = tables.log_lines(spark, folder), tables.db_changes(spark, folder)
+    out = None
+    for name, run_job in SERVING_TABLES.items():
+        served = run_job(spark, folder)
+        publish(spark, served, final_rows(name, lines, feed))
+        counts = (served.rows(spark).groupBy(F.col(served.day).alias("day")).agg(F.count("*").alias("rows"))
+                  .select(F.lit(name).alias("table_name"), "day", "rows"))
+        out = counts if out is None else out.unionByName(counts)
+    return out
 
 
 def scan_serving_day(spark: SparkSession, folder: str, table: str = "dau",
                      date: str = EXAMPLE_DAY) -> DataFrame:
     """One day of a serving table, read with partition pruning on its day column."""
-    if table not in SERVING_KEYS:
-        raise ValueError(f"unknown serving table {table!r}; expected one of {sorted(SERVING_KEYS)}")
-    if table == "dau":
-        df = run_dau_job(spark, folder).table_rows(spark)
-    elif table == "orders":
-        df = run_order_job(spark, folder).table_rows(spark)
-    elif table == "alerts":
-        df = run_alert_job(spark, folder).table_rows(spark)
-    else:
-        df = run_sale_job(spark, folder).table_rows(spark)
-    day_col, key = SERVING_KEYS[table]
-    day = F.lit(date).cast("date")
-    return df.where(F.col(day_col) == day).select(
-        F.lit(table).alias("table_name"), F.col(key).alias("row_key"), F.col(day_col).alias("day"))
+    if table not in SERVING_TABLES:
+        raise ValueError(f"unknown serving table {table!r}; expected one of {sorted(SERVING_TABLES)}")
+    served = SERVING_TABLES[table](spark, folder)
+    return served.rows(spark).where(F.col(served.day) == F.lit(date).cast("date")).select(
+        F.lit(table).alias("table_name"), F.col(served.key).alias("row_key"), F.col(served.day).alias("day"))
 
 
 def live_kpi_refresh(spark: SparkSession, folder: str, date: str = EXAMPLE_DAY,
@@ -290,7 +370,7 @@ def live_kpi_refresh(spark: SparkSession, folder: str, date: str = EXAMPLE_DAY,
     return snaps.read(spark, schema).select("refresh_no", "id", "hour", "value", "previous")
 
 
-def archive_app_logs(spark: SparkSession, folder: str, days: tuple[str, ...] | None = None,
+def archive_app_logs(spark: SparkSession, folder: str, days: Sequence[date | str] | None = None,
                      path: str | None = None) -> DataFrame:
     """Archive stamped log lines as JSON text, one folder per UTC day, and read them back.
 
@@ -300,11 +380,46 @@ def archive_app_logs(spark: SparkSession, folder: str, days: tuple[str, ...] | N
     """
     use_utc(spark)
     path = path or new_work_dir(spark, "archive_app_logs")
-    rows = logs.stamp_and_route(tables.log_lines(spark, folder)).select(
-        "log_date", F.concat_ws("\t", "line_id", "value").alias("line"))
-    if days:
-        rows = rows.where(F.col("log_date").isin(*[F.lit(d).cast("date") for d in days]))
+    lines = tables.log_lines(spark, folder)
+    if days is not None:
+        # Days are told by the receive time alone, so other days' bodies are not parsed.
+        lines = lines.where(clock.day_of(F.col("recv_ms")).isin([F.lit(d).cast("date") for d in days]))
+    rows = logs.stamp_and_route(lines).select("log_date", F.concat_ws("\t", "line_id", "value").alias("line"))
     keyed.archive_lines(rows, path)
+    return read_archive(spark, path)
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
     kept = spark.read.schema("value string, log_date date").text(path)
     return kept.select(F.split_part("value", F.lit("\t"), F.lit(1)).cast("bigint").alias("line_id"),
                        "log_date", F.regexp_replace("value", r"^\d+\t", "").alias("line"))
+
+
+def rebuild_from_archive(spark: SparkSession, folder: str, path: str | None = None, runs: int = 3) -> DataFrame:
+    """Rebuild the device-day table and the coupon alerts from the daily log archive alone.
+
+    The log is archived first, in ``runs`` runs that each add every ``runs``-th day
+    to the archive at ``path``.
+    """
+    use_utc(spark)
+    path = path or new_work_dir(spark, "log_archive")
+    day = clock.day_of(F.col("recv_ms"))
+    days = sorted(r[0] for r in tables.log_lines(spark, folder).select(day).distinct().collect())
+    for i in range(runs):
+        archive_app_logs(spark, folder, days[i::runs], path)
+    return rebuilt_keys(spark, path)
+
+
+def rebuilt_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Write both tables anew from the archive at ``path``; return their keys and times."""
+    lines = read_archive(spark, path).select(
+        "line_id", F.col("line").alias("body"), F.get_json_object("line", "$.ts").cast("bigint").alias("recv_ms"))
+    root = new_work_dir(spark, "rebuilt")
+    rebuilt = {"dau": served_dau(jobs.DauJob(root)), "alerts": served_alerts(jobs.AlertJob(root))}
+    out = None
+    for name, served in rebuilt.items():
+        served.table.write(final_rows(name, lines).select(served.schema.names), 0)
+        keys = served.rows(spark).select(F.lit(name).alias("table_name"), F.col(served.day).alias("day"),
+                                         F.col(served.key).alias("row_key"), "ts")
+        out = keys if out is None else out.unionByName(keys)
+    return out

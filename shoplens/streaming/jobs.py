@@ -30,7 +30,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DataType, DateType, Decim
                                TimestampType)
 
 from shoplens.functions import clock
-from shoplens.operators import activity, alerts, changes, logs, revenue, sales
+from shoplens.operators import activity, alerts, changes, logs, order_states, revenue, sales
 from shoplens.sources.keyed import BatchTable, newest_batch_per_group, newest_per_key
 
 _TYPES: dict[str, DataType] = {
@@ -299,6 +299,43 @@ def resolve_orders(rows: DataFrame) -> DataFrame:
         "total_amount", F.col("amount").cast("double"))
 
 
+ORDER_STATE_SCHEMA = schema_of(
+    "id string, exec_ms long, seq long, row_pos int, user_id string, order_status string, amount money, "
+    "deleted boolean, " + ", ".join(f"{name} long" for name in order_states.STATUS_TIMES))
+
+
+class OrderStateJob(Job):
+    """Each order's current state and status times, from every insert, update and delete.
+
+    A micro-batch writes what it adds to each order; the reader merges these parts,
+    so a late old version can't replace a newer state.
+    """
+
+    def states(self) -> BatchTable:
+        return self.table("order_states")
+
+    def rejects(self) -> BatchTable:
+        return self.table("order_state_rejects")
+
+    def starts(self, feed: DataFrame):
+        states, rejects = self.states(), self.rejects()
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            versions = order_states.order_versions(batch).persist()
+            rejects.write(versions.where("reject is not null")
+                          .select("seq", "row_pos", F.col("reject").alias("reason")), batch_id)
+            states.write(order_states.merged(versions.where("reject is null")), batch_id)
+            versions.unpersist()
+
+        return [("order_states", _foreach(once(feed, "seq"), write))]
+
+    def merged_rows(self, spark: SparkSession) -> DataFrame:
+        return order_states.merged(self.states().read(spark, ORDER_STATE_SCHEMA))
+
+    def table_rows(self, spark: SparkSession) -> DataFrame:
+        return order_states.state_table(self.merged_rows(spark))
+
+
 # --- coupon alerts ----------------------------------------------------------------------------
 
 ALERT_SCHEMA = schema_of(
@@ -306,6 +343,11 @@ ALERT_SCHEMA = schema_of(
     "events strings, day date")
 
 
+def with_alert_day(found: DataFrame) -> DataFrame:
+    """Alerts with the UTC day that the alert table is partitioned by."""
+    return found.withColumn("day", clock.day_of(F.col("ts")))
+
+
 class AlertJob(Job):
     """Closed sliding windows checked against the coupon rule, one alert per device-minute."""
 
@@ -323,8 +365,7 @@ class AlertJob(Job):
 
         def write(batch: DataFrame, batch_id: int) -> None:
             found = alerts.throttle(alerts.coupon_alert_windows(alerts.device_activity(batch)))
-            day = F.date_from_unix_date(F.floor(F.col("ts") / clock.MS_PER_DAY).cast("int"))
-            table.write(found.withColumn("day", day), batch_id)
+            table.write(with_alert_day(found), batch_id)
 
         return [("alerts", _foreach(windows, write))]
 

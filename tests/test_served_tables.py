@@ -8,8 +8,9 @@ import json
 
 from conftest import data_dir
 from shoplens.functions import jsonbody
+from shoplens.operators import alerts as coupon_alerts
 from shoplens.operators import changes
-from shoplens.plans import dashboard, streams
+from shoplens.plans import activity, alerts, dashboard, revenue, sales, streams
 from shoplens.session import new_work_dir, use_utc
 from shoplens.sources.replay import stream_of
 from shoplens.streaming import jobs
@@ -87,6 +88,70 @@ def test_repair_reaches_readers_and_empties_days(spark):
             ("2026-05-10", "new", "startup"), ("2026-05-12", "c", "startup")]
 
 
+def test_publishing_mends_served_rows_once(spark):
+    job = jobs.DauJob(new_work_dir(spark, "dau"))
+    lines = [line(1, 0), line(2, 24, "b"), line(3, 48, "c")]
+    run(spark, LINES, [lines], lambda s: job.run(job.starts(s)))
+    served = streams.served_dau(job)
+    surplus = served.rows(spark).where("mid = 'c'").withColumn("mid", F.lit("surplus"))
+    served.table.write(surplus, 50)
+    log = spark.createDataFrame([line(9, -1), *lines[:2], line(5, 25, "late")], LINES)
+    final = streams.final_rows("dau", log)
+    assert streams.publish(spark, served, final)
+    found = sorted((str(r.log_date), r.mid, r.line_id) for r in served.rows(spark).collect())
+    assert found == [("2026-05-10", "a", 9), ("2026-05-11", "b", 2), ("2026-05-11", "late", 5)]
+    assert not streams.publish(spark, served, final)
+
+
+def test_published_tables_count_like_the_batch_jobs(spark):
+    folder = data_dir("sf0.001")
+    shown = streams.nightly_publish(spark, folder).collect()
+    days = lambda name: {r.day: r.rows for r in shown if r.table_name == name}
+    assert days("dau") == {r.log_date: r.dau for r in activity.dau_daily(spark, folder).collect()}
+    assert days("orders") == {r.create_date: r.orders for r in revenue.gmv_daily(spark, folder).collect()}
+    assert sum(days("sale_details").values()) == sales.sale_details(spark, folder).count() > 0
+    assert sum(days("alerts").values()) == alerts.throttled_alerts(spark, folder).count()
+
+
+def test_archive_alone_rebuilds_both_tables(spark, tmp_path):
+    folder, path = data_dir("sf0.001"), str(tmp_path / "archive")
+    rebuilt = streams.rebuild_from_archive(spark, folder, path).collect()
+    streams.archive_app_logs(spark, folder, [min(r.day for r in rebuilt)], path)
+    assert sorted(rebuilt) == sorted(streams.rebuilt_keys(spark, path).collect())
+    got = {name: sorted((r.row_key, r.ts) for r in rebuilt if r.table_name == name) for name in ("dau", "alerts")}
+    assert got["dau"] == sorted((r.mid, r.ts) for r in activity.first_launches(spark, folder).collect())
+    assert got["alerts"] == sorted((r.alert_id, r.ts) for r in alerts.throttled_alerts(spark, folder).collect())
+
+
+def test_order_states_take_versions_in_any_order(spark):
+    job = jobs.OrderStateJob(new_work_dir(spark, "states"))
+
+    def change(seq, at, kind, status, order="7"):
+        image = [[("id", order), ("order_status", status), ("total_amount", "5")]]
+        rows, before = (None, image) if kind == "DELETE" else (image, None)
+        return (seq, NOON, at, "shop", "order_info", "ROWDATA", kind, rows, before)
+
+    run(spark, FEED, [[change(3, 3000, "UPDATE", "1002"), change(9, 1, "UPDATE", "1001", " ")],
+                      [change(1, 1000, "INSERT", "1001"), change(2, 2000, "UPDATE", "1002")],
+                      [change(4, 4000, "DELETE", "1005"), change(3, 3000, "UPDATE", "1002")]],
+        lambda s: job.run(job.starts(s)))
+    (state,) = job.merged_rows(spark).collect()
+    assert (state.id, state.deleted, state.exec_ms, state.created_at, state.paid_at, state.cancelled_at) == (
+        "7", True, 4000, 1000, 2000, None)
+    assert [r.reason for r in job.rejects().read(
+        spark, jobs.schema_of("seq long, row_pos int, reason string")).collect()] == [changes.MISSING_KEY]
+
+
+def test_rings_join_accounts_over_devices(spark):
+    at = NOON
+    found = spark.createDataFrame(
+        [("m1", at, ["b", "c"]), ("m1", at + dt.timedelta(seconds=3), ["b"]), ("m2", at, ["c", "d"]), ("b", at, ["z"])],
+        "mid string, window_end timestamp, uids array<string>")
+    orders = spark.createDataFrame([("d", 2), ("d", None), ("b", 3), ("other", 9)], "user_id string, amount int")
+    rings = coupon_alerts.coupon_rings(found, orders).orderBy("ring_id").collect()
+    assert [tuple(r) for r in rings] == [("b", ["b", "c", "d"], ["m1", "m2"], 2, 3, 5.0), ("z", ["z"], ["b"], 1, 0, None)]
+
+
 def test_bodies_end_behind_their_object(spark):
     good = ['{"mid":"a"}', ' {"mid":"a"}\n', '{"mid":"b","mid":"a"}']
     bad = ['{"mid":"a"} xyz', '{"mid":"a"}]', '{"mid":"a"}}', '{"mid":"a"}{"mid":"b"}', '{"mid":"a"},1',

@@ -24,6 +24,7 @@ def test_order_and_alert_streams_equal_batch(spark):
     folder = data_dir("sf0.001")
     _same(streams.order_job(spark, folder), revenue.ORDERS_SQL, folder)
     _same(streams.gmv_hourly_stream(spark, folder), revenue.GMV_HOURLY_SQL, folder)
+    _same(streams.order_lifecycle_job(spark, folder), revenue.ORDER_STATES_SQL, folder)
     _same(streams.coupon_alert_job(spark, folder), alerts.THROTTLED_ALERTS_SQL, folder)
 
 
