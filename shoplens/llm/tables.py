@@ -1,4 +1,4 @@
-"""Shared helpers: input tables, vocabulary files, staged tables and column names."""
+"""Shared helpers: input tables, vocabulary files and column names."""
 
 from __future__ import annotations
 
@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoplens.session import new_work_dir
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import read_table, staged
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Words are what stands between spaces, tabs, line feeds, vertical tabs, form feeds and returns.
@@ -40,18 +39,6 @@ def with_fields(schema: StructType, ddl: str) -> StructType:
     return StructType([*schema.fields, *StructType.fromDDL(ddl).fields])
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    Later steps then start from files, which outlive the executor that wrote
-    them, and the plan so far is not run again.
-    """
-    spark = df.sparkSession
-    path = new_work_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores before it until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
