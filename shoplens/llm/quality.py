@@ -127,11 +127,17 @@ def held_out(key: str = "doc_id"):
     return F.crc32(F.col(key).cast("string")) % 3 == 1
 
 
-def trained_on(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """The classifier for column ``quality`` of ``labels``, without the held-out documents."""
-    known = (labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-             .join(docs.select("doc_id", "text"), "doc_id"))
-    return train(known)
+def trained_on(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> np.ndarray:
+    """The classifier for column ``quality`` of ``labels``, without the held-out documents.
+
+    The sample is chosen by keys alone. Its ``max_rows`` keys are broadcast, so no
+    text moves but those that are learnt from.
+    """
+    known = (labels.where(~held_out() & F.col("quality").isNotNull())
+             .select("doc_id", F.col("quality").alias("label"))
+             .join(docs.select("doc_id"), "doc_id", "left_semi"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
+    return train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), max_rows=max_rows)
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
