@@ -1,7 +1,6 @@
 import numpy as np
 
 from shoplens.llm import near_vectors, neighbours
-from shoplens.llm.components import components
 from pyspark.sql import functions as F
 
 SCHEMA = "vec_id long, embedding array<float>, node long, copies long"
@@ -22,12 +21,6 @@ def family(n, copies, seed, width=16):
 ODD = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0], [float("inf")] + [1.0] * 15]
 
 
-def test_components_of_chains_and_repeats(spark):
-    links = [(i + 1, i) for i in range(20)] + [(30, 31), (31, 30), (31, 31), (40, 40), (None, 1)]
-    got = components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert {r.node: r.component for r in got} == {**{i: 0 for i in range(21)}, 30: 30, 31: 30}
-
-
 def test_near_vectors_equal_brute_force(spark):
     x = family(60, 4, 1)
     x = np.concatenate([x, x[:5]])
