@@ -122,6 +122,20 @@ def test_boilerplate_goes_and_copies_stay(spark, odd_docs):
     assert boilerplate.remove_boilerplate(odd_docs.limit(0)).count() == 0
 
 
+def test_short_pages_are_cleaned_and_edited_copies_stay_whole(spark):
+    notice = "This notice stands below every page and is longer than most of them. " * 3
+    rows = [(i, f"site{i}", f"{prose(i, 3)}\n{notice}\nsecond line of the notice") for i in range(1, 13)]
+    article = [prose(40 + i, 30) for i in range(3)]
+    for i in range(12):
+        words = article[i % 3].split()
+        words[15] = f"edited{i}"
+        rows.append((100 + i, f"site{i}", "\n".join(" ".join(words) if k == i % 3 else a for k, a in enumerate(article))))
+    rows += [(200 + i, f"site{i}", f"{prose(70 + i, 90)}\n{notice}\nsecond line of the notice") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in boilerplate.remove_boilerplate(docs).collect()}
+    assert got == {i: text if 100 <= i < 200 else text.split("\n")[0] for i, _, text in rows}
+
+
 def test_spread_near_the_threshold_is_exact(spark):
     rows = [(f"s{i}", n) for n in (8, 9, 10, 11, 40) for i in range(n) for _ in range(3)]
     lines = spark.createDataFrame(rows, "site string, line long")
