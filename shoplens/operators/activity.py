@@ -33,8 +33,8 @@ def launch_order() -> Column:
 def earliest_launch(launches: DataFrame, columns: Iterable[str] = DAU_TABLE_COLUMNS) -> DataFrame:
     """One row per (log_date, mid): the earliest launch, as a grouped ``min_by``.
 
-    Works on batch and streaming inputs alike (in a stream it is the stateful
-    dedup; update mode re-emits a key when a late, earlier launch arrives).
+    Works on a whole log and on one micro-batch alike: the earliest of several
+    results is the earliest launch of their inputs together.
     """
     cols = [c for c in columns if c not in DAU_KEY]
     best = F.min_by(F.struct(*[F.col(c) for c in cols]), launch_order()).alias("_best")

@@ -5,11 +5,10 @@ or from a replayed landing folder) and writes through ``foreachBatch`` into
 :class:`~shoplens.sources.keyed.BatchTable` folders, so a retried micro-batch
 overwrites its own output: with the checkpoint, output is exactly once.
 
-State is bounded by watermarks:
+What the jobs keep between micro-batches is bounded:
 
-* DAU keeps, per UTC day window and device, the earliest launch; update mode
-  re-emits a device-day when a late, earlier launch arrives; the state of a
-  day is dropped ``lateness`` after the day ends.
+* DAU keeps no streaming state: each micro-batch writes its own earliest launch per
+  day and device, and readers take the earliest of all, so no launch is too late.
 * Alerts group device actions into sliding windows; append mode emits a
   window once the watermark passes its end, so a later click can still veto it.
 * The sale job keeps orders and lines by arrival day and matches the orders that a
@@ -99,8 +98,8 @@ def days_in(batch: DataFrame, column: str) -> Column:
     return F.col(column).isin(days) if days else F.lit(False)
 
 
-def _foreach(df: DataFrame, fn, mode: str = "append"):
-    return df.writeStream.outputMode(mode).foreachBatch(fn)
+def _foreach(df: DataFrame, fn):
+    return df.writeStream.foreachBatch(fn)
 
 
 # --- collector and relay -------------------------------------------------------------
@@ -178,31 +177,24 @@ class DauJob(Job):
         return self.table("log_rejects")
 
     def starts(self, lines: DataFrame):
-        tz = self.tz
-        timed = (lines.withColumn("event_time", F.timestamp_millis(clock.local_millis(F.col("recv_ms"), tz)))
-                 .withWatermark("event_time", self.lateness))
-        launches = logs.launch_records(timed, tz, dedupe=False, carry=("event_time",))
-        cols = [c for c in activity.DAU_TABLE_COLUMNS if c not in activity.DAU_KEY]
-        best = F.min_by(F.struct(*[F.col(c) for c in cols]), activity.launch_order()).alias("_b")
-        firsts = (launches.groupBy(F.window("event_time", "1 day"), "log_date", "mid").agg(best)
-                  .select("log_date", "mid", *[F.col(f"_b.{c}").alias(c) for c in cols]))
-        dau, hourly = self.dau(), self.hourly()
+        tz, dau, hourly = self.tz, self.dau(), self.hourly()
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            dau.write(batch.select(*[f.name for f in DAU_SCHEMA.fields]), batch_id)
+            firsts = activity.earliest_launch(logs.launch_records(batch, tz, dedupe=False)).persist()
+            dau.write(firsts.select(*[f.name for f in DAU_SCHEMA.fields]), batch_id)
             current = resolve_dau(dau.read(batch.sparkSession, DAU_SCHEMA)
-                                  .where(days_in(batch, "log_date")))
+                                  .where(days_in(firsts, "log_date")))
             counts = current.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))
             hourly.write(counts.select("log_hour", "dau", "log_date"), batch_id)
-            batch.unpersist()
+            firsts.unpersist()
 
         rejects = self.rejects()
 
         def quarantine(batch: DataFrame, batch_id: int) -> None:
             rejects.write(logs.log_rejects(batch), batch_id)
 
-        return [("dau", _foreach(firsts, upsert, "update")),
+        # The watermark only reports how far the log has come; nothing is dropped behind it.
+        return [("dau", _foreach(lines.withWatermark("arrival_ts", self.lateness), upsert)),
                 ("dau_rejects", _foreach(lines, quarantine))]
 
     def table_rows(self, spark: SparkSession) -> DataFrame:

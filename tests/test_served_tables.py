@@ -52,6 +52,16 @@ def test_router_keeps_lines_that_lag_and_drops_repeats(spark):
         spark, jobs.schema_of("line_id long, value string, ts long, log_date date, topic string")).collect()) == [1, 2, 3, 4]
 
 
+def test_launches_count_however_far_they_lag(spark):
+    job = jobs.DauJob(new_work_dir(spark, "dau"))
+    run(spark, LINES, [[line(1, 0)], [line(2, 200)], [line(3, 201)], [line(4, -1), line(5, 1, "b")]],
+        lambda s: job.run(job.starts(s)))
+    found = sorted((str(r.log_date), r.mid, r.line_id) for r in job.table_rows(spark).collect())
+    assert found == [("2026-05-10", "a", 4), ("2026-05-10", "b", 5), ("2026-05-18", "a", 2)]
+    assert {(str(r.log_date), r.log_hour, r.dau) for r in job.hourly_rows(spark).collect()} == {
+        ("2026-05-10", "11", 1), ("2026-05-10", "13", 1), ("2026-05-18", "20", 1)}
+
+
 def test_order_inserted_again_on_another_day_counts_once(spark):
     job = jobs.OrderJob(new_work_dir(spark, "orders"))
     order = lambda seq, hours, day, amount: entry(seq, hours, "order_info", id="7", total_amount=amount,
