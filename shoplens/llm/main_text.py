@@ -4,13 +4,13 @@ Elements that are never an article's text (menus, footers, sidebars, forms, scri
 adverts, notices, reader comments) go by their tag, role, class or id. If the page marks
 its article, the rest inside it is the main text, whole.
 
-Pages without such a mark are compared within their host. Their words form one stream
-per page; every suffix of the host's streams is cut to its first ``PASSAGE`` words, and
-equal ones from different pages are a repeated passage, as neighbours in a suffix array
-would show. Words that such passages cover are boilerplate; the runs between them are
-kept. The comparison is a grouped minimum and maximum, so a menu on a third of all pages
-costs one row per task, and no host is gathered anywhere. A page that is covered to
-``COPY_SHARE`` or more is a copy of another page and is kept whole.
+Pages without such a mark lose the passages that their host repeats. All pages of the host
+show these: all text outside marked articles, menus and notices included, and what is left of
+unmarked pages. Every suffix of it is cut to its first ``PASSAGE`` words, and equal ones
+beside at least ``MIN_PAGES`` different texts are a repeated passage, as neighbours in a
+suffix array would show. Words that such passages cover are boilerplate; the runs between
+them are kept. Texts are told apart by how the longest other block begins, so copies of an
+article count once and keep their text. No host is gathered anywhere.
 
 Character references are decoded. White space inside a block becomes one space, blocks
 are trimmed and joined by a line feed, and empty ones left out.
@@ -27,6 +27,7 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,9 @@ from shoplens.llm import tables
 from shoplens.llm.jaccard import Hashed, mixed
 from shoplens.sources.tables import read_table
 
-PASSAGE = 8
-COPY_SHARE = 0.8
+PASSAGE = 10
+MIN_PAGES = 3
+EDGE = 32
 
 # Elements whose text is never part of an article.
 DROPPED = set("head title nav footer aside form script style noscript template iframe object svg "
@@ -45,6 +47,8 @@ DROPPED = set("head title nav footer aside form script style noscript template i
 BLOCKS = set("html body main article section div header p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table "
              "caption thead tbody tfoot tr td th blockquote pre figure figcaption address hr center "
              "details summary fieldset legend hgroup search".split()) | DROPPED
+# Elements whose text no reader sees.
+SILENT = set("head title script style noscript template iframe object svg math canvas".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar "
             "toolbar form".split())
@@ -66,6 +70,8 @@ class Page(HTMLParser):
         self.blocks: list[str] = []
         self.inside: list[str] = []
         self.text: list[str] = []
+        self.outside: list[str] = []  # what readers see outside the article
+        self.aside: list[str] = []
         self.has_article = False
 
     def end_block(self) -> None:
@@ -73,8 +79,11 @@ class Page(HTMLParser):
         self.text = []
         if block:
             self.blocks.append(block)
-            if self.articles:
-                self.inside.append(block)
+            (self.inside if self.articles else self.outside).append(block)
+        aside = " ".join("".join(self.aside).split())
+        self.aside = []
+        if aside:
+            self.outside.append(aside)
 
     def is_dropped(self, tag: str, given: dict[str, str | None]) -> bool:
         if tag in ("html", "body"):
@@ -121,14 +130,21 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.dropped:
             self.text.append(data)
+        elif not any(tag in SILENT for tag, _, _ in self.open):
+            self.aside.append(data)
 
 
-def text_blocks(html: str | None) -> tuple[list[str], bool]:
-    """A page's text blocks, and whether they are those of a marked article."""
+def read_page(html: str | None) -> Page:
     page = Page()
     page.feed(html or "")
     page.close()
     page.end_block()
+    return page
+
+
+def text_blocks(html: str | None) -> tuple[list[str], bool]:
+    """A page's text blocks, and whether they are those of a marked article."""
+    page = read_page(html)
     return (page.inside, True) if page.has_article else (page.blocks, False)
 
 
@@ -141,6 +157,25 @@ def passages(words: list[str], hashed: Hashed) -> np.ndarray:
     return h.view(np.int64)
 
 
+def edge(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode()) >> 1
+
+
+def texts_beside(blocks: list[str], n: int) -> np.ndarray:
+    """For each of the first ``n`` words, a hash that tells the text beside its block.
+
+    That is how the longest other block begins; in a single block, its farther end.
+    """
+    order = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))[:2]
+    if not order:
+        return np.zeros(n, np.int64)
+    first = blocks[order[0]]
+    if len(order) == 1:
+        return np.where(np.arange(n) < n / 2, edge(first[-EDGE:]), edge(first[:EDGE]))
+    block = np.repeat(np.arange(len(blocks)), [len(b.split()) for b in blocks])[:n]
+    return np.where(block == order[0], edge(blocks[order[1]][:EDGE]), edge(first[:EDGE]))
+
+
 def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """(key, url, text) for every page."""
 
@@ -149,33 +184,40 @@ def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: s
         for b in batches:
             out = []
             for k, u, page in zip(b["key"], b["url"], b["html"]):
-                blocks, marked = text_blocks(page)
-                out.append((row, k, u, blocks, marked))
+                read = read_page(page)
+                marked = read.has_article
+                out.append((row, k, u, read.inside if marked else read.blocks, marked, read.outside))
                 row += 1
-            yield pd.DataFrame(out, columns=["row", "key", "url", "blocks", "marked"]) \
+            yield pd.DataFrame(out, columns=["row", "key", "url", "blocks", "marked", "outside"]) \
                 .astype({"key": b["key"].dtype})
 
     given = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"))
     kind = given.schema["key"].dataType.simpleString()
     parsed = tables.staged(given.mapInPandas(
-        parse, f"row long, key {kind}, url string, blocks array<string>, marked boolean"), "blocks")
+        parse, f"row long, key {kind}, url string, blocks array<string>, marked boolean, "
+               "outside array<string>"), "blocks")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
-    unmarked = parsed.where(~F.col("marked")).select("row", host.alias("host"), "blocks")
+    shown = parsed.select("row", host.alias("host"), "blocks", "marked", "outside")
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashed = Hashed()
         for b in batches:
-            for row, name, blocks in zip(b["row"], b["host"], b["blocks"]):
-                found = passages(" ".join(blocks).split(), hashed)
-                page = int(mixed(np.uint64(len(found)) + found.view(np.uint64).sum(keepdims=True)).view(np.int64)[0])
-                yield pd.DataFrame({"row": row, "host": name, "page": page, "at": np.arange(len(found)),
-                                    "passage": found})
-
-    streams = unmarked.mapInPandas(suffixes, "row long, host string, page long, at int, passage long")
+            parts = []
+            for row, name, blocks, marked, outside in zip(b["row"], b["host"], b["blocks"], b["marked"], b["outside"]):
+                blocks = list(blocks)
+                found = passages(" ".join(outside if marked else blocks).split(), hashed)
+                # Words of marked pages only show what the host repeats; they have no place to be cut at.
+                at = np.full(len(found), -1) if marked else np.arange(len(found))
+                beside = edge(max(blocks, key=len, default="")[:EDGE]) if marked else texts_beside(blocks, len(found))
+                parts.append(pd.DataFrame({"row": row, "host": name, "beside": beside, "at": at, "passage": found}))
+            if parts:
+                yield pd.concat(parts)
+
+    streams = shown.mapInPandas(suffixes, "row long, host string, beside long, at int, passage long")
     streams = tables.staged(streams, "suffixes")
-    repeated = (streams.groupBy("host", "passage").agg(F.min("page").alias("lo"), F.max("page").alias("hi"))
-                .where("lo < hi").select("host", "passage"))
-    covered = (streams.join(repeated, ["host", "passage"]).groupBy("row")
+    repeated = (streams.groupBy("host", "passage").agg(F.count_distinct("beside").alias("texts"))
+                .where(F.col("texts") >= MIN_PAGES).select("host", "passage"))
+    covered = (streams.where("at >= 0").join(repeated, ["host", "passage"]).groupBy("row")
                .agg(F.collect_list("at").alias("covered")))
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -200,8 +242,6 @@ def unique_runs(blocks: list[str], covered: list[int] | None) -> str:
     np.add.at(gone, at, 1)
     np.add.at(gone, at + PASSAGE, -1)
     gone = np.cumsum(gone)[:-1] > 0
-    if gone.mean() >= COPY_SHARE:
-        return "\n".join(blocks)
     kept, start = [], 0
     for w in words:
         kept.append(" ".join(x for x, out in zip(w, gone[start:start + len(w)]) if not out))

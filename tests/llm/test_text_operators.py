@@ -201,6 +201,16 @@ def test_main_text_of_marked_pages():
     assert main_text.text_blocks(None) == ([], False) == main_text.text_blocks("")
 
 
+def test_unmarked_pages_lose_what_the_host_repeats_and_keep_copied_articles(spark):
+    menu = " ".join(f"section{i}" for i in range(40))
+    marked = [(i, f"https://a.example/{i}", f"<nav>{menu}</nav><article><p>{prose(i, 50)}</article>") for i in range(1, 5)]
+    texts = {10: prose(10, 5), 11: prose(11, 60), 12: f"{prose(11, 59)} edited", 13: f"{prose(13, 30)} {prose(11, 12)}"}
+    plain = [(i, f"https://a.example/{i}", f"<div>{menu}</div><p>{text}</p>") for i, text in texts.items()]
+    got = {r.page_id: r.text for r in main_text.main_texts(
+        spark.createDataFrame(marked + plain, "page_id long, url string, html string")).collect()}
+    assert got == {i: prose(i, 50) for i in range(1, 5)} | texts
+
+
 def test_repeated_passages_of_a_host_go(spark):
     shared = "subscribe to our letter and never miss any story again"
     rows = [(i, f"https://a.example/{i}", PAGE % f"<p>{prose(i, 60)}</p><p>{shared}</p>") for i in range(3)]
