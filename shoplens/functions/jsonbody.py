@@ -12,28 +12,47 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_body(body: Column) -> Column:
-    """VARIANT of the body, NULL when it is not one valid JSON value.
+def framed(body: Column) -> Column:
+    """VARIANT ``[[body], hash of the body]``, NULL when that is no JSON.
 
-    The parser stops behind the first complete value. As the only element of an
-    array that is itself followed by a 0, the body must end where its value ends.
+    The parser stops behind the first complete value, so text behind a body would go
+    unnoticed. The hash is at its place only if the frame closes where the body ends.
     """
-    framed = F.try_parse_json(F.concat(F.lit("[["), body, F.lit("],0]")))
-    alone = (F.coalesce(F.try_variant_get(framed, "$[1]", "int") == 0, F.lit(False))
-             & F.try_variant_get(framed, "$[0][1]", "variant").isNull()
-             & F.try_variant_get(framed, "$[2]", "variant").isNull())
-    return F.when(alone, F.try_variant_get(framed, "$[0][0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("[["), body, F.lit("],"), F.xxhash64(body).cast("string"), F.lit("]")))
+
+
+def framed_value(frame: Column, body: Column) -> Column:
+    """The one value in a body's frame, NULL if the body is anything else."""
+    alone = (F.coalesce(F.try_variant_get(frame, "$[1]", "bigint") == F.xxhash64(body), F.lit(False))
+             & F.try_variant_get(frame, "$[0][1]", "variant").isNull())
+    return F.when(alone, F.try_variant_get(frame, "$[0][0]", "variant"))
+
+
+def _opens_object(body: Column) -> Column:
+    return F.ltrim(body, F.lit(" \t\n\r")).startswith("{")
 
 
 def is_object_text(body: Column, v: Column) -> Column:
     """Cheap object test for a parsed body: valid JSON whose first non-blank character is '{'."""
-    return F.coalesce(v.isNotNull() & F.ltrim(body, F.lit(" \t\n\r")).startswith("{"), F.lit(False))
+    return F.coalesce(v.isNotNull() & _opens_object(body), F.lit(False))
 
 
-def fields_struct(v: Column, text_fields: list[str], variant_fields: list[str] = ()) -> Column:
-    """All wanted top-level fields in one pass: text fields as text, others as VARIANT."""
+def framed_fields(body: Column, text_fields: list[str], variant_fields: list[str] = ()) -> Column:
+    """The wanted top-level fields in one pass: text fields as text, others as VARIANT.
+
+    The result is an array of the body's fields and, in the last element's ``_end``, the
+    body's hash, which shows that the frame closes where the body ends (see :func:`framed`).
+    """
     parts = [f"{n}:variant" for n in variant_fields] + [f"{n}:string" for n in text_fields]
-    return F.try_variant_get(v, "$", f"struct<{','.join(parts)}>")
+    text = F.concat(F.lit("["), body, F.lit(',{"_end":'), F.xxhash64(body).cast("string"), F.lit("}]"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(text, f"array<struct<{','.join([*parts, '_end:bigint'])}>>", strict)
+
+
+def fields_object(frame: Column, body: Column) -> Column:
+    """The fields in a body's frame, NULL unless the body is one JSON object."""
+    alone = (F.size(frame) == 2) & (F.try_element_at(frame, F.lit(2))["_end"] == F.xxhash64(body))
+    return F.when(alone & _opens_object(body), F.try_element_at(frame, F.lit(1)))
 
 
 def text_field(v: Column, name: str) -> Column:

@@ -114,21 +114,18 @@ def dau_as_known(lines: DataFrame) -> DataFrame:
                                          F.count("*").alias("dau_final"))
 
 
-def drop_seen_devices(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Rows of ``batch`` whose (log_date, mid) is not yet in ``seen`` (left anti join)."""
-    return batch.join(seen.select(*DAU_KEY), DAU_KEY, "left_anti")
-
-
 def incremental_dau_load(lines: DataFrame, cutoff: str, tz: str = "UTC") -> DataFrame:
     """First launches of lines arriving at/after ``cutoff`` whose device-day is new.
 
-    The stored table is the DAU table of the lines that arrived before it.
+    A device-day is known if any of its launches arrived before the cutoff. One grouped
+    pass over the log tells that and the first launch together.
     """
-    at = F.lit(cutoff).cast("timestamp")
-    cols = ["log_date", "mid", "line_id", "uid", "ts", "log_hour"]
-    stored = first_launches(lines.where(F.col("arrival_ts") < at), tz)
-    batch = first_launches(lines.where(F.col("arrival_ts") >= at), tz)
-    return drop_seen_devices(batch, stored).select(*cols)
+    known = F.col("arrival_ts") < F.lit(cutoff).cast("timestamp")
+    cols = ["line_id", "uid", "ts", "log_hour"]
+    launches = logs.launch_records(lines, tz, dedupe=False, carry=("arrival_ts",))
+    days = launches.groupBy(*DAU_KEY).agg(F.min_by(F.struct(*cols), launch_order()).alias("_first"),
+                                          F.bool_or(known).alias("known"))
+    return days.where("not known").select(*DAU_KEY, *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
 def dau_approx_daily(lines: DataFrame, tz: str = "UTC", rsd: float = 0.01) -> DataFrame:

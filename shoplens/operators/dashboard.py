@@ -129,7 +129,11 @@ def conversion_daily(steps: DataFrame, orders: DataFrame, states: DataFrame) ->
 
 
 def restatement(dau: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Each day's figures as known when the day closed beside the final ones."""
-    days = dau.join(amounts.withColumnRenamed("create_date", "log_date"), "log_date", "full")
+    """Each day's figures as known when the day closed beside the final ones.
+
+    A day counts if it has active devices, or an order in the end.
+    """
+    days = (dau.join(amounts.withColumnRenamed("create_date", "log_date"), "log_date", "full")
+            .where("dau_final > 0 or orders > 0"))
     return days.select("log_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("dau_live", "dau_final")],
                        "amount_live", "amount_final")

@@ -6,7 +6,7 @@ launches; every other valid line is an action ("event"), also when the type is
 missing or spelled differently. Lines with equal ``line_id`` are redeliveries
 of one line and count once; ``ts`` is always the collector's ``recv_ms``.
 
-Bodies are parsed once, projected to the typed fields, and only then
+Bodies are parsed once, straight to the wanted fields, projected to the typed fields, and only then
 deduplicated, so the shuffle carries the narrow typed rows and not the raw
 bodies (which may hold kilobytes of trace text).
 """
@@ -46,22 +46,27 @@ def _evaluated_once(lines: DataFrame, *cols: Column) -> DataFrame:
     return lines.select("*", F.inline(F.array(F.struct(*cols))))
 
 
+def with_value(lines: DataFrame) -> DataFrame:
+    """Add ``_v``, the body as VARIANT (NULL when it is not one valid JSON value).
+
+    Spark does not share repeated expressions inside a generator, so each step that a
+    later one reads more than once has a generator of its own.
+    """
+    framed = _evaluated_once(lines, jsonbody.framed(F.col("body")).alias("_frame"))
+    return _evaluated_once(framed, jsonbody.framed_value(F.col("_frame"), F.col("body")).alias("_v")).drop("_frame")
+
+
 def with_parsed_body(lines: DataFrame) -> DataFrame:
     """Add ``_f`` (the body's fields, read in one pass), ``is_object`` and ``has_mid``.
 
-    The body is parsed once into a VARIANT and all wanted fields are pulled
-    out with a single struct-typed ``variant_get``; ``mid`` stays a VARIANT so
-    that its JSON type can be checked.
+    ``mid`` stays a VARIANT so that its JSON type can be checked.
     """
-    parsed = _evaluated_once(lines, jsonbody.parse_body(F.col("body")).alias("_v"))
-    v = F.col("_v")
-    fields = jsonbody.fields_struct(v, BODY_FIELDS, ["mid"])
-    mid = fields.getField("mid")
-    is_object = jsonbody.is_object_text(F.col("body"), v)
-    mid_ok = (F.coalesce(F.schema_of_variant(mid) == F.lit("STRING"), F.lit(False))
-              & F.coalesce(F.try_variant_get(mid, "$", "string") != F.lit(""), F.lit(False)))
-    return _evaluated_once(parsed, is_object.alias("is_object"), fields.alias("_f"),
-                           (is_object & mid_ok).alias("has_mid")).drop("_v")
+    body, mid = F.col("body"), F.col("_f.mid")
+    framed = _evaluated_once(lines, jsonbody.framed_fields(body, BODY_FIELDS, ["mid"]).alias("_frame"))
+    parsed = _evaluated_once(framed, jsonbody.fields_object(F.col("_frame"), body).alias("_f")).drop("_frame")
+    has_mid = (F.coalesce(F.schema_of_variant(mid) == F.lit("STRING"), F.lit(False))
+               & F.coalesce(F.try_variant_get(mid, "$", "string") != F.lit(""), F.lit(False)))
+    return _evaluated_once(parsed, F.col("_f").isNotNull().alias("is_object"), has_mid.alias("has_mid"))
 
 
 def _field(name: str) -> Column:
@@ -129,8 +134,7 @@ def stamp_and_route(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     is "startup" when the type is exactly "startup", else "event". ``mid`` is not
     checked here. Lines that are not JSON objects are left to :func:`quarantine`.
     """
-    parsed = _evaluated_once(lines, jsonbody.parse_body(F.col("body")).alias("_v"))
-    parsed = parsed.where(jsonbody.is_object_text(F.col("body"), F.col("_v")))
+    parsed = with_value(lines).where(jsonbody.is_object_text(F.col("body"), F.col("_v")))
     is_launch = F.coalesce(jsonbody.text_field(F.col("_v"), "type") == F.lit(LAUNCH), F.lit(False))
     out = parsed.select(
         "line_id",
@@ -144,7 +148,6 @@ def stamp_and_route(lines: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def quarantine(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Lines whose body is not a JSON object, kept raw with reason 'bad_json'."""
-    v = jsonbody.parse_body(F.col("body"))
-    parsed = lines.where(~jsonbody.is_object_text(F.col("body"), v))
+    parsed = with_value(lines).where(~jsonbody.is_object_text(F.col("body"), F.col("_v")))
     out = parsed.select("line_id", F.lit(BAD_JSON).alias("reason"), "body", "arrival_ts")
     return out.dropDuplicates(["line_id"]) if dedupe else out

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from shoplens.operators import activity, logs
 from shoplens.plans import activity as activity_jobs
 from shoplens.plans import dashboard, intake, search

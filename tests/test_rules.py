@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import activity, alerts, changes, logs, sales, search
+from shoplens.operators import activity, alerts, changes, dashboard, logs, revenue, sales, search
 
 T0 = 1_779_000_000_000 - 1_779_000_000_000 % 60_000  # a whole minute, epoch ms
 LINE_SCHEMA = "line_id long, arrival_ts timestamp, recv_ms long, collector string, body string"
@@ -175,3 +175,16 @@ def test_shares_and_paging(spark):
     assert search.paginate_hits(d12, "2026-05-01", "lamp", 4, 5).count() == 0
     with pytest.raises(ValueError):
         search.paginate_hits(d12, "2026-05-01", "lamp", 0, 5)
+
+
+def test_a_day_that_loses_its_only_order_keeps_its_live_amount(spark):
+    at = dt.datetime(2026, 5, 10, 12)
+    day = lambda d: dt.date(2026, 5, d)
+    # Made-up inserts: order 7 moves from the 10th to the 11th a day later.
+    inserts = spark.createDataFrame(
+        [("7", day(10), 100, at, 1, 0), ("7", day(11), 100, at + dt.timedelta(days=1), 2, 0),
+         ("8", day(9), 5, at, 3, 0), ("8", day(11), 5, at + dt.timedelta(days=1), 4, 0)],
+        "id string, create_date date, amount int, arrival_ts timestamp, seq long, row_pos int")
+    devices = spark.createDataFrame([(day(10), 1, 2)], "log_date date, dau_live long, dau_final long")
+    shown = dashboard.restatement(devices, revenue.amount_as_known(inserts)).orderBy("log_date").collect()
+    assert [tuple(r) for r in shown] == [(day(10), 1, 2, 100.0, None), (day(11), 0, 0, 105.0, 105.0)]

@@ -6,10 +6,10 @@ All feed entries and log lines here are made up for the tests.
 import datetime as dt
 import json
 
-from conftest import data_dir
+from folders import data_dir
 from shoplens.functions import jsonbody
 from shoplens.operators import alerts as coupon_alerts
-from shoplens.operators import changes
+from shoplens.operators import changes, logs
 from shoplens.plans import activity, alerts, dashboard, revenue, sales, streams
 from shoplens.session import new_work_dir, use_utc
 from shoplens.sources.replay import stream_of
@@ -164,14 +164,16 @@ def test_rings_join_accounts_over_devices(spark):
 
 def test_bodies_end_behind_their_object(spark):
     good = ['{"mid":"a"}', ' {"mid":"a"}\n', '{"mid":"b","mid":"a"}']
-    bad = ['{"mid":"a"} xyz', '{"mid":"a"}]', '{"mid":"a"}}', '{"mid":"a"}{"mid":"b"}', '{"mid":"a"},1',
+    bad = ['{"mid":"a"} xyz', '{"mid":"a"}],0]', '{"mid":"a"}],0],[[1', '{"mid":"a"}]', '{"mid":"a"}}', '{"mid":"a"}{"mid":"b"}', '{"mid":"a"},1',
            '﻿{"mid":"a"}', "[1]", "", None]
     use_utc(spark)
-    df = spark.createDataFrame([(b,) for b in good + bad], "body string")
-    v = jsonbody.parse_body(F.col("body"))
+    df = logs.with_value(spark.createDataFrame([(b,) for b in good + bad], "body string"))
+    v = F.col("_v")
     got = df.select(jsonbody.is_object_text(F.col("body"), v), jsonbody.text_field(v, "mid")).collect()
     assert [r[0] for r in got] == [True] * len(good) + [False] * len(bad)
     assert [r[1] for r in got[:len(good)]] == ["a"] * len(good)
+    fields = logs.with_parsed_body(df.select("body")).select("is_object", F.col("_f.mid").cast("string")).collect()
+    assert fields == got
 
 
 def test_archive_rewrites_only_the_given_days(spark, tmp_path):

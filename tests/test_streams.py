@@ -1,7 +1,7 @@
 """Streams equal the batch jobs after a replay with restarts, and replays change nothing."""
 
 import compare
-from conftest import data_dir
+from folders import data_dir
 from shoplens.plans import activity, alerts, revenue, sales, streams
 from shoplens.sources.keyed import BatchTable
 

@@ -2,7 +2,7 @@
 
 import regex
 
-from conftest import data_dir
+from folders import data_dir
 from shoplens.plans import search as search_jobs
 from shoplens.sources import tables
 
