@@ -14,10 +14,12 @@ row each, in five steps:
 3. Bit counts bound the overlap from above: two bitmaps that differ in d bits
    come from sets with at least d shingles in just one of them. What passes is
    settled exactly, by intersecting the sorted shingle arrays.
-4. Linked sets become components. Large groups of near copies collapse here
-   after a number of comparisons in proportion to their size.
-5. Sets that share a tile but not a component are compared with each other in
-   the same way, so every link between two components is found.
+4. Linked sets become components. In the tiles that still hold several, each set
+   outside the largest component is paired with one of its members, another one in
+   each tile, ``TURNS`` times. Large groups of near copies collapse here after a
+   number of comparisons in proportion to their size.
+5. What stays outside is compared with all other sets of its tiles in the same way,
+   each pair once, so every link between two components is found.
 
 Rows: a null or empty text has no shingle and links with nothing; a text with
 fewer words than a shingle is one shingle. Repeated keys are one node. Rows
@@ -42,6 +44,7 @@ from shoplens.operators.components import components
 SHINGLE = 5
 THRESHOLD = 80
 TILES, ROWS = 32, 4
+TURNS = 2
 BITMAP = 1024
 WORDS = BITMAP // 64
 REMEMBERED_WORDS = 500_000
@@ -161,6 +164,24 @@ def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: int)
         settle, "a binary, b binary")
 
 
+def in_open_tiles(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of tiles that hold more than one component, with their set's component."""
+    placed = (entries.drop("component").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+              .withColumn("component", F.coalesce("component", "set_id")))
+    open_tiles = (placed.groupBy("tile").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+                  .where("lo < hi").select("tile"))
+    return placed.join(open_tiles, "tile", "left_semi")
+
+
+def beside_largest(placed: DataFrame, turn: int) -> DataFrame:
+    """Add ``hub``, a member of the tile's largest component (another one per tile and turn), null inside that."""
+    members = placed.groupBy("tile", "component").agg(
+        F.count("*").alias("size"), F.min_by("set_id", F.xxhash64("set_id", "tile", F.lit(turn))).alias("hub"))
+    largest = members.groupBy("tile").agg(F.max(F.struct("size", "component", "hub")).alias("most"))
+    hub = F.when(F.col("component") != F.col("most.component"), F.col("most.hub"))
+    return placed.join(largest, "tile").withColumn("hub", hub).drop("most")
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       threshold: int = THRESHOLD) -> DataFrame:
     """(doc, n_shingles, component): each document's set size and the smallest key reachable by links."""
@@ -171,31 +192,35 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sets = tables.staged(sets, "sets")
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
 
-    # Sets within the threshold differ in size by one band at most: the smaller looks one band up.
+    # Sets within the threshold differ in size by one band at most.
     band = F.floor(F.log("n") / math.log(100 / threshold) + 1e-9)
-    entries = sets.select("set_id", "n", "bits", band.alias("band"), F.posexplode("tiles")) \
-        .select("set_id", "n", "bits", "band", F.xxhash64("pos", "col").alias("tile"))
-    shared = entries.groupBy("tile").agg(F.count("*").alias("sets"), F.min("set_id").alias("hub")) \
-        .where("sets > 1")
-    entries = tables.staged(entries.join(shared, "tile"), "tiles")
-
-    hubs = sets.select(F.col("set_id").alias("hub"), "n", "bits")
-    first = (entries.where("set_id > hub").select("set_id", "hub").distinct()
-             .join(sets.select("set_id", "n", "bits"), "set_id").alias("a")
-             .join(hubs.alias("b"), "hub").where(possible("a", "b", threshold))
-             .select(F.col("a.set_id").alias("a"), F.col("hub").alias("b")))
-    links = tables.staged(linked(first, sets, texts, threshold), "links")
+    entries = sets.select("set_id", band.alias("band"), F.posexplode("tiles")) \
+        .select("set_id", "band", "pos", F.xxhash64("pos", "col").alias("tile"))
+    shared = entries.groupBy("tile").agg(F.count("*").alias("sets"), F.min("set_id").alias("hub")).where("sets > 1")
+    entries = tables.staged(entries.join(shared.select("tile", "hub"), "tile"), "tiles")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        near = (pairs.where("set_id <> hub").distinct().join(sets.select("set_id", "n", "bits"), "set_id").alias("a")
+                .join(sets.select(F.col("set_id").alias("hub"), "n", "bits").alias("b"), "hub"))
+        near = near.where(possible("a", "b", threshold)).select(F.col("a.set_id").alias("a"), F.col("hub").alias("b"))
+        return linked(near, sets, texts, threshold)
+
+    links = tables.staged(compared(entries.select("set_id", "hub")), "links")
     groups = components(links)
-
-    placed = (entries.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")))
-    open_tiles = (placed.groupBy("tile").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                  .where("lo < hi").select("tile"))
-    placed = tables.staged(placed.join(open_tiles, "tile", "left_semi"), "open")
-    upper = placed.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
-    across = (upper.alias("a").join(placed.alias("b"), ["tile", "band"])
-              .where("a.component <> b.component and (a.n < b.n or a.n = b.n and a.set_id < b.set_id)")
+    entries = entries.drop("hub")
+    for turn in range(TURNS):
+        entries = tables.staged(in_open_tiles(entries, groups), "open")
+        links = tables.staged(links.union(compared(beside_largest(entries, turn).select("set_id", "hub"))), "links")
+        groups = components(links)
+
+    placed = beside_largest(in_open_tiles(entries, groups), TURNS).withColumn("outside", F.col("hub").isNotNull())
+    placed = tables.staged(placed.join(sets.select("set_id", "n", "bits", "tiles"), "set_id"), "open")
+    outside = placed.where("outside").withColumn("band", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])))
+    earlier = F.slice(F.zip_with("a.tiles", "b.tiles", lambda x, y: x == y), F.lit(1), F.col("a.pos"))
+    across = (outside.alias("a").join(placed.alias("b"), ["tile", "band"])
+              .where("a.component <> b.component and (not b.outside or a.set_id < b.set_id)")
               .where(possible("a", "b", threshold))
+              .where(~F.exists(earlier, lambda same: same))  # a pair meets in its first shared tile only
               .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")))
     links = links.union(linked(across, sets, texts, threshold))
     groups = components(links)
