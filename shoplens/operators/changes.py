@@ -106,6 +106,17 @@ def order_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def newest_insert(accepted: DataFrame, columns: list[str]) -> DataFrame:
+    """Each order's latest insert, with all ``days`` that its inserts ever put it on.
+
+    Works on a table and, as a stream in update mode, on everything read so far.
+    """
+    order = ["arrival_ts", "seq", "row_pos"]
+    rest = [c for c in columns if c not in order]
+    return (accepted.groupBy("id").agg(F.max(F.struct(*order, *rest)).alias("_r"), F.collect_set("create_date").alias("days"))
+            .select("id", "days", *[F.col(f"_r.{c}").alias(c) for c in columns]))
+
+
 def order_records(rows: DataFrame) -> DataFrame:
     """Accepted order inserts: masked phone, double amount, creation date and hour."""
     return order_rows(rows).where(F.col("reject").isNull()).select(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import changes as ch
 
 TTL_SECONDS = 300
+ORDER, LINE = "order", "line"
 
 SALE_COLUMNS = ["sale_id", "order_detail_id", "order_id", "order_status", "create_time",
                 "user_id", "sku_id", "sku_name", "sku_price", "dt", "user_gender",
@@ -45,6 +46,35 @@ def lines_once(rows: DataFrame) -> DataFrame:
                              "sku_name", "price"])
 
 
+def first_inserts(rows: DataFrame) -> DataFrame:
+    """The earliest accepted insert of every order and every line, in one table.
+
+    ``kind`` tells them apart; ``arrived`` is the day it arrived, ``days`` are those of all
+    inserts of the id, and ``repeated`` says that there were several. Works on a table and,
+    as a stream in update mode, on everything read so far.
+    """
+    orders = ch.order_rows(rows).where("reject is null").select(
+        F.lit(ORDER).alias("kind"), "id", "arrival_ts", "seq", "row_pos", "user_id", "order_status", "create_time",
+        "create_ts", "create_date")
+    lines = ch.line_rows(rows).where("reject is null").select(
+        F.lit(LINE).alias("kind"), "id", "arrival_ts", "seq", "row_pos", "order_id", "sku_id", "sku_name", "price")
+    inserts = orders.unionByName(lines, allowMissingColumns=True)
+    fields = [c for c in inserts.columns if c not in ("kind", "id")]  # begin with the order of arrival
+    place = F.struct("arrival_ts", "seq", "row_pos")
+    firsts = inserts.groupBy("kind", "id").agg(
+        F.min(F.struct(*fields)).alias("_r"), F.collect_set(F.to_date("arrival_ts")).alias("days"),
+        (F.max(place) != F.min(place)).alias("repeated"))
+    return firsts.select("kind", "id", "days", "repeated", *[F.col(f"_r.{c}").alias(c) for c in fields],
+                         F.to_date("_r.arrival_ts").alias("arrived"))
+
+
+def sales_of(details: DataFrame, ids: DataFrame) -> DataFrame:
+    """The sales of the orders and lines in ``ids`` (kind, id), each once."""
+    found = [details.join(ids.where(F.col("kind") == kind).select(F.col("id").alias(key)), key, "left_semi")
+             .select(details.columns) for kind, key in ((ORDER, "order_id"), (LINE, "order_detail_id"))]
+    return found[0].union(found[1]).dropDuplicates(["dt", "sale_id"])
+
+
 def _sides(orders: DataFrame, lines: DataFrame):
     o = orders.select(F.col("id").alias("order_id"), F.col("arrival_ts").alias("order_arrival_ts"),
                       "user_id", "order_status", "create_time", "create_ts", "create_date")

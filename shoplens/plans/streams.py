@@ -293,7 +293,7 @@ def final_rows(name: str, lines: DataFrame, feed: DataFrame | None = None) -> Da
         return jobs.with_alert_day(alerts.throttle(found))
     rows = changes.routed_rows(feed)
     if name == "orders":
-        return jobs.resolve_orders(changes.order_rows(rows).where("reject is null"))
+        return changes.newest_insert(changes.order_rows(rows).where("reject is null"), jobs.ORDER_STORE_COLUMNS[1:])
     return sales.sale_details(rows)
 
 

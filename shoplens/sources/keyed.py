@@ -6,6 +6,9 @@ partitioned by a date column so day reads prune folders. Readers resolve the
 current row per key: the newest by an ordering (by default the batch id).
 Rows with a NULL key are all kept.
 
+A key may move to another day. The day that it leaves then gets a row that is marked as
+``gone``, so each day's rows can be told from that day's folders alone.
+
 Repairs and compaction write a whole new base version beside the batches and
 then record it in ``<path>__versions``. That record is the switch: a reader takes
 the newest recorded version and the batches written after it, so it sees either
@@ -19,9 +22,10 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 BATCH = "batch_id"
+GONE = "gone"
 VERSION = "version string, upto bigint, written_at timestamp"
 
 
@@ -59,6 +63,17 @@ class BatchTable:
         later = rows.where(F.col(BATCH) > upto)
         return later.unionByName(kept.withColumn(BATCH, F.lit(upto).cast("bigint")))
 
+    def current(self, spark: SparkSession, schema: StructType, keys: list[str], order: list[Column] | None = None,
+                before: int | None = None) -> DataFrame:
+        """The current row of each key that is not gone; with ``before``, as older batches left them.
+
+        With the day among the keys, a filter on it reaches the files.
+        """
+        rows = self.read(spark, StructType([*schema.fields, StructField(GONE, BooleanType())]))
+        if before is not None:
+            rows = rows.where(F.col(BATCH) < before)
+        return newest_per_key(rows, keys, order).where(~F.coalesce(GONE, F.lit(False))).drop(GONE, BATCH)
+
     def base(self, spark: SparkSession) -> tuple[str, int] | None:
         """The newest base version and the last batch that it holds."""
         try:
@@ -96,6 +111,12 @@ def newest_per_key(df: DataFrame, keys: list[str], order: list[Column] | None =
     return best.unionByName(df.where(~has_key))
 
 
+def with_marks(current: DataFrame, day: str, days: str) -> DataFrame:
+    """Each row on its ``day``, and once more, marked as gone, on all other ``days`` that its key was ever on."""
+    each = current.withColumn("_day", F.explode(days))
+    return each.withColumn(GONE, F.col("_day") != F.col(day)).withColumn(day, F.col("_day")).drop("_day", days)
+
+
 def newest_batch_per_group(df: DataFrame, group: list[str]) -> DataFrame:
     """All rows of the newest batch that wrote each group (group-level replace)."""
     w = Window.partitionBy(*group)

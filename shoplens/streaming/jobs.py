@@ -11,8 +11,11 @@ What the jobs keep between micro-batches is bounded:
   day and device, and readers take the earliest of all, so no launch is too late.
 * Alerts group device actions into sliding windows; append mode emits a
   window once the watermark passes its end, so a later click can still veto it.
-* The sale job keeps orders and lines by arrival day and matches the orders that a
-  micro-batch touches, then enriches them from the versions of their users.
+* Orders, and the inserts that sales are made of, keep one row per id in streaming state,
+  without a time limit, so a micro-batch looks up its own ids there and reads no history.
+  Give large deployments the RocksDB state store, which holds state on disk.
+* The sale job finds an entry's partners in the folders of the days on which they can have
+  arrived, and takes back sales that an earlier insert of an id makes wrong.
 * Replayed feed entries and redelivered log lines are dropped by their id within a
   window of reading time, so lagging rows are never lost.
 """
@@ -30,7 +33,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DataType, DateType, Decim
 
 from shoplens.functions import clock
 from shoplens.operators import activity, alerts, changes, logs, order_states, revenue, sales
-from shoplens.sources.keyed import BatchTable, newest_batch_per_group, newest_per_key
+from shoplens.sources.keyed import GONE, BatchTable, newest_batch_per_group, newest_per_key, with_marks
 
 _TYPES: dict[str, DataType] = {
     "string": StringType(), "long": LongType(), "int": IntegerType(), "date": DateType(),
@@ -216,7 +219,6 @@ def resolve_dau(rows: DataFrame) -> DataFrame:
 ORDER_STORE_COLUMNS = [c for c in changes.ORDER_TEXT_FIELDS if c != "total_amount"] + [
     "amount", "create_hour", "arrival_ts", "seq", "row_pos", "create_date"]
 GMV_SCHEMA = schema_of("create_hour string, gmv double, create_date date")
-MOVED_SCHEMA = schema_of("id string, arrival_ts timestamp, seq long, row_pos int, create_date date")
 
 
 class OrderJob(Job):
@@ -231,47 +233,32 @@ class OrderJob(Job):
     def rejects(self) -> BatchTable:
         return self.table("change_rejects")
 
-    def store_schema(self, spark: SparkSession | None = None) -> StructType:
-        return ORDER_STORE_SCHEMA
-
     def starts(self, feed: DataFrame):
-        deduped = once(feed, "seq")
         orders, gmv, rejects = self.orders(), self.gmv(), self.rejects()
-        moved = self.table("orders_moved", "create_date")
+        accepted = changes.order_rows(changes.routed_rows(feed, dedupe=False)).where("reject is null")
+        newest = changes.newest_insert(accepted, [c for c in ORDER_STORE_COLUMNS if c != "id"])
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
-            rows = changes.order_rows(changes.routed_rows(batch, dedupe=False)).persist()
-            rejects.write(rows.where(F.col("reject").isNotNull())
-                          .select("seq", "row_pos", "topic", F.col("reject").alias("reason")), batch_id)
-            accepted = rows.where(F.col("reject").isNull()).select(*ORDER_STORE_COLUMNS)
-            orders.write(accepted, batch_id)
-            # An order inserted again on another day leaves a mark in each day that it has left.
-            key = F.struct("arrival_ts", "seq", "row_pos")
-            seen = (orders.read(spark, ORDER_STORE_SCHEMA).select("id", "create_date", "arrival_ts", "seq", "row_pos")
-                    .join(accepted.select("id").distinct(), "id", "left_semi"))
-            newest = seen.groupBy("id").agg(F.max(key).alias("newest"), F.max_by("create_date", key).alias("now"))
-            left = (seen.select("id", "create_date").distinct().join(newest, "id")
-                    .where("create_date <> now").select("id", "newest.*", "create_date").persist())
-            moved.write(left, batch_id)
-            touched = days_in(accepted.select("create_date").union(left.select("create_date")), "create_date")
-            stored = orders.read(spark, ORDER_STORE_SCHEMA).where(touched).withColumn("moved", F.lit(False))
-            marks = (moved.read(spark, MOVED_SCHEMA).where(touched).withColumn("moved", F.lit(True)))
-            current = resolve_orders(stored.unionByName(marks, allowMissingColumns=True)).where("not moved")
-            days = accepted.select("create_date").union(left.select("create_date")).distinct()
-            hourly = revenue.gmv_hourly(current)
+            rows = with_marks(batch, "create_date", "days").persist()
+            orders.write(rows.select(*ORDER_STORE_COLUMNS, GONE), batch_id)
+            hourly = revenue.gmv_hourly(self.table_rows(spark).where(days_in(rows, "create_date")))
             # A day that lost its last order has to say so, or its older total would stay.
-            emptied = days.join(hourly, "create_date", "left_anti").select(
+            emptied = rows.select("create_date").distinct().join(hourly, "create_date", "left_anti").select(
                 F.lit(None).cast("string").alias("create_hour"), F.lit(None).cast("double").alias("gmv"), "create_date")
-            hourly = hourly.select("create_hour", "gmv", "create_date").union(emptied)
-            gmv.write(hourly, batch_id)
-            left.unpersist()
+            gmv.write(hourly.select("create_hour", "gmv", "create_date").union(emptied), batch_id)
             rows.unpersist()
 
-        return [("orders", _foreach(deduped, upsert))]
+        def quarantine(batch: DataFrame, batch_id: int) -> None:
+            rows = changes.order_rows(changes.routed_rows(batch, dedupe=False)).where("reject is not null")
+            rejects.write(rows.select("seq", "row_pos", "topic", F.col("reject").alias("reason")), batch_id)
+
+        return [("orders", _foreach(newest, upsert).outputMode("update")),
+                ("order_rejects", _foreach(once(feed, "seq"), quarantine))]
 
     def table_rows(self, spark: SparkSession) -> DataFrame:
-        return resolve_orders(self.orders().read(spark, self.store_schema(spark)))
+        rows = self.orders().current(spark, ORDER_STORE_SCHEMA, ["create_date", "id"])
+        return rows.withColumn("total_amount", F.col("amount").cast("double"))
 
     def gmv_rows(self, spark: SparkSession) -> DataFrame:
         rows = newest_batch_per_group(self.gmv().read(spark, GMV_SCHEMA), ["create_date"])
@@ -284,13 +271,6 @@ ORDER_STORE_SCHEMA = schema_of(", ".join(
        "row_pos int", "create_date date"]))
 
 
-def resolve_orders(rows: DataFrame) -> DataFrame:
-    """Current order rows: per id the latest arrival, then seq, then row_pos."""
-    order = [F.desc("arrival_ts"), F.desc("seq"), F.desc("row_pos")]
-    return newest_per_key(rows, ["id"], order).withColumn(
-        "total_amount", F.col("amount").cast("double"))
-
-
 ORDER_STATE_SCHEMA = schema_of(
     "id string, exec_ms long, seq long, row_pos int, user_id string, order_status string, amount money, "
     "deleted boolean, " + ", ".join(f"{name} long" for name in order_states.STATUS_TIMES))
@@ -362,7 +342,7 @@ class AlertJob(Job):
         return [("alerts", _foreach(windows, write))]
 
     def table_rows(self, spark: SparkSession) -> DataFrame:
-        rows = newest_per_key(self.alerts().read(spark, ALERT_SCHEMA), ["alert_id"], [F.desc("ts")])
+        rows = newest_per_key(self.alerts().read(spark, ALERT_SCHEMA), ["day", "alert_id"], [F.desc("ts")])
         return rows.select("alert_id", "mid", "ts", "uids", "item_ids", "events", "day")
 
 
@@ -389,10 +369,14 @@ class UserHistoryJob(Job):
 
         return [("users", _foreach(deduped, write))]
 
-    def versions(self, spark: SparkSession) -> DataFrame:
-        """Every stored version once (a replay beyond the dedup window is dropped here)."""
-        return self.history().read(spark, USER_SCHEMA).dropDuplicates(["seq", "row_pos"]) \
-            .drop("batch_id")
+    def versions(self, spark: SparkSession, ids: DataFrame | None = None) -> DataFrame:
+        """Every stored version once, with ``ids`` of these users only.
+
+        A replay beyond the dedup window is dropped here, after the users are picked.
+        """
+        rows = self.history().read(spark, USER_SCHEMA).drop("batch_id")
+        rows = rows if ids is None else rows.join(ids, "id", "left_semi")
+        return rows.dropDuplicates(["seq", "row_pos"])
 
     def latest(self, spark: SparkSession) -> DataFrame:
         v = self.versions(spark)
@@ -418,14 +402,14 @@ SALE_LINE_SCHEMA = schema_of(
 class SaleDetailJob(Job):
     """Match of order and line inserts, as-of user enrichment, upsert by sale id.
 
-    Accepted orders and lines are kept by arrival day. Each micro-batch matches the
-    orders that it touches with their stored lines, so neither a late entry nor a
-    repeated insert of an id changes which pairs exist: the earliest insert counts.
-    Only the last ``keep_days`` arrival days before the batch are looked up.
+    Streaming state knows the earliest insert of every order and line id, however long ago
+    it arrived. Each micro-batch stores the ids that it touches by arrival day and matches
+    them with partners that arrived within ``ttl_seconds``, which are on the same or on
+    adjacent days. When an id was inserted more than once, sales that its earliest insert
+    does not support are taken back.
     """
 
     ttl_seconds: int = sales.TTL_SECONDS
-    keep_days: int = 7
     preview_rows: int = 0
 
     def details(self) -> BatchTable:
@@ -438,40 +422,45 @@ class SaleDetailJob(Job):
         stored_orders, stored_lines = self.table("orders", "arrived"), self.table("lines", "arrived")
         table, preview, n_preview = self.details(), self.preview(), self.preview_rows
 
+        def known(stored: BatchTable, schema: StructType, spark: SparkSession, days: Column, key: str, ids: DataFrame):
+            rows = stored.current(spark, schema, ["arrived", "id"]).where(days)
+            return rows.join(ids.withColumnRenamed("order_id", key), key, "left_semi")
+
         def write(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
-            rows = changes.routed_rows(batch).persist()
-            day = F.to_date("arrival_ts").alias("arrived")
-            orders = sales.orders_once(rows).select("*", day).select(SALE_ORDER_SCHEMA.names)
-            lines = sales.lines_once(rows).select("*", day).select(SALE_LINE_SCHEMA.names)
-            stored_orders.write(orders, batch_id)
-            stored_lines.write(lines, batch_id)
-            since = rows.agg(F.date_sub(F.to_date(F.min("arrival_ts")), self.keep_days)).first()[0]
-            recent = F.lit(True) if since is None else F.col("arrived") >= F.lit(since)
-            touched = orders.select(F.col("id").alias("order_id")).union(lines.select("order_id")).distinct()
-            found = stored_lines.read(spark, SALE_LINE_SCHEMA).where(recent)
-            ids = found.join(touched, "order_id", "left_semi").select("id").distinct()
-            known_lines = sales.once_per_id(found.join(ids, "id", "left_semi"), SALE_LINE_SCHEMA.names[1:-1])
-            known_orders = sales.once_per_id(
-                stored_orders.read(spark, SALE_ORDER_SCHEMA).where(recent)
-                .join(touched.withColumnRenamed("order_id", "id"), "id", "left_semi"),
-                SALE_ORDER_SCHEMA.names[1:-1])
-            pairs = sales.match_within(known_orders, known_lines, self.ttl_seconds).drop("delta_ms")
+            batch.persist()
+            orders, lines = (batch.where(F.col("kind") == kind) for kind in (sales.ORDER, sales.LINE))
+            stored_orders.write(with_marks(orders, "arrived", "days").select(*SALE_ORDER_SCHEMA.names, GONE), batch_id)
+            stored_lines.write(with_marks(lines, "arrived", "days").select(*SALE_LINE_SCHEMA.names, GONE), batch_id)
+            ids = orders.select(F.col("id").alias("order_id")).union(lines.select("order_id")).distinct()
+            ttl = F.expr(f"INTERVAL {int(self.ttl_seconds)} SECONDS")
+            near = batch.select(F.explode(F.array(*[F.to_date(t) for t in (
+                F.col("arrival_ts") - ttl, F.col("arrival_ts") + ttl)])).alias("arrived"))
+            days = days_in(near, "arrived")
+            pairs = sales.match_within(known(stored_orders, SALE_ORDER_SCHEMA, spark, days, "id", ids),
+                                       known(stored_lines, SALE_LINE_SCHEMA, spark, days, "order_id", ids),
+                                       self.ttl_seconds).drop("delta_ms")
             buyers = pairs.select(F.col("user_id").alias("id")).distinct()
-            versions = sales.with_validity(users.versions(spark).join(buyers, "id", "left_semi"))
+            versions = sales.with_validity(users.versions(spark, buyers))
             out = sales.sale_rows(sales.enrich(pairs, versions)).select(SALE_SCHEMA.names).persist()
-            table.write(out, batch_id)
+            written = out.withColumn(GONE, F.lit(False))
+            again = batch.where("repeated").select("kind", "id")
+            if not again.isEmpty():
+                older = table.current(spark, SALE_SCHEMA, ["dt", "sale_id"], before=batch_id)
+                wrong = sales.sales_of(older, again).join(out, ["dt", "sale_id"], "left_anti")
+                written = written.unionByName(wrong.withColumn(GONE, F.lit(True)))
+            table.write(written, batch_id)
             if n_preview:
                 shown = out.limit(n_preview).persist()
                 shown.show(n_preview)
                 preview.write(shown.withColumn("micro_batch", F.lit(batch_id)), batch_id)
                 shown.unpersist()
             out.unpersist()
-            rows.unpersist()
+            batch.unpersist()
 
         # The watermark only reports how far the feed has come; nothing is dropped behind it.
-        return [("sales", _foreach(feed.withWatermark("arrival_ts", JOIN_LATENESS), write))]
+        rows = changes.routed_rows(feed.withWatermark("arrival_ts", JOIN_LATENESS), dedupe=False)
+        return [("sales", _foreach(sales.first_inserts(rows), write).outputMode("update"))]
 
     def table_rows(self, spark: SparkSession) -> DataFrame:
-        rows = newest_per_key(self.details().read(spark, SALE_SCHEMA), ["sale_id"])
-        return rows.select(*sales.SALE_COLUMNS)
+        return self.details().current(spark, SALE_SCHEMA, ["dt", "sale_id"]).select(*sales.SALE_COLUMNS)

@@ -10,6 +10,7 @@ from folders import data_dir
 from shoplens.functions import jsonbody
 from shoplens.operators import alerts as coupon_alerts
 from shoplens.operators import changes, logs
+from shoplens.operators import sales as sale_rules
 from shoplens.plans import activity, alerts, dashboard, revenue, sales, streams
 from shoplens.session import new_work_dir, use_utc
 from shoplens.sources.replay import stream_of
@@ -64,26 +65,57 @@ def test_launches_count_however_far_they_lag(spark):
 
 def test_order_inserted_again_on_another_day_counts_once(spark):
     job = jobs.OrderJob(new_work_dir(spark, "orders"))
-    order = lambda seq, hours, day, amount: entry(seq, hours, "order_info", id="7", total_amount=amount,
+    dated = lambda seq, hours, day, amount: entry(seq, hours, "order_info", id="7", total_amount=amount,
                                                   create_time=f"2026-05-{day} 10:00:00")
-    run(spark, FEED, [[order(1, 0, "10", "100")], [order(2, 1, "11", "100")],
-                      [order(3, 2, "12", "5"), order(4, 3, "13", "6")]], lambda s: job.run(job.starts(s)))
+    run(spark, FEED, [[dated(1, 0, "10", "100")], [dated(2, 1, "11", "100")],
+                      [dated(3, 2, "12", "5"), dated(4, 3, "13", "6")]], lambda s: job.run(job.starts(s)))
     assert [(str(r.create_date), r.gmv) for r in job.gmv_rows(spark).collect()] == [("2026-05-13", 6.0)]
 
 
-def test_sales_count_the_first_insert_of_an_order(spark):
+def order(seq, hours, number="7"):
+    return entry(seq, hours, "order_info", id=number, user_id="u", total_amount="1", create_time="2026-05-10 10:00:00")
+
+
+def item(seq, hours, name, number="7"):
+    return entry(seq, hours, "order_detail", id=name, order_id=number, order_price="1", sku_num="1")
+
+
+# Batches of made-up inserts, each with the lines that are sold in the end.
+SALES = [
+    # A later insert of the order, within two days or after many, does not count.
+    ([[order(1, 0)], [item(2, 0.05, "x")], [order(3, 40), item(4, 40, "y")]], ["x"]),
+    ([[order(1, 0)], [item(2, 0.05, "x")], [order(3, 216), item(4, 216, "y")]], ["x"]),
+    # An earlier insert that is read later takes the match back.
+    ([[order(3, 40), item(4, 40, "y")], [order(1, 0)], []], []),
+    ([[order(3, 40), item(4, 40, "y")], [order(1, 0)], [item(2, 0.05, "x")]], ["x"]),
+    ([[order(3, 1), item(4, 1, "y")], [order(1, 0), item(2, 0, "x")], []], ["x"]),
+    # A line that belonged to another order first.
+    ([[order(1, 0), order(2, 0, "8"), item(4, 0.06, "x")], [item(3, 0.05, "x", "8")], []], ["x"]),
+    ([[order(1, 0), item(4, 0.06, "x")], [item(3, 0.05, "x", "8")], []], []),
+]
+
+
+def own_ids(row, case):
+    """The entry with ids that no other case has."""
+    values = [(name, f"{value}.{case}" if name in ("id", "order_id") else value) for name, value in row[7][0]]
+    return (row[0] + 10 * case, *row[1:7], [values], row[8])
+
+
+def test_sales_count_the_first_insert_of_each_id(spark):
     root = new_work_dir(spark, "sales")
     users, job = jobs.UserHistoryJob(f"{root}/users"), jobs.SaleDetailJob(root)
-    order = lambda seq, hours: entry(seq, hours, "order_info", id="7", user_id="u", total_amount="1",
-                                     create_time="2026-05-10 10:00:00")
-    item = lambda seq, hours, i: entry(seq, hours, "order_detail", id=i, order_id="7", order_price="1", sku_num="1")
 
     def start(s):
         users.run(users.starts(s))
         job.run(job.starts(s, users))
 
-    run(spark, FEED, [[order(1, 0)], [item(2, 0.05, "x")], [order(3, 40), item(4, 40, "y")]], start)
-    assert [r.order_detail_id for r in job.table_rows(spark).collect()] == ["x"]
+    batches = [[own_ids(row, i) for i, (case, _) in enumerate(SALES) for row in case[turn]] for turn in range(3)]
+    run(spark, FEED, batches, start)
+    found = sorted((r.sale_id, r.order_detail_id) for r in job.table_rows(spark).collect())
+    feed = spark.createDataFrame([row for batch in batches for row in batch], FEED)
+    batch = sale_rules.sale_details(changes.routed_rows(feed)).collect()
+    assert found == sorted((r.sale_id, r.order_detail_id) for r in batch)
+    assert sorted(f[1] for f in found) == sorted(f"{name}.{i}" for i, (_, names) in enumerate(SALES) for name in names)
 
 
 def test_repair_reaches_readers_and_empties_days(spark):
