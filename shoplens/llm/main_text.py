@@ -22,6 +22,7 @@ without a url share one unnamed host.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -66,6 +67,7 @@ class Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool]] = []  # (tag, dropped, article)
+        self.depth: Counter[str] = Counter()  # open elements by tag
         self.dropped = self.articles = 0
         self.blocks: list[str] = []
         self.inside: list[str] = []
@@ -95,6 +97,13 @@ class Page(HTMLParser):
                 or "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in style
                 or bool(names & NAMES) and not (tag == "article" and not names & {"comment", "comments", "ad"}))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a section like ``<![foo[x]]>``; one of an unknown kind is a comment up to the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return (self.rawdata.find(">", i) + 1) or len(self.rawdata)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_block()
@@ -107,6 +116,7 @@ class Page(HTMLParser):
         article = not dropped and (tag in ("article", "main") or (given.get("role") or "").lower() == "main"
                                    or given.get("itemprop") == "articleBody")
         self.open.append((tag, dropped, article))
+        self.depth[tag] += 1
         self.dropped += dropped
         self.articles += article
         self.has_article |= article and not self.dropped
@@ -119,18 +129,18 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is None:
-            return
-        for _, dropped, article in self.open[at:]:
+        closes = self.depth[tag] > 0
+        while closes:
+            last, dropped, article = self.open.pop()
+            self.depth[last] -= 1
             self.dropped -= dropped
             self.articles -= article
-        del self.open[at:]
+            closes = last != tag
 
     def handle_data(self, data: str) -> None:
         if not self.dropped:
             self.text.append(data)
-        elif not any(tag in SILENT for tag, _, _ in self.open):
+        elif not any(self.depth[tag] for tag in SILENT):
             self.aside.append(data)
 
 

@@ -164,18 +164,29 @@ def route(units: DataFrame, router: Router | None, probes: int) -> DataFrame:
 
 
 def best_in_blocks(k: int):
+    """The ``k`` best candidates of each query in a block, equal scores by the smaller id.
+
+    Blocks carry each distinct vector's least id in place of a weight.
+    """
     def run(queries, candidates) -> pd.DataFrame:
         a, _, x = vectors.unpacked(queries)
-        b, _, y = vectors.unpacked(candidates)
+        b, least, y = vectors.unpacked(candidates)
+        longest = np.linalg.norm(y, axis=1).max()
         out = []
         for at in range(0, len(x), 256):
-            near = x[at:at + 256] @ y.T
-            top = np.argpartition(-near, min(k, len(b)) - 1, axis=1)[:, :k]
-            rows = np.repeat(np.arange(at, at + len(near)), top.shape[1])
-            columns = top.ravel()
+            part = x[at:at + 256]
+            near = part @ y.T
+            last = len(b) - min(k, len(b))
+            # Rounding may part equal products, so all that can tie with the last place go on.
+            limit = np.partition(near, last, axis=1)[:, last] - 1e-12 * longest * np.linalg.norm(part, axis=1)
+            rows, columns = np.nonzero(near >= limit[:, None])
             # Products by rows sum in one order wherever a vector stands in its block.
-            out.append(pd.DataFrame({"query": a[rows], "node": b[columns],
-                                     "score": (x[rows] * y[columns]).sum(1)}))
+            score = (part[rows] * y[columns]).sum(1)
+            order = np.lexsort((least[columns], -score, rows))
+            starts = np.searchsorted(rows, np.arange(len(part)))  # rows are sorted already
+            order = order[np.arange(len(order)) - starts[rows] < k]
+            out.append(pd.DataFrame({"query": a[at + rows[order]], "node": b[columns[order]],
+                                     "least": least[columns[order]], "score": score[order]}))
         return pd.concat(out)
 
     return run
@@ -192,7 +203,7 @@ def nearest(rows: DataFrame, is_query: Column, key: str = "vec_id", vector: str
     members = (marked.select("node", "id").distinct().withColumn("place", F.row_number().over(by_id))
                .where(F.col("place") <= k + 1).groupBy("node")
                .agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    units = tables.staged(vectors.distinct_vectors(marked).drop("id"), "units")
+    units = tables.staged(vectors.distinct_vectors(marked).drop("copies").withColumnRenamed("id", "copies"), "units")
     asking = marked.where(is_query).select("id", "node")
 
     router = fit(units, parts, sample, recall)
@@ -205,10 +216,10 @@ def nearest(rows: DataFrame, is_query: Column, key: str = "vec_id", vector: str
     right = tables.staged(vectors.blocks(placed, 2, BLOCK_SIZE, sizes[1]), "blocks")
     same = rows.sparkSession.createDataFrame([(p, p) for p in range(parts)], "left int, right int")
     found = vectors.block_products(left, right, same, False, best_in_blocks(k + 1),
-                                   "query long, node long, score double")
+                                   "query long, node long, least long, score double")
 
     # The k + 1 best ids of each distinct query vector, one of which may be the query itself.
-    best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("far"), "node"))), 1, k + 1)
+    best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("far"), "least", "node"))), 1, k + 1)
     lists = found.groupBy("query").agg(best.alias("best")).select("query", F.inline("best"))
     lists = (lists.join(members, "node").select("query", "far", F.explode("ids").alias("id"))
              .groupBy("query").agg(F.sort_array(F.collect_list(F.struct("far", "id"))).alias("best"))

@@ -218,3 +218,11 @@ def test_repeated_passages_of_a_host_go(spark):
     got = {r.page_id: r.text for r in main_text.main_texts(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {0: prose(0, 60), 1: prose(1, 60), 2: prose(2, 60), 9: shared, 10: ""}
+
+
+def test_broken_and_deep_markup():
+    for section in ("<![foo[x]]>", "<![ >", "<![if !IE]>", "<![CDATA[x]]>", "<!x>", "</>", "<![foo[x"):
+        blocks, marked = main_text.text_blocks(f"<article><p>one</p>{section}</article>")
+        assert blocks[0] == "one" and marked
+    deep = "<article>" + "<b>" * 50_000 + "</i>" * 50_000 + "text" + "</b>" * 50_000 + "</article>"
+    assert main_text.text_blocks(deep) == (["text"], True)

@@ -64,3 +64,11 @@ def test_index_finds_nine_of_ten_neighbours(spark):
     hits = [len(found[q] & set(np.argsort(-np.where(np.arange(len(x)) == q, -np.inf, x @ x[q]))[:20])) / 20
             for q in range(0, len(x), 20)]
     assert np.mean(hits) >= 0.9
+
+
+def test_more_ties_than_places_go_to_the_smallest_ids(spark):
+    rng = np.random.default_rng(6)
+    ties = [[1.0, *rng.normal(size=7).astype(np.float32).tolist()] for _ in range(60)]  # all equally near to the query
+    rows = [(0, [2.0] + [0.0] * 7)] + [(i + 1, v) for i, v in enumerate(ties)]
+    got = neighbours.nearest(table(spark, rows), F.col("id") == 0, k=20).orderBy("rank").collect()
+    assert [(r.id, r.score) for r in got] == [(i, 2.0) for i in range(1, 21)]
