@@ -164,22 +164,36 @@ def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: int)
         settle, "a binary, b binary")
 
 
-def in_open_tiles(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """The entries of tiles that hold more than one component, with their set's component."""
-    placed = (entries.drop("component").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")))
+def in_open_tiles(placed: DataFrame) -> DataFrame:
+    """The entries of tiles that hold more than one component."""
     open_tiles = (placed.groupBy("tile").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
                   .where("lo < hi").select("tile"))
     return placed.join(open_tiles, "tile", "left_semi")
 
 
 def beside_largest(placed: DataFrame, turn: int) -> DataFrame:
-    """Add ``hub``, a member of the tile's largest component (another one per tile and turn), null inside that."""
+    """Add ``hub``, a member of the tile's largest component (another one per tile and turn), null inside that.
+
+    ``into`` is that component.
+    """
     members = placed.groupBy("tile", "component").agg(
         F.count("*").alias("size"), F.min_by("set_id", F.xxhash64("set_id", "tile", F.lit(turn))).alias("hub"))
     largest = members.groupBy("tile").agg(F.max(F.struct("size", "component", "hub")).alias("most"))
     hub = F.when(F.col("component") != F.col("most.component"), F.col("most.hub"))
-    return placed.join(largest, "tile").withColumn("hub", hub).drop("most")
+    return placed.join(largest, "tile").withColumn("hub", hub).withColumn("into", F.col("most.component")).drop("most")
+
+
+def merged(placed: DataFrame, found: DataFrame) -> DataFrame:
+    """Entries whose components take the name of the one that a new link joins them to.
+
+    Chains of such links are followed by one step only. Two names for one component cost
+    comparisons later, but no link.
+    """
+    joined = placed.where("hub is not null").select(F.col("set_id").alias("a"), F.col("hub").alias("b"),
+                                                    "component", "into")
+    joined = joined.join(found, ["a", "b"], "left_semi").groupBy("component").agg(F.min("into").alias("into"))
+    return (placed.drop("hub", "into").join(joined, "component", "left")
+            .withColumn("component", F.coalesce("into", "component")).drop("into"))
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -206,14 +220,16 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return linked(near, sets, texts, threshold)
 
     links = tables.staged(compared(entries.select("set_id", "hub")), "links")
-    groups = components(links)
-    entries = entries.drop("hub")
+    groups = components(links).withColumnRenamed("node", "set_id")
+    placed = in_open_tiles(entries.drop("hub").join(groups, "set_id", "left")
+                           .withColumn("component", F.coalesce("component", "set_id")))
     for turn in range(TURNS):
-        entries = tables.staged(in_open_tiles(entries, groups), "open")
-        links = tables.staged(links.union(compared(beside_largest(entries, turn).select("set_id", "hub"))), "links")
-        groups = components(links)
+        placed = tables.staged(beside_largest(placed, turn), "open")
+        found = tables.staged(compared(placed.select("set_id", "hub")), "links")
+        links = links.union(found)
+        placed = in_open_tiles(tables.staged(merged(placed, found), "merged"))
 
-    placed = beside_largest(in_open_tiles(entries, groups), TURNS).withColumn("outside", F.col("hub").isNotNull())
+    placed = beside_largest(placed, TURNS).withColumn("outside", F.col("hub").isNotNull())
     placed = tables.staged(placed.join(sets.select("set_id", "n", "bits", "tiles"), "set_id"), "open")
     outside = placed.where("outside").withColumn("band", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])))
     earlier = F.slice(F.zip_with("a.tiles", "b.tiles", lambda x, y: x == y), F.lit(1), F.col("a.pos"))
