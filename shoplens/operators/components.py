@@ -1,7 +1,7 @@
 """Connected components of a link table, by alternating large and small stars.
 
 Each pass links every node to the smallest node it sees, first among its larger
-neighbours, then among its smaller ones. Nothing but two totals per pass reaches
+neighbours, then among its smaller ones. Nothing but one flag per pass reaches
 the driver. A node with very many links costs one row per link: its neighbours'
 minimum is aggregated before the shuffle, and the join back is an ordinary
 equi-join, which adaptive execution can split. Passes are written to the shared
@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from shoplens.sources import tables
 
 
-def _total(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    return tuple(row)
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one smaller neighbour or only larger ones."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("e")).select("e.*")
+    per_node = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not per_node.agg(F.max(F.col("up") + F.col("down")) > 1).first()[0]
 
 
 def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
@@ -45,12 +49,7 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     edges = (links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
              .where(F.col(a).isNotNull() & F.col(b).isNotNull()).where("a > b").distinct())
     edges = tables.staged(edges, "links")
-    before = _total(edges)
-    while before[0]:
+    while not _are_stars(edges):
         edges = tables.staged(_to_smallest(_to_smallest(edges, True), False), "links")
-        after = _total(edges)
-        if after == before:
-            break
-        before = after
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
