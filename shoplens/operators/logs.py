@@ -119,6 +119,14 @@ def account_steps(lines: DataFrame, tz: str = "UTC") -> DataFrame:
         _is_launch().alias("launched"), _field("evid").alias("evid"))
 
 
+def device_steps(lines: DataFrame) -> DataFrame:
+    """Launches and actions in one table, from one parse: what tells a device's way through the app."""
+    return with_parsed_body(lines).where("has_mid").select(
+        "line_id", _field("mid").alias("mid"), F.col("recv_ms").alias("ts"), _is_launch().alias("launched"),
+        _field("ch").alias("ch"), _field("pgid").alias("pgid"), _field("npgid").alias("npgid"),
+    ).dropDuplicates(["line_id"])
+
+
 def log_rejects(lines: DataFrame) -> DataFrame:
     """Lines that feed neither launches nor actions, with the reason."""
     parsed = with_parsed_body(lines).where(~F.col("has_mid"))

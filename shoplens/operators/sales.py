@@ -5,8 +5,7 @@
 * The live match pairs an order with a line of the same order id when their
   arrival times differ by at most ``ttl`` (300 s), inclusive.
 * The user version is chosen as of the order's ``create_time`` from the
-  version history (validity intervals from commit times), not as of
-  processing time, so a batch rerun gives the same rows as the stream.
+  version history (by commit time), not as of processing time, so a batch rerun gives the same rows as the stream.
 * Age is whole 365-day years from birth date to sale date.
 """
 
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import changes as ch
+from shoplens.operators.as_of import with_version_as_of
 
 TTL_SECONDS = 300
 ORDER, LINE = "order", "line"
@@ -43,7 +43,7 @@ def lines_once(rows: DataFrame) -> DataFrame:
     """Accepted order lines, one per line id (earliest arrival)."""
     ln = ch.line_rows(rows).where(F.col("reject").isNull())
     return once_per_id(ln, ["seq", "row_pos", "arrival_ts", "order_id", "sku_id",
-                             "sku_name", "price"])
+                             "sku_name", "price", "sku_num"])
 
 
 def first_inserts(rows: DataFrame) -> DataFrame:
@@ -154,25 +154,21 @@ def current_users(rows: DataFrame) -> DataFrame:
 
 
 def enrich(pairs: DataFrame, versions: DataFrame) -> DataFrame:
-    """As-of left join: the version valid at the order's create time, plus age at ``dt``.
+    """Each pair with its buyer's version as of the order's create time, plus age at that date.
 
-    A range-conditioned equi join on user id; the intervals of one user do
-    not overlap, so at most one version matches and no row is dropped.
+    ``versions`` are user changes. Pairs without a version stay, with ``user_found`` false.
     """
-    v = versions.select(F.col("id").alias("v_id"), "valid_from", "valid_to",
-                        F.col("gender").alias("v_gender"), F.col("user_level").alias("v_level"),
-                        "birth_date")
-    cond = ((pairs.user_id == v.v_id) & (v.valid_from <= pairs.create_ts)
-            & (v.valid_to.isNull() | (pairs.create_ts < v.valid_to)))
-    j = pairs.join(v, cond, "left")
-    found = F.col("v_id").isNotNull()
-    age = F.when(found, F.expr("datediff(create_date, birth_date) div 365")).otherwise(F.lit(0))
+    versions = versions.select("id", "changed_at", "seq", "row_pos", "gender", "user_level", "birth_date")
+    j = with_version_as_of(pairs, "user_id", F.unix_millis("create_ts"), versions, "id",
+                           F.unix_millis("changed_at"), ["seq", "row_pos"], "user")
+    found = F.col("user").isNotNull()
+    age = F.when(found, F.expr("datediff(create_date, user.birth_date) div 365")).otherwise(F.lit(0))
     return j.select(
-        *[c for c in pairs.columns],
+        *pairs.columns,
         found.alias("user_found"),
         age.cast("int").alias("user_age"),
-        F.col("v_gender").alias("user_gender"),
-        F.col("v_level").alias("user_level"))
+        F.col("user.gender").alias("user_gender"),
+        F.col("user.user_level").alias("user_level"))
 
 
 def sale_rows(enriched: DataFrame) -> DataFrame:
@@ -187,4 +183,4 @@ def sale_rows(enriched: DataFrame) -> DataFrame:
 def sale_details(rows: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """The sale-detail table (batch form of the streaming sale job)."""
     pairs = match_within(orders_once(rows), lines_once(rows), ttl_seconds)
-    return sale_rows(enrich(pairs, user_versions(rows)))
+    return sale_rows(enrich(pairs, ch.user_change_records(rows)))

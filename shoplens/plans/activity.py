@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import activity
+from shoplens.operators import activity, visits
 from shoplens.plans.common import lines
 
 SHOP_ZONE = "Asia/Shanghai"
@@ -33,6 +33,11 @@ def device_retention(spark: SparkSession, folder: str) -> DataFrame:
     return activity.device_retention(lines(spark, folder))
 
 
+def device_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's visits: a launch and the actions up to the next one, with the pages seen."""
+    return visits.device_visits(lines(spark, folder))
+
+
 def new_devices_daily(spark: SparkSession, folder: str) -> DataFrame:
     return activity.new_devices_daily(lines(spark, folder))
 
@@ -118,3 +123,28 @@ firsts AS (SELECT mid, min(log_date) AS first_date FROM days GROUP BY mid),
 sizes AS (SELECT first_date, count(*) AS n FROM firsts GROUP BY first_date)
 SELECT first_date, CAST(log_date - first_date AS INTEGER) AS days_after, count(*) AS devices, count(*) / any_value(n) AS share
 FROM days JOIN firsts USING (mid) JOIN sizes USING (first_date) GROUP BY ALL""")
+
+
+def _device_visits_sql() -> str:
+    from shoplens.plans.intake import EVENTS_CTE, LAUNCHES_CTE, LOG_PARSE_CTE
+    return "WITH " + LAUNCHES_CTE + EVENTS_CTE.removeprefix(LOG_PARSE_CTE) + """,
+steps AS (
+  SELECT mid, ts, line_id, true AS launched, ch, NULL AS pgid, NULL AS npgid FROM launches
+  UNION ALL SELECT mid, ts, line_id, false, NULL, pgid, npgid FROM events),
+placed AS (
+  SELECT *, count(*) FILTER (WHERE launched) OVER (
+    PARTITION BY mid ORDER BY ts, launched DESC, line_id ROWS UNBOUNDED PRECEDING) AS visit
+  FROM steps),
+grouped AS (
+  SELECT mid, visit, max(line_id) FILTER (WHERE launched) AS launch_id, max(ch) AS ch, min(ts) AS started,
+         max(ts) AS ended, count(*) FILTER (WHERE NOT launched) AS actions,
+         coalesce(list(pgid ORDER BY ts, line_id) FILTER (WHERE NOT launched AND pgid IS NOT NULL), []) AS seen,
+         (list(npgid ORDER BY ts, line_id) FILTER (WHERE NOT launched))[-1] AS left_to
+  FROM placed GROUP BY mid, visit)
+SELECT mid, row_number() OVER (PARTITION BY mid ORDER BY visit) AS visit_no, launch_id, ch,
+       epoch_ms(started) AS started_at, epoch_ms(ended) AS ended_at, actions,
+       CASE WHEN left_to IS NULL THEN seen ELSE list_append(seen, left_to) END AS pages
+FROM grouped"""
+
+
+DEVICE_VISITS_SQL = _device_visits_sql()

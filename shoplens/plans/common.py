@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import activity, changes, order_states, sales
+from shoplens.operators import activity, changes, mirror, order_states, sales
 from shoplens.session import use_utc
 from shoplens.sources import tables
 
@@ -39,5 +39,12 @@ def merged_order_states(spark: SparkSession, folder: str) -> DataFrame:
     return order_states.merged(versions.where("reject is null"))
 
 
+def shop_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of every table of the shop database, computed in batch."""
+    use_utc(spark)
+    versions = mirror.row_versions(tables.db_changes(spark, folder)).where("reject is null")
+    return mirror.current_rows(mirror.last_versions(versions))
+
+
 def sale_details(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sale_details(feed_rows(spark, folder))

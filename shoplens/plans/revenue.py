@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.operators import changes, order_states as states, revenue
-from shoplens.plans.common import merged_order_states, order_table
+from shoplens.operators import changes, logs, order_states as states, payments, revenue, sales
+from shoplens.plans.common import feed_rows, lines, merged_order_states, order_table, shop_rows
+from shoplens.session import new_work_dir
 from shoplens.sources import tables
 
 
@@ -32,6 +34,25 @@ def net_revenue_daily(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.net_revenue_daily(order_table(spark, folder), merged_order_states(spark, folder))
 
 
+def channel_revenue_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, buyers and revenue by day and by the app channel of the buyer's last launch before the order."""
+    launches = logs.launch_records(lines(spark, folder), dedupe=False)
+    return revenue.channel_revenue_daily(order_table(spark, folder), launches)
+
+
+def payment_audit(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
+    """Every order's payments against its status, amount and lines, with the first disagreement.
+
+    Payments that name no order are written to ``rejects_path`` (by default a new folder in the
+    shared one) with the reason.
+    """
+    paid = tables.staged(payments.payment_rows(shop_rows(spark, folder)), "payments")
+    (paid.where("reject is not null").select("row_id", F.col("reject").alias("reason"))
+     .write.parquet(rejects_path or new_work_dir(spark, "payment-rejects")))
+    return payments.payment_audit(merged_order_states(spark, folder), sales.lines_once(feed_rows(spark, folder)),
+                                  paid.where("reject is null"))
+
+
 def province_sales(spark: SparkSession, folder: str, date: str | None = None, band: int = 100) -> DataFrame:
     provinces = tables.read_table(spark, folder, tables.PROVINCES)
     return revenue.province_sales(order_table(spark, folder), provinces, date, band)
@@ -114,3 +135,59 @@ SELECT create_date, count(*) AS orders, count(*) FILTER (WHERE lost) AS lost_ord
 FROM (SELECT o.*, coalesce(s.deleted OR s.order_status = '1005', false) AS lost
       FROM order_table o LEFT JOIN order_states s ON s.id = o.id)
 GROUP BY create_date"""
+
+
+def _channel_revenue_sql() -> str:
+    from shoplens.plans.intake import LAUNCHES_CTE
+    return "WITH " + LAUNCHES_CTE + "," + ORDER_TABLE_CTE + """,
+came_in AS (
+  SELECT o.id, arg_max(l.ch, (l.ts, l.line_id)) FILTER (WHERE l.ch IS NOT NULL) AS named,
+         max((l.ts, l.line_id)) AS latest,
+         max((l.ts, l.line_id)) FILTER (WHERE l.ch IS NOT NULL) AS latest_named
+  FROM order_table o JOIN launches l ON l.uid = o.user_id AND l.uid <> '' AND l.ts <= epoch_ms(o.create_ts)
+  GROUP BY o.id)
+SELECT create_date, CASE WHEN latest = latest_named THEN named END AS ch, count(*) AS orders,
+       count(DISTINCT user_id) AS buyers, CAST(sum(amount) AS DOUBLE) AS gmv
+FROM order_table LEFT JOIN came_in USING (id) GROUP BY ALL"""
+
+
+CHANNEL_REVENUE_DAILY_SQL = _channel_revenue_sql()
+
+SHOP_ROWS_CTE = """
+row_changes AS (
+  SELECT DISTINCT seq, exec_ms, table_name, event_type = 'DELETE' AS deleted,
+         CASE WHEN event_type = 'DELETE' THEN coalesce(before_rows, rows) ELSE rows END AS images
+  FROM db_changes
+  WHERE database = 'shop' AND table_name IS NOT NULL AND entry_type = 'ROWDATA'
+    AND event_type IN ('INSERT', 'UPDATE', 'DELETE')),
+row_images AS (
+  SELECT * EXCLUDE (image), map_from_entries(list_filter(image, lambda x: x.name IS NOT NULL)) AS m
+  FROM (SELECT *, unnest(images) AS image, generate_subscripts(images, 1) AS pos FROM row_changes)),
+shop_rows AS (
+  SELECT table_name, m['id'] AS row_id, m, exec_ms FROM (
+    SELECT *, row_number() OVER (PARTITION BY table_name, m['id'] ORDER BY exec_ms DESC, seq DESC, pos DESC) AS age
+    FROM row_images WHERE regexp_matches(m['id'], '\\S'))
+  WHERE age = 1 AND NOT deleted)"""
+
+SHOP_ROWS_SQL = "WITH " + SHOP_ROWS_CTE + """
+SELECT table_name, row_id, CAST(to_json(m) AS VARCHAR) AS value, epoch_ms(exec_ms) AS changed_at FROM shop_rows"""
+
+PAYMENT_AUDIT_SQL = "WITH " + ORDER_TABLE_CTE + "," + ORDER_STATES_CTE + "," + SHOP_ROWS_CTE + """,
+bought AS (
+  SELECT order_id, sum(CAST(price AS DECIMAL(24,6)) * sku_num) AS lines_amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrival_ts, seq, row_pos) AS rn
+    FROM line_rows WHERE reject IS NULL)
+  WHERE rn = 1 GROUP BY order_id),
+paid AS (
+  SELECT m['order_id'] AS order_id, count(*) AS payments,
+         sum(TRY_CAST(trim(m['total_amount']) AS DECIMAL(38,6))) AS paid_amount
+  FROM shop_rows WHERE table_name = 'payment_info' AND regexp_matches(m['order_id'], '\\S') GROUP BY 1),
+ids AS (SELECT id AS order_id FROM order_states UNION SELECT order_id FROM bought UNION SELECT order_id FROM paid)
+SELECT order_id, order_status, deleted, total_amount, CAST(lines_amount AS DOUBLE) AS lines_amount,
+       coalesce(payments, 0) AS payments, CAST(paid_amount AS DOUBLE) AS paid_amount,
+       CASE WHEN s.id IS NULL THEN 'no_order'
+            WHEN payments IS NULL AND paid_at IS NULL THEN 'unpaid'
+            WHEN payments IS NULL THEN 'no_payment'
+            WHEN paid_at IS NULL THEN 'not_marked_paid'
+            WHEN CAST(paid_amount AS DOUBLE) = total_amount THEN 'ok' ELSE 'amount_differs' END AS finding
+FROM ids LEFT JOIN order_states s ON s.id = ids.order_id LEFT JOIN bought USING (order_id) LEFT JOIN paid USING (order_id)"""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.operators import sales
+from shoplens.operators import baskets, changes, sales
 from shoplens.plans.common import feed_rows
 
 
@@ -37,8 +38,8 @@ def current_users(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
     rows = feed_rows(spark, folder)
     pairs = sales.match_within(sales.orders_once(rows), sales.lines_once(rows))
-    e = sales.enrich(pairs, sales.user_versions(rows))
-    return e.select("order_id", "order_detail_id", "user_id", e.create_date.alias("dt"),
+    e = sales.enrich(pairs, changes.user_change_records(rows))
+    return e.select("order_id", "order_detail_id", "user_id", F.col("create_date").alias("dt"),
                     "user_found", "user_age", "user_gender", "user_level")
 
 
@@ -46,6 +47,11 @@ def sale_details(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sale_details(feed_rows(spark, folder))
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products are bought in the same order, how often, and how far above chance."""
+    return baskets.bought_together(sales.lines_once(feed_rows(spark, folder)))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 def _sales_cte() -> str:
@@ -126,3 +132,14 @@ SELECT order_id, order_detail_id, user_id, create_date AS dt, user_found, user_a
 FROM enriched"""
 
 SALE_DETAILS_SQL = "WITH " + SALES_CTE + "\nSELECT * FROM sale_details"
+
+BOUGHT_TOGETHER_SQL = "WITH " + SALES_CTE + """,
+items AS (SELECT DISTINCT order_id, sku_id FROM lines1 WHERE regexp_matches(sku_id, '\\S')),
+sizes AS (SELECT sku_id, count(*) AS n FROM items GROUP BY sku_id),
+couples AS (
+  SELECT a.sku_id, b.sku_id AS other_sku_id, count(*) AS together
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.sku_id <> b.sku_id GROUP BY 1, 2)
+SELECT p.sku_id, other_sku_id, together, together / s.n AS share,
+       (together / s.n) / (o.n / (SELECT count(DISTINCT order_id) FROM items)) AS lift,
+       row_number() OVER (PARTITION BY p.sku_id ORDER BY together DESC, o.n, other_sku_id) AS rank
+FROM couples p JOIN sizes s ON s.sku_id = p.sku_id JOIN sizes o ON o.sku_id = p.other_sku_id"""

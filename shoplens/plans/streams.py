@@ -153,6 +153,19 @@ def order_lifecycle_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_order_states(spark, folder).table_rows(spark)
 
 
+def run_mirror(spark: SparkSession, folder: str, slices: int = SLICES) -> jobs.MirrorJob:
+    root, feed, landing = _setup(spark, folder, "mirror_shop_tables", tables.DB_CHANGES)
+    job = jobs.MirrorJob(root)
+    replay(feed, "arrival_ts", landing, slices,
+           lambda: job.run(job.starts(stream_of(spark, feed, landing))))
+    return job
+
+
+def mirror_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of every shop table, as the streaming replica job keeps them."""
+    return run_mirror(spark, folder).table_rows(spark)
+
+
 def run_user_history(spark: SparkSession, folder: str, slices: int = SLICES) -> jobs.UserHistoryJob:
     root, feed, landing = _setup(spark, folder, "user_history_job", tables.DB_CHANGES)
     job = jobs.UserHistoryJob(root)

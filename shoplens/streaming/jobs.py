@@ -32,7 +32,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DataType, DateType, Decim
                                TimestampType)
 
 from shoplens.functions import clock
-from shoplens.operators import activity, alerts, changes, logs, order_states, revenue, sales
+from shoplens.operators import activity, alerts, changes, logs, mirror, order_states, revenue, sales
 from shoplens.sources.keyed import GONE, BatchTable, newest_batch_per_group, newest_per_key, with_marks
 
 _TYPES: dict[str, DataType] = {
@@ -308,6 +308,45 @@ class OrderStateJob(Job):
         return order_states.state_table(self.merged_rows(spark))
 
 
+# --- replica of the shop database ---------------------------------------------------------------
+
+MIRROR_SCHEMA = schema_of(
+    "row_id string, exec_ms long, seq long, row_pos int, deleted boolean, value string, table_name string")
+
+
+class MirrorJob(Job):
+    """The current rows of every table of the shop database, also of tables that appear later.
+
+    Each shop table has folders of its own. A micro-batch writes the last version that it
+    holds of each row; the reader takes the last of all, so a late old version neither
+    replaces a newer row nor brings a deleted one back.
+    """
+
+    def rows(self) -> BatchTable:
+        return self.table("shop_rows", "table_name")
+
+    def rejects(self) -> BatchTable:
+        return self.table("shop_row_rejects")
+
+    def starts(self, feed: DataFrame):
+        rows, rejects = self.rows(), self.rejects()
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            versions = mirror.row_versions(batch).persist()
+            rejects.write(versions.where("reject is not null")
+                          .select("table_name", "seq", "row_pos", F.col("reject").alias("reason")), batch_id)
+            rows.write(mirror.last_versions(versions.where("reject is null")), batch_id)
+            versions.unpersist()
+
+        return [("shop_rows", _foreach(once(feed, "seq"), write))]
+
+    def table_rows(self, spark: SparkSession, table: str | None = None) -> DataFrame:
+        """Current rows of all shop tables, or of ``table``, whose folders alone are then read."""
+        stored = self.rows().read(spark, MIRROR_SCHEMA)
+        stored = stored.where(F.col("table_name") == table) if table else stored
+        return mirror.current_rows(mirror.last_versions(stored))
+
+
 # --- coupon alerts ----------------------------------------------------------------------------
 
 ALERT_SCHEMA = schema_of(
@@ -441,7 +480,7 @@ class SaleDetailJob(Job):
                                        known(stored_lines, SALE_LINE_SCHEMA, spark, days, "order_id", ids),
                                        self.ttl_seconds).drop("delta_ms")
             buyers = pairs.select(F.col("user_id").alias("id")).distinct()
-            versions = sales.with_validity(users.versions(spark, buyers))
+            versions = users.versions(spark, buyers)
             out = sales.sale_rows(sales.enrich(pairs, versions)).select(SALE_SCHEMA.names).persist()
             written = out.withColumn(GONE, F.lit(False))
             again = batch.where("repeated").select("kind", "id")

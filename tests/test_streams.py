@@ -34,6 +34,14 @@ def test_sale_stream_equals_batch(spark):
     _same(streams.user_history_job(spark, folder), sales.CURRENT_USERS_SQL, folder)
 
 
+def test_replica_equals_batch(spark):
+    folder = data_dir("sf0.001")
+    job = streams.run_mirror(spark, folder, slices=3)
+    _same(job.table_rows(spark), revenue.SHOP_ROWS_SQL, folder)
+    users = job.table_rows(spark, "user_info")
+    assert {r.table_name for r in users.select("table_name").distinct().collect()} == {"user_info"}
+
+
 def test_replayed_batch_changes_nothing(spark, tmp_path):
     table = BatchTable(str(tmp_path / "t"), "day")
     df = spark.createDataFrame([(1, "2026-05-01")], "k int, day string").selectExpr("k", "to_date(day) day")
