@@ -9,8 +9,8 @@ What the jobs keep between micro-batches is bounded:
 
 * DAU keeps no streaming state: each micro-batch writes its own earliest launch per
   day and device, and readers take the earliest of all, so no launch is too late.
-* Alerts group device actions into sliding windows; append mode emits a
-  window once the watermark passes its end, so a later click can still veto it.
+* Alerts hold each device action once, in its 3 s slot, until the watermark has passed it;
+  closed slots then wait for the rest of their windows, so a later click can still veto them.
 * Orders, and the inserts that sales are made of, keep one row per id in streaming state,
   without a time limit, so a micro-batch looks up its own ids there and reads no history.
   Give large deployments the RocksDB state store, which holds state on disk.
