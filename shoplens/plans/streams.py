@@ -223,8 +223,7 @@ def repair_dau(spark: SparkSession, job: jobs.DauJob, lines: DataFrame, dates) -
     """Replace the days ``dates`` of the job's DAU table by what ``lines`` hold for them."""
     in_days = F.col("log_date").isin(*[F.lit(d).cast("date") for d in dates])
     fixed = activity.earliest_launch(logs.launch_records(lines, dedupe=False).where(in_days))
-    keyed.replace_days(job.dau(), job.table_rows(spark), fixed, in_days,
-                       job.dau().last_batch(spark, jobs.DAU_SCHEMA))
+    job.dau().replace_days(job.table_rows(spark), fixed, in_days, job.dau().last_batch(spark, jobs.DAU_SCHEMA))
 
 
 def sale_detail_backfill(spark: SparkSession, folder: str, first: str = EXAMPLE_BACKFILL[0],
@@ -240,8 +239,8 @@ def sale_detail_backfill(spark: SparkSession, folder: str, first: str = EXAMPLE_
 
 def backfill_sales(spark: SparkSession, job: jobs.SaleDetailJob, rows: DataFrame, in_range: Column) -> None:
     """Replace the days in range of the job's sale details by those of all ``rows``."""
-    keyed.replace_days(job.details(), job.table_rows(spark), sales.sale_details(rows).where(in_range),
-                       in_range, job.details().last_batch(spark, jobs.SALE_SCHEMA))
+    job.details().replace_days(job.table_rows(spark), sales.sale_details(rows).where(in_range), in_range,
+                               job.details().last_batch(spark, jobs.SALE_SCHEMA))
 
 
 @dataclass(frozen=True)
@@ -316,14 +315,14 @@ def publish(spark: SparkSession, served: Served, final: DataFrame) -> bool:
     The new version is written whole before readers switch to it. Micro-batches that
     arrive meanwhile stay on top. Comparing the old and new content takes two numbers.
     """
-    base, upto = served.table.base(spark), served.table.last_batch(spark, served.schema)
+    compacted, upto = served.table.compacted(spark), served.table.last_batch(spark, served.schema)
     final = tables.staged(final.select(served.schema.names), "final")
 
     def content(rows: DataFrame) -> tuple:
         row_hash = F.xxhash64(*served.schema.names).cast("decimal(38,0)")
         return tuple(rows.agg(F.count("*"), F.sum(row_hash)).first())
 
-    if base is not None and base[1] >= upto and content(served.rows(spark)) == content(final):
+    if compacted is not None and compacted[1] >= upto and content(served.rows(spark)) == content(final):
         return False
     served.table.replace(final, upto)
     return True

@@ -1,4 +1,4 @@
-"""Keyed serving tables built from micro-batches, without a table format.
+"""Keyed serving tables built from micro-batches.
 
 Each micro-batch writes its own folder ``<path>/batch_id=<n>`` (overwritten,
 so a retried batch replaces its own output and never duplicates it), inside
@@ -9,24 +9,29 @@ Rows with a NULL key are all kept.
 A key may move to another day. The day that it leaves then gets a row that is marked as
 ``gone``, so each day's rows can be told from that day's folders alone.
 
-Repairs and compaction write a whole new base version beside the batches and
-then record it in ``<path>__versions``. That record is the switch: a reader takes
-the newest recorded version and the batches written after it, so it sees either
-the old content or the new, and files that it is reading stay in place.
+Compaction writes the current rows as an ordinary Spark table, partitioned by day, and
+then points a view at it. Readers take the view's table and the batches written after it,
+so they see either the old content or the new, and files that they are reading stay in
+place. Repairs overwrite the partitions of their days in that table. The view lives in
+the session's catalog: with a persistent one, such as Hive's, all sessions share it.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from shoplens.sources.tables import staged
+
 BATCH = "batch_id"
 GONE = "gone"
-VERSION = "version string, upto bigint, written_at timestamp"
 
 
 class BatchTable:
@@ -55,13 +60,12 @@ class BatchTable:
             fields = [f for f in fields if f.name != self.partition_by] + part
         full = StructType(fields + [StructField(BATCH, LongType())])
         rows = spark.read.schema(full).option("basePath", self.path).parquet(self.path)
-        base = self.base(spark)
-        if base is None:
+        compacted = self.compacted(spark)
+        if compacted is None:
             return rows
-        version, upto = base
-        kept = spark.read.schema(schema).parquet(f"{self.path}__base/{version}")
-        later = rows.where(F.col(BATCH) > upto)
-        return later.unionByName(kept.withColumn(BATCH, F.lit(upto).cast("bigint")))
+        table, upto = compacted
+        kept = spark.table(table).withColumn(BATCH, F.lit(upto).cast("bigint"))
+        return rows.where(F.col(BATCH) > upto).unionByName(kept, allowMissingColumns=True)
 
     def current(self, spark: SparkSession, schema: StructType, keys: list[str], order: list[Column] | None = None,
                 before: int | None = None) -> DataFrame:
@@ -74,31 +78,67 @@ class BatchTable:
             rows = rows.where(F.col(BATCH) < before)
         return newest_per_key(rows, keys, order).where(~F.coalesce(GONE, F.lit(False))).drop(GONE, BATCH)
 
-    def base(self, spark: SparkSession) -> tuple[str, int] | None:
-        """The newest base version and the last batch that it holds."""
-        try:
-            log = spark.read.schema(VERSION).parquet(f"{self.path}__versions")
-        except AnalysisException:  # nothing was compacted yet
+    @property
+    def view(self) -> str:
+        """Catalog name under which the compacted rows can be queried."""
+        name = re.sub(r"\W", "_", self.path.rsplit("/", 1)[-1])
+        return f"{name}_{zlib.crc32(self.path.encode()):08x}"
+
+    def compacted(self, spark: SparkSession) -> tuple[str, int] | None:
+        """The table behind the view and the last batch that it holds, if there is one."""
+        if not spark.catalog.tableExists(self.view):
             return None
-        row = log.orderBy(F.desc("upto"), F.desc("written_at")).first()
-        return (row["version"], row["upto"]) if row else None
+        about = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {self.view}").collect()}
+        return about["compacted.table"], int(about["compacted.upto"])
 
     def replace(self, rows: DataFrame, upto: int) -> None:
         """Make ``rows`` the table's content up to batch ``upto``; later batches stay on top."""
-        version = uuid.uuid4().hex
-        w = rows.write
+        table = f"{self.view}_{uuid.uuid4().hex}"
+        w = rows.write.format("parquet").option("path", f"{self.path}__compacted/{table}")
         if self.partition_by:
             w = w.partitionBy(self.partition_by)
-        w.parquet(f"{self.path}__base/{version}")
-        spark = rows.sparkSession
-        record = spark.range(1).select(F.lit(version).alias("version"), F.lit(upto).cast("bigint").alias("upto"),
-                                       F.current_timestamp().alias("written_at"))
-        record.write.mode("append").parquet(f"{self.path}__versions")
+        w.saveAsTable(table)
+        rows.sparkSession.sql(
+            f"CREATE OR REPLACE VIEW {self.view} TBLPROPERTIES ('compacted.table' = '{table}', "
+            f"'compacted.upto' = '{int(upto)}') AS SELECT * FROM {table}")
+
+    def replace_days(self, current: DataFrame, fixed: DataFrame, in_days: Column, upto: int) -> None:
+        """Put ``fixed`` in place of all rows of the days for which ``in_days`` holds.
+
+        ``current`` holds the table's rows up to batch ``upto``, which are compacted first unless
+        they are already. Then only the partitions of those days are written. Days without any
+        fixed row become empty.
+        """
+        spark, day = current.sparkSession, self.partition_by
+        compacted = self.compacted(spark)
+        if compacted is None or compacted[1] < upto:
+            self.replace(current, upto)
+            compacted = self.compacted(spark)
+        table = compacted[0]
+        fixed = staged(fixed.select(spark.table(table).columns), "fixed")
+        emptied = (spark.table(table).where(in_days).select(day).distinct()
+                   .join(fixed.select(day).distinct(), day, "left_anti").collect())
+        with dynamic_overwrite(spark):
+            fixed.write.insertInto(table, overwrite=True)
+        for row in emptied:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({day} = '{row[0]}')")
 
     def last_batch(self, spark: SparkSession, schema: StructType) -> int:
         return self.read(spark, schema).agg(F.max(BATCH)).first()[0] or 0
 
 
+@contextmanager
+def dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
+    """Inserts that overwrite a table replace only the partitions that they have rows for."""
+    name = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def newest_per_key(df: DataFrame, keys: list[str], order: list[Column] | None = None) -> DataFrame:
     """One row per non-NULL key: the first by ``order`` (default: newest batch)."""
     order = order or [F.desc(BATCH)]
@@ -124,16 +164,6 @@ def newest_batch_per_group(df: DataFrame, group: list[str]) -> DataFrame:
         .where(F.col(BATCH) == F.col("_newest")).drop("_newest")
 
 
-def replace_days(table: BatchTable, current: DataFrame, fixed: DataFrame, in_days: Column,
-                 upto: int) -> None:
-    """Put ``fixed`` in place of all rows of ``current`` for which ``in_days`` holds.
-
-    Days without any fixed row become empty; the others keep their rows.
-    """
-    rest = current.where(~F.coalesce(in_days, F.lit(False)))
-    table.replace(rest.unionByName(fixed.select(rest.columns)), upto)
-
-
 def archive_lines(rows: DataFrame, path: str, text_col: str = "line",
                   partition_by: str = "log_date") -> None:
     """Write one text line per row into day folders; rewriting a day replaces only that day."""

@@ -130,6 +130,45 @@ def test_repair_reaches_readers_and_empties_days(spark):
             ("2026-05-10", "new", "startup"), ("2026-05-12", "c", "startup")]
 
 
+def test_repair_writes_only_its_days_and_later_batches_stay_on_top(spark):
+    job = jobs.DauJob(new_work_dir(spark, "dau"))
+    run(spark, LINES, [[line(1, 0), line(2, 24, "b")]], lambda s: job.run(job.starts(s)))
+    log = spark.createDataFrame([line(1, 0), line(9, 1, "new")], LINES)
+    streams.repair_dau(spark, job, log, ["2026-05-10"])
+    files = lambda: {f for f in spark.table(job.dau().view).inputFiles() if "2026-05-11" in f}
+    untouched = files()
+    streams.repair_dau(spark, job, log, ["2026-05-10"])
+    assert untouched and files() == untouched
+    job.dau().write(job.table_rows(spark).where("mid = 'b'").withColumn("mid", F.lit("later")), 70)
+    assert sorted((str(r.log_date), r.mid) for r in job.table_rows(spark).collect()) == [
+        ("2026-05-10", "a"), ("2026-05-10", "new"), ("2026-05-11", "b"), ("2026-05-11", "later")]
+
+
+def test_one_day_of_a_served_table_is_read_from_its_own_partitions(spark, capsys):
+    use_utc(spark)
+    root = new_work_dir(spark, "served")
+    for served in (streams.served_dau(jobs.DauJob(root)), streams.served_orders(jobs.OrderJob(root)),
+                   streams.served_alerts(jobs.AlertJob(root)), streams.served_sales(jobs.SaleDetailJob(root))):
+        days = [dt.date(2026, 5, 10), dt.date(2026, 5, 11), None]
+        rows = spark.createDataFrame([{served.day: day, served.key: "k"} for day in days], served.schema)
+        served.table.write(rows, 0)
+        served.table.replace(served.rows(spark), 0)
+        served.table.write(rows.where(F.col(served.day) == days[1]).withColumn(served.key, F.lit("later")), 1)
+        one_day = served.rows(spark).where(F.col(served.day) == days[1])
+        assert sorted(r[served.key] for r in one_day.collect()) == ["k", "later"]
+        assert served.rows(spark).count() == 4
+        one_day.explain()
+        filters = [part for part in capsys.readouterr().out.split("PartitionFilters: ")[1:]]
+        assert filters and all(f"{served.day}#" in f[:f.index("PushedFilters")] for f in filters)
+
+
+def test_backfilled_sales_equal_the_batch_result(spark):
+    folder, days = data_dir("sf0.001"), F.col("dt").between("2026-05-10", "2026-05-16")
+    shown = streams.sale_detail_backfill(spark, folder)
+    final = sales.sale_details(spark, folder).where(days).select(shown.columns)
+    assert sorted(shown.collect(), key=str) == sorted(final.collect(), key=str) != []
+
+
 def test_publishing_mends_served_rows_once(spark):
     job = jobs.DauJob(new_work_dir(spark, "dau"))
     lines = [line(1, 0), line(2, 24, "b"), line(3, 48, "c")]
