@@ -5,15 +5,17 @@ Han characters and runs of ``[a-z0-9]``. A line is a hit when its ``sku_name``
 holds every distinct token of the keyword; a keyword with no tokens finds
 nothing. This is token matching, not substring matching.
 
-All searches run through one distributed plan that answers a whole table of
-requests at once (a single search is a one-row request table):
+Sales of one product name share its tokens, and so their score. Searches therefore run
+over the names sold on each day, which are few, and touch single sales last:
 
-1. the sale names are tokenized and exploded into postings, kept only for
-   tokens some request asks for (a semi join on the small query vocabulary);
-2. document frequencies come from those postings over every day, the corpus
-   size and mean length from one global aggregate;
-3. requests join postings on (day, token); a (request, line) pair that
-   matched every query token is a hit, its BM25 score the sum of the terms.
+1. sales are counted by day and name, with the counts that totals and shares need;
+2. a search meets the names that hold its rarest token, and its other tokens are checked
+   in the row, so the rows joined stay near the number of names found;
+3. sales with equal scores form a band, and the bands' sizes tell which places each one
+   takes, so a page reads and orders only the sales of the bands that it cuts.
+
+Many requests are answered in one plan, equal ones once; a single search is a table of
+one request.
 
 Scores use k1 = 1.2, b = 0.75 and idf = ln(1 + (N - n + 0.5) / (n + 0.5)),
 rounded to six places; ranks order by score descending, then sale_id.
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import text
+from shoplens.sources.tables import staged
 
 K1 = 1.2
 B = 0.75
@@ -32,6 +35,11 @@ AGE_TERMS = 100
 GENDER_TERMS = 2
 FEMALE = "F"
 
+# Parts into which the sales of one score are split to find its first ones.
+SLICES = 64
+
+SHARE_COUNTS = ["total", "n_under_20", "n_20_to_29", "n_female"]
+PAGE_KEY = ["dt", "query", "page_no", "page_size"]
 HIT_COLUMNS = ["sale_id", "dt", "sku_name", "user_age", "user_gender", "sku_price"]
 
 
@@ -39,52 +47,82 @@ def _doc_tokens() -> Column:
     return F.coalesce(text.tokens(F.col("sku_name")), F.array().cast("array<string>"))
 
 
-def one_request(spark: SparkSession, date: str | None, keyword: str | None) -> DataFrame:
+def one_request(spark: SparkSession, date: str | None, keyword: str | None,
+                page: int = 1, size: int = 1) -> DataFrame:
     """A single search as a one-row request table."""
-    return spark.createDataFrame([(0, date, keyword)], "request_id long, dt string, keyword string") \
-        .select("request_id", F.to_date("dt").alias("dt"), "keyword")
-
-
-def query_terms(requests: DataFrame) -> DataFrame:
-    """(request_id, dt, token) for every distinct token of each request's keyword."""
-    return requests.select("request_id", "dt",
-                           F.explode(text.distinct_tokens(F.col("keyword"))).alias("token"))
-
-
-def scored_hits(details: DataFrame, requests: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
-    """(request_id, sale_id, score) for every line that holds all of a request's tokens."""
-    terms = query_terms(requests)
-    n_terms = terms.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_terms"))
-    docs = details.select("sale_id", "dt", _doc_tokens().alias("toks"))
-    stats = docs.agg(F.count(F.lit(1)).alias("n_docs"),
-                     F.avg(F.size("toks")).alias("avgdl"))
-    wanted = terms.select("token").distinct()
-    postings = (docs.select("sale_id", "dt", F.size("toks").alias("dl"),
-                            F.explode("toks").alias("token"))
-                .join(wanted, "token", "left_semi")
-                .groupBy("sale_id", "dt", "dl", "token").agg(F.count(F.lit(1)).alias("tf")))
-    doc_freq = postings.groupBy("token").agg(F.count(F.lit(1)).alias("n_t"))
-    idf = F.log(1 + (F.col("n_docs") - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
-    norm = F.lit(k1) * (1 - b + b * F.col("dl") / F.col("avgdl"))
-    term = idf * F.col("tf") * (k1 + 1) / (F.col("tf") + norm)
-    matched = (terms.join(postings, ["dt", "token"])
-               .join(doc_freq, "token")
-               .crossJoin(F.broadcast(stats))
-               .groupBy("request_id", "sale_id")
-               .agg(F.count(F.lit(1)).alias("n_match"), F.sum(term).alias("score")))
-    return (matched.join(n_terms, "request_id")
-            .where(F.col("n_match") == F.col("n_terms"))
-            .select("request_id", "sale_id", F.round("score", 6).alias("score")))
-
-
-def ranked(hits: DataFrame) -> DataFrame:
-    w = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("sale_id"))
-    return hits.withColumn("rank", F.row_number().over(w).cast("bigint"))
-
-
-def _single(details: DataFrame, date: str | None, keyword: str | None) -> DataFrame:
-    req = one_request(details.sparkSession, date, keyword)
-    return scored_hits(details, req)
+    return spark.createDataFrame([(0, date, keyword, page, size)],
+                                 "request_id long, dt string, keyword string, page_no int, page_size int") \
+        .withColumn("dt", F.to_date("dt"))
+
+
+def with_query(requests: DataFrame) -> DataFrame:
+    """Requests with ``query``: the keyword's distinct tokens, sorted and separated by spaces."""
+    return requests.withColumn("query", F.array_join(F.array_sort(text.distinct_tokens(F.col("keyword"))), " "))
+
+
+def product_scores(details: DataFrame, requests: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
+    """Every search (dt, query) with the product names that it finds, their score and share counts."""
+    products = details.groupBy("dt", "sku_name").agg(*share_counts()).withColumn("toks", _doc_tokens())
+    corpus = products.agg(F.sum("total").alias("n_docs"),
+                          (F.sum(F.col("total") * F.size("toks")) / F.sum("total")).alias("avgdl"))
+    postings = products.withColumn("token", F.explode(F.array_distinct("toks")))
+
+    searches = requests.select("dt", "query").where("query <> ''").distinct()
+    asked = searches.select("query").distinct().withColumn("token", F.explode(F.split("query", " ")))
+    frequencies = (postings.join(asked.select("token").distinct(), "token", "left_semi")
+                   .groupBy("token").agg(F.sum("total").alias("n_t")))
+    # Rarest token first. A query with a token that no sale has finds nothing.
+    terms = (asked.join(frequencies, "token").groupBy("query")
+             .agg(F.array_sort(F.collect_list(F.struct("n_t", "token"))).alias("terms"))
+             .where(F.size("terms") == F.size(F.split("query", " "))))
+    found = (searches.join(terms, "query").withColumn("token", F.col("terms")[0]["token"])
+             .join(postings, ["dt", "token"])
+             .where(F.forall("terms", lambda t: F.array_contains("toks", t["token"])))
+             .crossJoin(F.broadcast(corpus)))
+
+    norm = F.lit(k1) * (1 - b + b * F.size("toks") / F.col("avgdl"))
+
+    def weight(term: Column) -> Column:
+        idf = F.log(1 + (F.col("n_docs") - term["n_t"] + 0.5) / (term["n_t"] + 0.5))
+        tf = F.size(F.filter("toks", lambda x: x == term["token"]))
+        return idf * tf * (k1 + 1) / (tf + norm)
+
+    score = F.aggregate("terms", F.lit(0.0), lambda total, term: total + weight(term))
+    return found.select("dt", "query", "sku_name", F.round(score, 6).alias("score"), *SHARE_COUNTS)
+
+
+def score_bands(scores: DataFrame) -> DataFrame:
+    """Each search's distinct scores with ``n`` sales and the number of sales ranked ``before`` them."""
+    better = Window.partitionBy("dt", "query").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    return (scores.groupBy("dt", "query", "score").agg(F.sum("total").alias("n"))
+            .withColumn("before", F.coalesce(F.sum("n").over(better), F.lit(0))))
+
+
+def _sales_in(bands: DataFrame, scores: DataFrame, details: DataFrame) -> DataFrame:
+    return (bands.join(scores.select("dt", "query", "score", "sku_name"), ["dt", "query", "score"])
+            .join(details.select(*HIT_COLUMNS), ["dt", "sku_name"]))
+
+
+def _with_rank(hits: DataFrame) -> DataFrame:
+    in_band = Window.partitionBy("dt", "query", "score").orderBy("sale_id")
+    return hits.withColumn("rank", F.col("before") + F.row_number().over(in_band))
+
+
+def page_hits(details: DataFrame, scores: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ranked sales on each distinct page (dt, query, page_no, page_size) that is asked for."""
+    last = F.col("page_no").cast("bigint") * F.col("page_size")
+    pages = (requests.select(*PAGE_KEY).distinct()
+             .withColumn("last", last).withColumn("skipped", last - F.col("page_size")))
+    cut = (score_bands(scores).join(pages, ["dt", "query"])
+           .where("last > before AND skipped < before + n")
+           .groupBy("dt", "query", "score", "before").agg((F.max("last") - F.col("before")).alias("wanted")))
+    # The first sales of a band are among the first of its slices, so no task orders a whole band.
+    in_slice = Window.partitionBy("dt", "query", "score", F.pmod(F.xxhash64("sale_id"), F.lit(SLICES))) \
+        .orderBy("sale_id")
+    front = (_sales_in(cut, scores, details).withColumn("place", F.row_number().over(in_slice))
+             .where("place <= wanted"))
+    return (_with_rank(front).join(pages, ["dt", "query"])
+            .where("rank > skipped AND rank <= last"))
 
 
 def search_sales(details: DataFrame, date: str, keyword: str | None) -> DataFrame:
@@ -99,7 +137,9 @@ def search_sales(details: DataFrame, date: str, keyword: str | None) -> DataFram
 
 
 def rank_hits(details: DataFrame, date: str, keyword: str | None) -> DataFrame:
-    return ranked(_single(details, date, keyword)).select("sale_id", "score", "rank")
+    """Score and rank of every hit."""
+    scores = product_scores(details, with_query(one_request(details.sparkSession, date, keyword)))
+    return _with_rank(_sales_in(score_bands(scores), scores, details)).select("sale_id", "score", "rank")
 
 
 def check_page(page: int, size: int) -> None:
@@ -110,10 +150,8 @@ def check_page(page: int, size: int) -> None:
 def paginate_hits(details: DataFrame, date: str, keyword: str | None, page: int, size: int) -> DataFrame:
     """Hits ranked ``(page - 1) * size + 1`` to ``page * size``."""
     check_page(page, size)
-    r = ranked(_single(details, date, keyword))
-    lo, hi = (page - 1) * size + 1, page * size
-    pg = r.where(F.col("rank").between(lo, hi))
-    return pg.join(details, "sale_id").select(
+    request = with_query(one_request(details.sparkSession, date, keyword, page, size))
+    return page_hits(details, product_scores(details, request), request).select(
         "sale_id", "rank", "score", "sku_name", "sku_price", "user_age", "user_gender")
 
 
@@ -184,16 +222,12 @@ def answer(details: DataFrame, requests: DataFrame, page_fields: list[str] = PAG
     ``requests`` has request_id, dt (date), keyword, page_no, page_size. The
     page is an array of structs in rank order (empty past the end).
     """
-    hits = ranked(scored_hits(details, requests)).join(
-        details.select("sale_id", "sku_name", "sku_price", "user_age", "user_gender"), "sale_id")
-    hits = hits.join(requests.select("request_id", "page_no", "page_size"), "request_id")
-    last = F.col("page_no").cast("bigint") * F.col("page_size")
-    on_page = F.col("rank").between(last - F.col("page_size") + 1, last)
-    page_item = F.when(on_page, F.struct(F.col("rank"), *[F.col(c) for c in page_fields]))
-    agg = hits.groupBy("request_id").agg(
-        *share_counts(),
-        F.array_sort(F.collect_list(page_item)).alias("_page"))
-    full = requests.select("request_id").join(agg, "request_id", "left")
+    requests = with_query(requests)
+    scores = staged(product_scores(details, requests), "search-scores")
+    counts = scores.groupBy("dt", "query").agg(*[F.sum(c).alias(c) for c in SHARE_COUNTS])
+    pages = page_hits(details, scores, requests).groupBy(*PAGE_KEY).agg(
+        F.array_sort(F.collect_list(F.struct("rank", *page_fields))).alias("_page"))
+    full = requests.join(counts, ["dt", "query"], "left").join(pages, PAGE_KEY, "left")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
     page = F.transform(F.coalesce("_page", F.array()), lambda x: F.struct(*[x[c].alias(c) for c in page_fields]))
     return full.select("request_id", total.alias("total"), *share_columns(total), page.alias("page"))
@@ -202,11 +236,7 @@ def answer(details: DataFrame, requests: DataFrame, page_fields: list[str] = PAG
 def sale_report(details: DataFrame, date: str, keyword: str | None, page: int, size: int) -> DataFrame:
     """One row: total, age and gender shares, and one page of ranked hits."""
     check_page(page, size)
-    spark = details.sparkSession
-    req = spark.createDataFrame([(0, date, keyword, page, size)],
-                                "request_id long, dt string, keyword string, page_no int, page_size int") \
-        .select("request_id", F.to_date("dt").alias("dt"), "keyword", "page_no", "page_size")
-    return answer(details, req).drop("request_id")
+    return answer(details, one_request(details.sparkSession, date, keyword, page, size)).drop("request_id")
 
 
 def search_request_answers(details: DataFrame, requests: DataFrame) -> DataFrame:

@@ -9,6 +9,11 @@ from shoplens.plans.common import EXAMPLE_DAY, EXAMPLE_KEYWORD, feed_rows, sale_
 from shoplens.sources import tables
 
 
+def _kept_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale details written once, for the searches that read them several times."""
+    return tables.staged(sale_details(spark, folder).select(*search.HIT_COLUMNS), "sale-details")
+
+
 def search_sales(spark: SparkSession, folder: str, date: str = EXAMPLE_DAY,
                  keyword: str | None = EXAMPLE_KEYWORD) -> DataFrame:
     return search.search_sales(sale_details(spark, folder), date, keyword)
@@ -16,12 +21,12 @@ def search_sales(spark: SparkSession, folder: str, date: str = EXAMPLE_DAY,
 
 def rank_hits(spark: SparkSession, folder: str, date: str = EXAMPLE_DAY,
               keyword: str | None = EXAMPLE_KEYWORD) -> DataFrame:
-    return search.rank_hits(sale_details(spark, folder), date, keyword)
+    return search.rank_hits(_kept_details(spark, folder), date, keyword)
 
 
 def paginate_hits(spark: SparkSession, folder: str, date: str = EXAMPLE_DAY,
                   keyword: str | None = EXAMPLE_KEYWORD, page: int = 1, size: int = 5) -> DataFrame:
-    return search.paginate_hits(sale_details(spark, folder), date, keyword, page, size)
+    return search.paginate_hits(_kept_details(spark, folder), date, keyword, page, size)
 
 
 def hit_count(spark: SparkSession, folder: str, date: str = EXAMPLE_DAY,
@@ -51,12 +56,12 @@ def gender_shares(spark: SparkSession, folder: str, date: str = EXAMPLE_DAY,
 
 def sale_report(spark: SparkSession, folder: str, date: str = EXAMPLE_DAY,
                 keyword: str | None = EXAMPLE_KEYWORD, page: int = 1, size: int = 10) -> DataFrame:
-    return search.sale_report(sale_details(spark, folder), date, keyword, page, size)
+    return search.sale_report(_kept_details(spark, folder), date, keyword, page, size)
 
 
 def search_request_answers(spark: SparkSession, folder: str) -> DataFrame:
     requests = tables.read_table(spark, folder, tables.SEARCH_REQUESTS)
-    return search.search_request_answers(sale_details(spark, folder), requests)
+    return search.search_request_answers(_kept_details(spark, folder), requests)
 
 
 def tokenize_products(spark: SparkSession, folder: str) -> DataFrame:
