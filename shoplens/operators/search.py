@@ -257,30 +257,45 @@ def search_request_answers(details: DataFrame, requests: DataFrame) -> DataFrame
                       "pct_20_to_29", "pct_30_plus", "pct_female", "pct_male", "sale_ids")
 
 
-def dictionary_pattern(terms: DataFrame) -> DataFrame:
-    """One-row table holding the tokenizer regex with dictionary terms kept whole.
+def dictionary_matches(names: DataFrame, terms: DataFrame) -> DataFrame:
+    """Names with ``found``: where dictionary terms occur in them, by start, longest first.
 
-    Terms are trimmed, lower-cased, de-duplicated and escaped, longest first,
-    so that at each position the longest matching term wins; runs of
-    ``[a-z0-9]`` stop where a term starts.
+    Every part of a name that is as long as some term is looked up by a join, so the work for
+    a name depends on the number of term lengths, not on the number of terms.
     """
-    t = (terms.select(F.lower(F.trim("term")).alias("t")).where(F.col("t") != "").distinct())
-    esc = F.regexp_replace("t", r"([\\.^$|?*+()\[\]{}\-\s])", r"\\$1")
-    ordered = F.transform(
-        F.array_sort(F.collect_list(F.struct((-F.length("t")).alias("neg_len"), esc.alias("e")))),
-        lambda x: x["e"])
-    alt = F.array_join(ordered, "|")
-    pattern = F.when(F.size(ordered) > 0, F.concat(
-        F.lit("("), alt, F.lit(r"|\p{IsHan}|(?:(?!"), alt, F.lit(r")[a-z0-9])+)"))
-    ).otherwise(F.lit(text.TOKEN_PATTERN))
-    return t.agg(pattern.alias("pattern"))
+    lengths = terms.agg(F.collect_set(F.length("term")).alias("lengths"))
+    parts = (names.crossJoin(F.broadcast(lengths)).withColumn("size", F.explode("lengths"))
+             .where(F.col("size") <= F.length("name"))
+             .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("name") - F.col("size") + 1)))
+             .withColumn("term", F.substring("name", F.col("start"), F.col("size"))))
+    place = F.struct("start", (-F.col("size")).alias("neg_size"), "term")
+    return (parts.join(terms, "term").groupBy("name")
+            .agg(F.array_sort(F.collect_list(place)).alias("found")))
 
 
 def tokenize_products(line_records: DataFrame, terms: DataFrame) -> DataFrame:
-    """Distinct (sku_id, sku_name) with a dictionary-aware token list."""
-    products = line_records.select("sku_id", "sku_name").distinct()
-    pat = dictionary_pattern(terms)
-    toks = F.regexp_extract_all(F.lower(F.col("sku_name")), F.col("pattern"), 1)
-    return (products.crossJoin(F.broadcast(pat))
-            .select("sku_id", "sku_name",
-                    F.coalesce(toks, F.array().cast("array<string>")).alias("tokens")))
+    """Distinct (sku_id, sku_name) with a dictionary-aware token list.
+
+    From left to right the longest dictionary term at a place is kept whole; the text between
+    terms is split like a search keyword. Terms are trimmed and lower-cased, empty ones ignored.
+    """
+    products = line_records.select("sku_id", "sku_name").distinct().withColumn("name", F.lower("sku_name"))
+    terms = terms.select(F.lower(F.trim("term")).alias("term")).where("term <> ''").distinct()
+    matches = dictionary_matches(products.select("name").where("name is not null").distinct(), terms)
+
+    no_tokens = F.array().cast("array<string>")
+
+    def between(start: Column, end: Column) -> Column:
+        return text.tokens(F.substring("name", start, end - start))
+
+    def take(done: Column, place: Column) -> Column:
+        start = place["start"]
+        taken = F.struct((start - place["neg_size"]).alias("next"),
+                         F.concat(done["tokens"], between(done["next"], start), F.array(place["term"])).alias("tokens"))
+        return F.when(start >= done["next"], taken).otherwise(done)
+
+    tokens = F.aggregate(
+        F.coalesce("found", F.array()), F.struct(F.lit(1).alias("next"), no_tokens.alias("tokens")), take,
+        lambda done: F.concat(done["tokens"], between(done["next"], F.length("name") + 1)))
+    return (products.join(matches, "name", "left")
+            .select("sku_id", "sku_name", F.coalesce(tokens, no_tokens).alias("tokens")))

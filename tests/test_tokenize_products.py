@@ -3,6 +3,7 @@
 import regex
 
 from folders import data_dir
+from shoplens.operators import search
 from shoplens.plans import search as search_jobs
 from shoplens.sources import tables
 
@@ -45,3 +46,17 @@ def test_tokens_match_scan(spark):
     assert got
     for r in got:
         assert list(r.tokens) == scan(r.sku_name or "", terms), r.sku_name
+
+
+def test_odd_terms_and_names(spark):
+    # Made-up terms that overlap, hold spaces and pattern characters, or repeat.
+    terms = ["Air", "air fryer", "fryer max", "a+b", "手机", "手机壳", " 手机 ", "", "  ", "x"]
+    names = ["Air Fryer Max 手机壳手机", "chair a+b aab", "xx手x机", "air", "", "!?", None, "Fryer 手 max2"]
+    lines = spark.createDataFrame([(str(i), n) for i, n in enumerate(names * 2)], "sku_id string, sku_name string")
+    table = spark.createDataFrame([(t,) for t in terms] + [(None,)], "term string")
+    kept = {t.strip().lower() for t in terms} - {""}
+    for dictionary, known in [(table, kept), (table.where("false"), set())]:
+        got = search.tokenize_products(lines, dictionary).collect()
+        assert len(got) == len(names) * 2
+        for r in got:
+            assert list(r.tokens) == scan(r.sku_name or "", sorted(known)), r.sku_name
