@@ -87,7 +87,7 @@ def tile(threshold: float):
         a, wa, x = vectors.unpacked(one)
         b, wb, y = vectors.unpacked(two)
         i, j = tile_links(x, y, threshold)
-        if (one.lp, one.lc) == (one.rp, one.rc):
+        if one[:3] == two[:3]:
             i, j = i[i != j], j[i != j]  # both directions are in the tile
             counts = pd.DataFrame({"node": a, "links": np.bincount(i, wb[j], len(a))})
         else:
@@ -140,8 +140,7 @@ def similar_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
         "vector", F.transform("vector", lambda x: x / length)), "units")
     dealt, pairs, sizes = cells(units.select("node", "vector", "copies"), units.count(), threshold)
     packed = tables.staged(vectors.blocks(dealt, 1, BLOCK_SIZE, sizes), "blocks")
-    found = tables.staged(vectors.block_products(packed, packed, pairs, True, tile(threshold),
-                                                 "node long, links long, reached long"), "found")
+    found = vectors.block_products(packed, packed, pairs, True, tile(threshold), "node long, links long, reached long")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = components(found.where("reached is not null"), "node", "reached")
     named = (units.select("node", "id", "copies").join(links, "node", "left").join(groups, "node", "left")

@@ -7,12 +7,17 @@ component, take no part, and neither do rows without an id.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import setting
+from shoplens.sources.tables import staged
+
+SHELF = 16
 BLOCK = "part int, chunk int, side int, width int, nodes binary, weights binary, data binary"
 
 
@@ -58,35 +63,58 @@ def blocks(rows: DataFrame, side: int, size: int, sizes: dict[int, int]) -> Data
             .groupBy("part", "chunk").applyInPandas(pack, BLOCK))
 
 
-def unpacked(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class Block(NamedTuple):
+    part: int
+    chunk: int
+    width: int
+    nodes: bytes
+    weights: bytes
+    data: bytes
+
+
+def unpacked(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's nodes, copies and vectors."""
-    nodes = np.frombuffer(row.nodes, np.int64)
-    return (nodes, np.frombuffer(row.weights, np.int64),
-            np.frombuffer(row.data, float).reshape(len(nodes), row.width))
+    nodes = np.frombuffer(block.nodes, np.int64)
+    return (nodes, np.frombuffer(block.weights, np.int64),
+            np.frombuffer(block.data, float).reshape(len(nodes), block.width))
+
+
+def shelves(blocks: DataFrame, prefix: str) -> DataFrame:
+    """``blocks`` spread evenly over partitions of at most about SHELF blocks, as columns with ``prefix``."""
+    n = blocks.count()
+    return (blocks.select(*[F.col(c).alias(prefix + c) for c in Block._fields])
+            .repartition(max(1, min(n, SHELF), -(-n // SHELF))))
 
 
 def block_products(left: DataFrame, right: DataFrame, pairs: DataFrame, symmetric: bool,
                    product: Callable, schema: str) -> DataFrame:
-    """Call ``product(left row, right row)`` for every chunk pair of the parts in ``pairs``.
+    """Call ``product(left block, right block)`` for every chunk pair of the parts in ``pairs``.
+
+    ``pairs`` has columns (left, right) of parts that may hold results. With ``symmetric``,
+    both sides are the same blocks, and each pair of them is visited once.
 
-    ``pairs`` has columns (left, right) of parts that may hold results. Each
-    call is a task's work on two bounded blocks. With ``symmetric``, both sides
-    are the same blocks, and each pair of them is visited once.
+    A task reads one partition of either side and pairs their blocks there. Each block is
+    thus stored once, not once for each block that it meets, so the disk that this takes grows
+    with the blocks and not with their pairs.
     """
-    keys = ["lp", "lc", "rp", "rc", "width"]
-    at = lambda df, p, c: df.select(F.col("part").alias(p), F.col("chunk").alias(c), "width")
-    visits = (at(left, "lp", "lc").join(pairs.select(F.col("left").alias("lp"), F.col("right").alias("rp")), "lp")
-              .join(at(right, "rp", "rc"), ["rp", "width"]))
+    spark = left.sparkSession
+    if symmetric:
+        pairs = pairs.union(pairs.select("right", "left"))
+    partners = pairs.groupBy(F.col("left").alias("l_part")).agg(F.collect_set("right").alias("partners"))
+    ones = shelves(left, "l_").join(F.broadcast(partners), "l_part")
+    meet = F.expr("l_width = r_width AND array_contains(partners, r_part)")
     if symmetric:
-        visits = visits.where("lp < rp or lp = rp and lc <= rc")
-    visits = visits.select(keys)
-    ones = visits.join(left.withColumnsRenamed({"part": "lp", "chunk": "lc"}), ["lp", "lc", "width"])
-    twos = visits.join(right.withColumnsRenamed({"part": "rp", "chunk": "rc"}), ["rp", "rc", "width"]) \
-        .withColumn("side", F.lit(2))
-    columns = [*keys, "side", "nodes", "weights", "data"]
-
-    def run(b: pd.DataFrame) -> pd.DataFrame:
-        one, two = (next(b[(b["side"] == 2) == s].itertuples()) for s in (False, True))
-        return product(one, two)
-
-    return ones.select(columns).unionByName(twos.select(columns)).groupBy(keys).applyInPandas(run, schema)
+        # Of the two orders of a pair, take the one that leaves all tasks with the same work.
+        one, two = F.struct("l_part", "l_chunk"), F.struct("r_part", "r_chunk")
+        even = F.expr("(l_part + l_chunk + r_part + r_chunk) % 2 = 0")
+        meet = meet & ((one == two) | ((one < two) == even))
+    visits = ones.hint("shuffle_replicate_nl").join(shelves(right, "r_"), meet).select(
+        *[side + c for side in ("l_", "r_") for c in Block._fields])
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        for b in batches:
+            for row in b.itertuples(index=False):
+                yield product(Block(*row[:6]), Block(*row[6:]))
+
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 1):  # two blocks are large enough
+        return staged(visits.mapInPandas(run, schema), "products")

@@ -1,6 +1,7 @@
 import numpy as np
+import pandas as pd
 
-from shoplens.llm import near_vectors, neighbours
+from shoplens.llm import near_vectors, neighbours, vectors
 from pyspark.sql import functions as F
 
 SCHEMA = "vec_id long, embedding array<float>, node long, copies long"
@@ -72,3 +73,28 @@ def test_more_ties_than_places_go_to_the_smallest_ids(spark):
     rows = [(0, [2.0] + [0.0] * 7)] + [(i + 1, v) for i, v in enumerate(ties)]
     got = neighbours.nearest(table(spark, rows), F.col("id") == 0, k=20).orderBy("rank").collect()
     assert [(r.id, r.score) for r in got] == [(i, 2.0) for i in range(1, 21)]
+
+
+def test_pairing_blocks_stores_each_block_once(spark, monkeypatch):
+    sizes = {0: 40, 1: 24}
+    rows = [(p, p * 1000 + i, [1.0, float(i)], 1) for p, n in sizes.items() for i in range(n)]
+    dealt = spark.createDataFrame(rows, "part int, node long, vector array<double>, copies long")
+    packed = vectors.blocks(dealt, 1, 4, sizes).cache()
+    pairs = spark.createDataFrame([(0, 0), (0, 1), (1, 1)], "left int, right int")
+    joined = []
+    plain = vectors.staged
+
+    def watched(df, name):
+        joined.append(df._jdf.queryExecution().executedPlan().toString())
+        return plain(df, name)
+
+    def visit(one, two):
+        a, b = sorted([one[:2], two[:2]])
+        return pd.DataFrame([(*a, *b)], columns=["lp", "lc", "rp", "rc"])
+
+    monkeypatch.setattr(vectors, "staged", watched)
+    got = vectors.block_products(packed, packed, pairs, True, visit, "lp int, lc int, rp int, rc int").collect()
+    keys = sorted((r.part, r.chunk) for r in packed.collect())
+    assert sorted(map(tuple, got)) == [(*a, *b) for i, a in enumerate(keys) for b in keys[i:]]
+    after_pairing = joined[0][:joined[0].index("CartesianProduct")]
+    assert "Exchange" not in after_pairing
