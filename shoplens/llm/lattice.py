@@ -40,7 +40,8 @@ from pyspark.sql import functions as F
 from shoplens.llm import tables
 from shoplens.llm.bpe import byte_letters
 
-LONGEST_PIECE = 8
+# Pieces up to this length are looked up everywhere, longer ones where their first bytes match.
+SHORT_PIECE = 8
 HEAD_WORDS = 200_000
 PASSES = 2
 MAX_CLASSES = 7
@@ -61,12 +62,15 @@ class Pieces:
         found = dict.fromkeys(bytes([b]) for b in range(256))
         for token in sorted(vocabulary["model"]["vocab"], key=vocabulary["model"]["vocab"].get):
             piece = bytes(letters[c] for c in token).lower()
-            if len(piece) <= LONGEST_PIECE and b" " not in piece[1:]:
+            if b" " not in piece[1:]:
                 found.setdefault(piece)
-        hashes = np.zeros(len(found), np.uint64)
+        hashes, fronts = np.zeros(len(found), np.uint64), []
         for i, piece in enumerate(found):
-            for byte in piece:
+            for k, byte in enumerate(piece):
+                if k == SHORT_PIECE:
+                    fronts.append(hashes[i])
                 hashes[i:i + 1] = hashes[i:i + 1] * RADIX + np.uint64(byte + 1)
+        self.fronts, self.longest = np.unique(np.array(fronts, np.uint64)), max(map(len, found))
         order = np.argsort(hashes)
         self.hashes, self.numbers = hashes[order], order
         self.filled = np.zeros(1 << 22, bool)
@@ -91,22 +95,46 @@ class Pieces:
         return out
 
     def edges(self, words: list[bytes]) -> np.ndarray:
-        """Piece numbers by word and, for words of one length, by end and start."""
+        """Numbers of short pieces by word and, for words of one length, by end and start."""
         n = len(words[0])
-        letters = np.frombuffer(b"".join(words), np.uint8).reshape(len(words), n).astype(np.uint64)
+        letters = letters_of(words)
         hashes, found = np.zeros((len(words), n), np.uint64), []
         for i in range(1, n + 1):
-            open_ = slice(max(0, i - LONGEST_PIECE), i)
+            open_ = slice(max(0, i - SHORT_PIECE), i)
             hashes[:, open_] = hashes[:, open_] * RADIX + letters[:, i - 1:i] + np.uint64(1)
             found.append(self.find(hashes[:, open_]))
         return np.hstack(found)
 
-    def forward(self, scores: np.ndarray, n: int) -> np.ndarray:
+    def long_edges(self, words: list[bytes]) -> dict[int, tuple]:
+        """By the end of longer pieces: the words that they match in, their starts and numbers."""
+        n, longer = len(words[0]), {}
+        starts = max(0, n - SHORT_PIECE)
+        letters, fronts = letters_of(words), np.zeros((len(words), starts), np.uint64)
+        for k in range(SHORT_PIECE if starts else 0):
+            fronts = fronts * RADIX + letters[:, k:k + starts] + np.uint64(1)
+        row, start = np.nonzero(np.isin(fronts, self.fronts))
+        value = fronts[row, start]
+        for size in range(SHORT_PIECE + 1, min(self.longest, n) + 1):
+            inside = start + size <= n
+            row, start, value = row[inside], start[inside], value[inside]
+            value = value * RADIX + letters[row, start + size - 1] + np.uint64(1)
+            piece = self.find(value)
+            known = piece < len(self.hashes)
+            for end in np.unique(start[known] + size):
+                at = known & (start + size == end)
+                longer.setdefault(int(end), []).append((row[at], start[at], piece[at]))
+        return {end: tuple(map(np.concatenate, zip(*parts))) for end, parts in longer.items()}
+
+    def forward(self, logs: np.ndarray, edges: np.ndarray, longer: dict[int, tuple], n: int) -> np.ndarray:
         """Log probability of reaching each position, for every word."""
+        scores = logs[edges]
         reached, k = np.zeros((len(scores), n + 1)), 0
         for i in range(1, n + 1):
-            j = max(0, i - LONGEST_PIECE)
+            j = max(0, i - SHORT_PIECE)
             reached[:, i] = log_sum(reached[:, j:i] + scores[:, k:k + i - j])
+            if i in longer:
+                row, start, piece = longer[i]
+                np.logaddexp.at(reached[:, i], row, reached[row, start] + logs[piece])
             k += i - j
         return reached
 
@@ -114,24 +142,29 @@ class Pieces:
         """Natural-log marginal probability of each word under each class's scores."""
         out = np.empty((len(words), len(classes)))
         for at, same in by_length(words):
-            edges = self.edges(same)
+            edges, longer = self.edges(same), self.long_edges(same)
             for k, logs in enumerate(classes):
-                out[at, k] = self.forward(logs[edges], len(same[0]))[:, -1]
+                out[at, k] = self.forward(logs, edges, longer, len(same[0]))[:, -1]
         return out
 
     def expected(self, words: list[str], logs: np.ndarray) -> np.ndarray:
         """Expected uses of each piece over all segmentations of the words."""
         total = np.zeros(len(logs))
         for _, same in by_length(words):
-            n, edges = len(same[0]), self.edges(same)
+            n, edges, longer = len(same[0]), self.edges(same), self.long_edges(same)
             scores = logs[edges]
-            reached = self.forward(scores, n)
+            reached = self.forward(logs, edges, longer, n)
             left = np.full((len(same), n + 1), -np.inf)
             left[:, n] = 0
             k = edges.shape[1]
             for i in range(n, 0, -1):
-                j = max(0, i - LONGEST_PIECE)
+                j = max(0, i - SHORT_PIECE)
                 k -= i - j
+                if i in longer:
+                    row, start, piece = longer[i]
+                    far = logs[piece] + left[row, i]
+                    total += np.bincount(piece, np.exp(far + reached[row, start] - reached[row, n]), len(total))
+                    np.logaddexp.at(left, (row, start), far)
                 step = scores[:, k:k + i - j] + left[:, i:i + 1]
                 use = np.exp(step + reached[:, j:i] - reached[:, n:])
                 total += np.bincount(edges[:, k:k + i - j].ravel(), use.ravel(), len(total))
@@ -139,6 +172,10 @@ class Pieces:
         return total[:-1]
 
 
+def letters_of(words: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(words), np.uint8).reshape(len(words), -1).astype(np.uint64)
+
+
 def log_sum(x: np.ndarray) -> np.ndarray:
     most = x.max(1)
     return most + np.log(np.exp(x - most[:, None]).sum(1))

@@ -226,3 +226,20 @@ def test_broken_and_deep_markup():
         assert blocks[0] == "one" and marked
     deep = "<article>" + "<b>" * 50_000 + "</i>" * 50_000 + "text" + "</b>" * 50_000 + "</article>"
     assert main_text.text_blocks(deep) == (["text"], True)
+
+
+def test_lattice_uses_pieces_of_every_length():
+    letters = {b: c for c, b in bpe.byte_letters().items()}
+    spelt = [" understanding", "standing", "understand", "ing"]
+    pieces = lattice.Pieces({"model": {"vocab": {"".join(letters[b] for b in p.encode()): i
+                                                 for i, p in enumerate(spelt)}}})
+    number = {bytes([b]): b for b in range(256)} | {p.encode(): 256 + i for i, p in enumerate(spelt)}
+    logs, word = pieces.scores(), b" understanding"
+    reached = [0.0] + [-np.inf] * len(word)
+    for end in range(1, len(word) + 1):
+        for start in range(end):
+            if word[start:end] in number:
+                reached[end] = np.logaddexp(reached[end], reached[start] + logs[number[word[start:end]]])
+    assert np.isclose(pieces.word_logs(["understanding"], [logs])[0, 0], reached[-1])
+    uses = pieces.expected(["understanding"], logs)
+    assert np.isclose(sum(uses[k] * len(p) for p, k in number.items()), len(word))
