@@ -270,3 +270,20 @@ def test_live_refresh_ends_with_the_final_cards_and_curves(spark):
     assert cards == {r.id: r.value for r in dashboard.kpi_cards(spark, folder).collect()}
     curve = sorted((r.hour, r.value, r.previous) for r in shown if r.id == "dau" and r.hour)
     assert curve == sorted(map(tuple, dashboard.hourly_comparison(spark, folder).collect()))
+
+
+def state_of(job):
+    """The state figures of the job's first stateful query in its last run, by micro-batch."""
+    return [p["stateOperators"][0] for p in job.queries[0].recentProgress if p["stateOperators"]]
+
+
+def test_sale_batches_update_their_state_once(spark):
+    root = new_work_dir(spark, "sales")
+    users, job = jobs.UserHistoryJob(f"{root}/users"), jobs.SaleDetailJob(root)
+
+    def start(s):
+        users.run(users.starts(s))
+        job.run(job.starts(s, users))
+
+    run(spark, FEED, [[order(1, 0), item(2, 0.05, "x"), item(3, 0.05, "y")]], start)
+    assert sum(figures["numRowsUpdated"] for figures in state_of(job)) == 3
