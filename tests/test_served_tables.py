@@ -287,3 +287,11 @@ def test_sale_batches_update_their_state_once(spark):
 
     run(spark, FEED, [[order(1, 0), item(2, 0.05, "x"), item(3, 0.05, "y")]], start)
     assert sum(figures["numRowsUpdated"] for figures in state_of(job)) == 3
+
+
+def test_repeated_order_rejects_are_kept_once(spark):
+    job = jobs.OrderJob(new_work_dir(spark, "orders"))
+    bad = entry(1, 0, "order_info", id="7", create_time="soon")
+    run(spark, FEED, [[bad, order(2, 0)], [bad]], lambda s: job.run(job.starts(s)))
+    found = job.rejects().read(spark, jobs.schema_of("seq long, row_pos int, topic string, reason string")).collect()
+    assert [(r.seq, r.row_pos, r.reason) for r in found] == [(1, 0, changes.BAD_TIME)]
