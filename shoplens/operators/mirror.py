@@ -23,11 +23,16 @@ def named_values(image: Column) -> Column:
     return F.map_from_entries(F.filter(image, is_last))
 
 
+def is_row_change(database: str = changes.SHOP) -> Column:
+    """Whether a feed entry inserts, updates or deletes rows of ``database``."""
+    return ((F.col("entry_type") == "ROWDATA") & (F.col("database") == database)
+            & F.col("table_name").isNotNull() & F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
+
+
 def row_versions(feed: DataFrame, database: str = changes.SHOP) -> DataFrame:
     """Every row image of every table as JSON; ``reject`` says why one can't be used."""
     deleted = F.col("event_type") == "DELETE"
-    kept = feed.where((F.col("entry_type") == "ROWDATA") & (F.col("database") == database)
-                      & F.col("table_name").isNotNull() & F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
+    kept = feed.where(is_row_change(database))
     images = F.when(deleted, F.coalesce("before_rows", "rows")).otherwise(F.col("rows"))
     rows = kept.select("table_name", "seq", "exec_ms", deleted.alias("deleted"),
                        F.posexplode(images).alias("row_pos", "image")).withColumn("m", named_values(F.col("image")))

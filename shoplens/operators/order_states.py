@@ -9,7 +9,7 @@ repeated version changes nothing. The stream and the batch job share ``merged``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import text
@@ -23,12 +23,16 @@ VERSION_KEY = ["exec_ms", "seq", "row_pos"]
 STATE_FIELDS = ["user_id", "order_status", "amount", "deleted"]
 
 
+def is_order_change() -> Column:
+    """Whether a feed entry inserts, updates or deletes orders."""
+    return ((F.col("entry_type") == "ROWDATA") & (F.col("database") == changes.SHOP)
+            & (F.col("table_name") == changes.ORDER_TOPIC) & F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
+
+
 def order_versions(feed: DataFrame) -> DataFrame:
     """One row per order image in the feed; ``reject`` says why an image can't be used."""
     deleted = F.col("event_type") == "DELETE"
-    kept = feed.where((F.col("entry_type") == "ROWDATA") & (F.col("database") == changes.SHOP)
-                      & (F.col("table_name") == changes.ORDER_TOPIC)
-                      & F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
+    kept = feed.where(is_order_change())
     images = F.when(deleted, F.col("before_rows")).otherwise(F.col("rows"))
     rows = (kept.select("seq", "exec_ms", deleted.alias("deleted"), F.posexplode(images).alias("row_pos", "image"))
             .withColumn("m", F.map_from_entries("image")))

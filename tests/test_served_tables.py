@@ -13,7 +13,7 @@ from shoplens.operators import changes, logs
 from shoplens.operators import sales as sale_rules
 from shoplens.plans import activity, alerts, dashboard, revenue, sales, streams
 from shoplens.session import new_work_dir, use_utc
-from shoplens.sources.replay import stream_of
+from shoplens.sources.replay import land, stream_of
 from shoplens.streaming import jobs
 from pyspark.sql import functions as F
 
@@ -295,3 +295,20 @@ def test_repeated_order_rejects_are_kept_once(spark):
     run(spark, FEED, [[bad, order(2, 0)], [bad]], lambda s: job.run(job.starts(s)))
     found = job.rejects().read(spark, jobs.schema_of("seq long, row_pos int, topic string, reason string")).collect()
     assert [(r.seq, r.row_pos, r.reason) for r in found] == [(1, 0, changes.BAD_TIME)]
+
+
+def test_relay_remembers_only_entries_that_it_keeps(spark):
+    job = jobs.ChangeRelay(new_work_dir(spark, "relay"))
+    marker = (8, NOON, 0, None, None, "TRANSACTIONBEGIN", None, None, None)
+    run(spark, FEED, [[order(1, 0), item(2, 0, "x"), entry(3, 0, "cart_info", id="1"), marker]],
+        lambda s: job.run(job.starts(s)))
+    assert state_of(job)[-1]["numRowsTotal"] == 2
+    assert sorted(r.seq for r in job.relayed(spark).collect()) == [1, 2]
+
+
+def test_landed_slices_are_spread_over_the_cores(spark):
+    landing = new_work_dir(spark, "landing")
+    rows = spark.createDataFrame([line(i, i) for i in range(200)], LINES).coalesce(1)
+    land(rows, "arrival_ts", landing)
+    landed = spark.read.parquet(landing)
+    assert len(landed.inputFiles()) == spark.sparkContext.defaultParallelism and landed.count() == 200
