@@ -289,14 +289,6 @@ def test_sale_batches_update_their_state_once(spark):
     assert sum(figures["numRowsUpdated"] for figures in state_of(job)) == 3
 
 
-def test_repeated_order_rejects_are_kept_once(spark):
-    job = jobs.OrderJob(new_work_dir(spark, "orders"))
-    bad = entry(1, 0, "order_info", id="7", create_time="soon")
-    run(spark, FEED, [[bad, order(2, 0)], [bad]], lambda s: job.run(job.starts(s)))
-    found = job.rejects().read(spark, jobs.schema_of("seq long, row_pos int, topic string, reason string")).collect()
-    assert [(r.seq, r.row_pos, r.reason) for r in found] == [(1, 0, changes.BAD_TIME)]
-
-
 def test_relay_remembers_only_entries_that_it_keeps(spark):
     job = jobs.ChangeRelay(new_work_dir(spark, "relay"))
     marker = (8, NOON, 0, None, None, "TRANSACTIONBEGIN", None, None, None)
@@ -306,9 +298,25 @@ def test_relay_remembers_only_entries_that_it_keeps(spark):
     assert sorted(r.seq for r in job.relayed(spark).collect()) == [1, 2]
 
 
+def test_repeated_order_rejects_are_kept_once(spark):
+    job = jobs.OrderJob(new_work_dir(spark, "orders"))
+    bad = entry(1, 0, "order_info", id="7", create_time="soon")
+    run(spark, FEED, [[bad, order(2, 0)], [bad]], lambda s: job.run(job.starts(s)))
+    found = job.rejects().read(spark, jobs.schema_of("seq long, row_pos int, topic string, reason string")).collect()
+    assert [(r.seq, r.row_pos, r.reason) for r in found] == [(1, 0, changes.BAD_TIME)]
+
+
 def test_landed_slices_are_spread_over_the_cores(spark):
     landing = new_work_dir(spark, "landing")
     rows = spark.createDataFrame([line(i, i) for i in range(200)], LINES).coalesce(1)
     land(rows, "arrival_ts", landing)
     landed = spark.read.parquet(landing)
     assert len(landed.inputFiles()) == spark.sparkContext.defaultParallelism and landed.count() == 200
+
+
+def test_served_jobs_share_a_replay_with_an_empty_feed(spark, tmp_path):
+    spark.createDataFrame([line(1, 0), line(2, 1, "b"), line(3, 30)], LINES).write.parquet(f"{tmp_path}/log_lines.parquet")
+    spark.createDataFrame([], FEED).write.parquet(f"{tmp_path}/db_changes.parquet")
+    served = streams.run_served_jobs(spark, str(tmp_path), slices=2)
+    assert {name: table.rows(spark).count() for name, table in served.items()} == {
+        "dau": 3, "orders": 0, "alerts": 0, "sale_details": 0}
