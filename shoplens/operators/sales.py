@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions import clock, text
 from shoplens.operators import changes as ch
 from shoplens.operators.as_of import with_version_as_of
 
@@ -53,12 +54,19 @@ def first_inserts(rows: DataFrame) -> DataFrame:
     inserts of the id, and ``repeated`` says that there were several. Works on a table and,
     as a stream in update mode, on everything read so far.
     """
-    orders = ch.order_rows(rows).where("reject is null").select(
-        F.lit(ORDER).alias("kind"), "id", "arrival_ts", "seq", "row_pos", "user_id", "order_status", "create_time",
-        "create_ts", "create_date")
-    lines = ch.line_rows(rows).where("reject is null").select(
-        F.lit(LINE).alias("kind"), "id", "arrival_ts", "seq", "row_pos", "order_id", "sku_id", "sku_name", "price")
-    inserts = orders.unionByName(lines, allowMissingColumns=True)
+    # Orders and lines are told apart in the row, so the feed is read once for both.
+    is_order, is_line = (F.col("topic") == topic for topic in (ch.ORDER_TOPIC, ch.LINE_TOPIC))
+    created = ch.field("create_time")
+    of_order = {"user_id": ch.field("user_id"), "order_status": ch.field("order_status"), "create_time": created,
+                "create_ts": clock.parse_datetime(created), "create_date": clock.datetime_day(created)}
+    of_line = {"order_id": ch.field("order_id"), "sku_id": ch.field("sku_id"), "sku_name": ch.field("sku_name"),
+               "price": text.money(ch.field("order_price"))}
+    accepted = (is_order & ch.order_reject().isNull()) | (is_line & ch.line_reject().isNull())
+    inserts = rows.where(accepted).select(
+        F.when(is_order, F.lit(ORDER)).otherwise(F.lit(LINE)).alias("kind"), ch.field("id").alias("id"),
+        "arrival_ts", "seq", "row_pos",
+        *[F.when(is_order, value).alias(name) for name, value in of_order.items()],
+        *[F.when(is_line, value).alias(name) for name, value in of_line.items()])
     fields = [c for c in inserts.columns if c not in ("kind", "id")]  # begin with the order of arrival
     place = F.struct("arrival_ts", "seq", "row_pos")
     firsts = inserts.groupBy("kind", "id").agg(

@@ -320,3 +320,18 @@ def test_served_jobs_share_a_replay_with_an_empty_feed(spark, tmp_path):
     served = streams.run_served_jobs(spark, str(tmp_path), slices=2)
     assert {name: table.rows(spark).count() for name, table in served.items()} == {
         "dau": 3, "orders": 0, "alerts": 0, "sale_details": 0}
+
+
+def test_streams_without_windows_run_no_batch_without_input(spark):
+    users = jobs.UserHistoryJob(new_work_dir(spark, "users"))
+    run(spark, FEED, [[entry(1, 0, "user_info", id="1")], [entry(2, 300, "user_info", id="1")]],
+        lambda s: users.run(users.starts(s)))
+    assert [r[0] for r in users.versions(spark).select("seq").orderBy("seq").collect()] == [1, 2]
+    assert users.queries[0].lastProgress["batchId"] == 1
+
+
+def test_sale_inserts_are_read_and_mapped_once(spark, tmp_path):
+    spark.createDataFrame([entry(1, 0, "order_info", id="1")], FEED).write.parquet(str(tmp_path / "feed"))
+    inserts = sale_rules.first_inserts(changes.routed_rows(spark.read.parquet(str(tmp_path / "feed")), dedupe=False))
+    plan = inserts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and plan.count("map_from_entries") == 1
