@@ -28,11 +28,13 @@ from. Rows without a class, or of a class beyond the ``MAX_CLASSES`` largest, sh
 from __future__ import annotations
 
 import json
-from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +48,9 @@ HEAD_WORDS = 200_000
 PASSES = 2
 MAX_CLASSES = 7
 FLOOR = 0.01
-MOST_COUNTED = 500_000
 SLICE = 4096
+# Texts are split about this many bytes at a time, words scored about this many characters at a time.
+TEXT_BYTES, WORD_CHARS = 1 << 25, 1 << 21
 RADIX, MIX = np.uint64(1_000_003), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -193,8 +196,33 @@ def by_length(words: list[str]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
             start = i
 
 
-def words_of(text: str | None) -> list[str]:
-    return [w.decode() for w in (text or "").encode().lower().split()]
+def together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches of words joined to larger ones: words of one length are scored at once, the more the faster."""
+    held, size = [], 0
+    for b in batches:
+        held.append(b)
+        size += sum(map(len, b["word"]))
+        if size >= WORD_CHARS:
+            yield pd.concat(held, ignore_index=True)
+            held, size = [], 0
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut where their texts get large; a text stays whole."""
+    for b in batches:
+        part = np.cumsum(pc.fill_null(pc.binary_length(b["text"]), 0).to_numpy(), dtype=np.int64) // TEXT_BYTES
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), b.num_rows]):
+            yield b.slice(start, end - start)
+
+
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts in order, lower-cased in A-Z, and the number of each one's text."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, text = pc.list_flatten(split), pc.list_parent_indices(split)
+    some = pc.not_equal(words, "")  # white space at either end leaves an empty one
+    return words.filter(some), text.filter(some).to_numpy()
 
 
 def count_words(docs: DataFrame, classes: int) -> DataFrame:
@@ -203,25 +231,20 @@ def count_words(docs: DataFrame, classes: int) -> DataFrame:
     ``docs`` has text, class, and learn.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = [Counter() for _ in range(classes + 1)]  # the last: words not to learn from
-
-        def rows() -> pd.DataFrame:
-            out = pd.DataFrame([(w, k, n) for k, c in enumerate(counts) for w, n in c.items()],
-                               columns=["word", "class", "n"])
-            for c in counts:
-                c.clear()
-            return out
-
-        for b in batches:
-            for text, k, learn in zip(b["text"], b["class"], b["learn"]):
-                counts[k if learn else classes].update(words_of(text))
-            if sum(map(len, counts)) > MOST_COUNTED:
-                yield rows()
-        yield rows()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in text_parts(batches):
+            words, text = words_of(b["text"])
+            words = words.dictionary_encode()
+            # Words not to learn from count as one more class.
+            kind = np.where(b["learn"].to_numpy(zero_copy_only=False), b["class"].to_numpy(), classes)
+            counts = np.bincount(words.indices.to_numpy().astype(np.int64) * (classes + 1) + kind[text])
+            found = np.flatnonzero(counts)
+            yield pa.record_batch({"word": words.dictionary.take(pa.array(found // (classes + 1))),
+                                   "class": pa.array(found % (classes + 1), pa.int32()),
+                                   "n": pa.array(counts[found], pa.int64())})
 
     of = lambda k: F.sum(F.when(F.col("class") == k, F.col("n")).otherwise(0)).alias(f"n{k}")
-    return (docs.mapInPandas(run, "word string, class int, n long").groupBy("word")
+    return (docs.mapInArrow(run, "word string, class int, n long").groupBy("word")
             .agg(F.sum("n").alias("uses"), *map(of, range(classes))))
 
 
@@ -235,7 +258,7 @@ def fit_pieces(words: DataFrame, pieces: Pieces, classes: int, passes: int = PAS
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, logs = shared.value
             total = np.zeros((len(logs), len(own.hashes)))
-            for b in batches:
+            for b in together(batches):
                 for k in range(len(logs)):
                     total[k] += own.expected(b["word"][b[f"n{k}"] > 0].tolist(), logs[k])
             k, piece = np.nonzero(total)
@@ -310,7 +333,7 @@ def score_texts(docs: DataFrame, vocabulary: dict, learn: Column, key: str = "do
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, logs, m = fitted.value
-        for b in batches:
+        for b in together(batches):
             counts = b[[f"n{k}" for k in range(classes)]].to_numpy(float)
             p = m.word_scores(counts, own.word_logs(b["word"].tolist(), logs))
             yield pd.DataFrame({"word": b["word"], "uses": b["uses"], "known": counts.sum(1) > 0,
@@ -322,25 +345,33 @@ def score_texts(docs: DataFrame, vocabulary: dict, learn: Column, key: str = "do
     least = weights.agg(F.percentile_approx("uses", max(0.0, 1 - HEAD_WORDS / max(1, distinct)), 10_000)).first()[0]
     in_head = F.col("uses") > (least or 0) if distinct > HEAD_WORDS else F.lit(True)
     top = weights.where(in_head).toPandas()
-    values = np.column_stack([top["known"], top["base"], np.array(top["scores"].tolist()).reshape(-1, classes)])
-    head = context.broadcast((dict(zip(top["word"], range(len(top)))), values.astype(float)))
+    values = np.vstack([top["known"], top["base"], np.array(top["scores"].tolist()).reshape(-1, classes).T])
+    head = context.broadcast((pa.array(top["word"], pa.string()), values.astype(float)))
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places, known = head.value
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, known = head.value
         row = TaskContext.get().partitionId() << 33
-        for b in batches:
-            out = []
-            for k, t in zip(b["key"], b["text"]):
-                words = words_of(t)
-                at = np.fromiter((places.get(w, -1) for w in words), np.int64, len(words))
-                rest = Counter(words[i] for i in np.flatnonzero(at < 0))
-                out.append((row, k, len(words) + 1, known[at[at >= 0]].sum(0), list(rest), list(rest.values())))
-                row += 1
-            yield pd.DataFrame(out, columns=["row", "key", "n_tokens", "sums", "words", "counts"]) \
-                .astype({"key": b["key"].dtype})
+        for b in text_parts(batches):
+            size = b.num_rows
+            words, text = words_of(b["text"])
+            place = pc.fill_null(pc.index_in(words, value_set=frequent), -1).to_numpy()
+            in_place = place >= 0
+            sums = [np.bincount(text[in_place], value[place[in_place]], size) for value in known]
+            rest = words.filter(pa.array(~in_place)).dictionary_encode()
+            spread = max(1, len(rest.dictionary))
+            pairs, counts = np.unique(text[~in_place] * spread + rest.indices.to_numpy(), return_counts=True)
+            ends = pa.array(np.searchsorted(pairs, np.arange(size + 1) * spread), pa.int32())
+            yield pa.record_batch({
+                "row": pa.array(np.arange(row, row + size)), "key": b["key"],
+                "n_tokens": pa.array(np.bincount(text, minlength=size) + 1),
+                "sums": pa.ListArray.from_arrays(pa.array(np.arange(size + 1) * len(sums), pa.int32()),
+                                                 pa.array(np.column_stack(sums).ravel(), pa.float64())),
+                "words": pa.ListArray.from_arrays(ends, rest.dictionary.take(pa.array(pairs % spread))),
+                "counts": pa.ListArray.from_arrays(ends, pa.array(counts))})
+            row += size
 
     kind = rows.schema["key"].dataType.simpleString()
-    parts = tables.staged(rows.select("key", "text").mapInPandas(
+    parts = tables.staged(rows.select("key", "text").mapInArrow(
         add_up, f"row long, key {kind}, n_tokens long, sums array<double>, words array<string>, "
                 "counts array<long>"), "texts")
     rare = parts.select("row", F.inline(F.arrays_zip("words", "counts"))) \

@@ -4,6 +4,8 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -243,3 +245,24 @@ def test_lattice_uses_pieces_of_every_length():
     assert np.isclose(pieces.word_logs(["understanding"], [logs])[0, 0], reached[-1])
     uses = pieces.expected(["understanding"], logs)
     assert np.isclose(sum(uses[k] * len(p) for p, k in number.items()), len(word))
+
+
+def test_words_are_split_at_ascii_space_only():
+    texts = [None, "", " \n\t ", "A b\x0b\x0cZ  ", "Über　uns\x1c \x85 É", "a\x00B\r\nc"]
+    words, text = lattice.words_of(pa.array(texts))
+    assert list(zip(text.tolist(), words.to_pylist())) == [
+        (i, w.decode()) for i, t in enumerate(texts) for w in (t or "").encode().lower().split()]
+
+
+def test_words_of_small_batches_are_scored_together():
+    words = [f"w{i}" for i in range(1000)]
+    small = [pd.DataFrame({"word": words[i:i + 10]}) for i in range(0, 1000, 10)]
+    (joined,) = lattice.together(iter(small))
+    assert joined["word"].tolist() == words
+
+
+def test_large_texts_are_split_apart(monkeypatch):
+    monkeypatch.setattr(lattice, "TEXT_BYTES", 10)
+    texts = ["abc", None, "x" * 25, "", "de", "fghijklmn", "o"]
+    parts = [p["text"].to_pylist() for p in lattice.text_parts([pa.record_batch({"text": pa.array(texts)})])]
+    assert len(parts) > 2 and sum(parts, []) == texts
