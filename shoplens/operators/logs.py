@@ -56,13 +56,13 @@ def with_value(lines: DataFrame) -> DataFrame:
     return _evaluated_once(framed, jsonbody.framed_value(F.col("_frame"), F.col("body")).alias("_v")).drop("_frame")
 
 
-def with_parsed_body(lines: DataFrame) -> DataFrame:
+def with_parsed_body(lines: DataFrame, more_fields: tuple[str, ...] = ()) -> DataFrame:
     """Add ``_f`` (the body's fields, read in one pass), ``is_object`` and ``has_mid``.
 
     ``mid`` stays a VARIANT so that its JSON type can be checked.
     """
     body, mid = F.col("body"), F.col("_f.mid")
-    framed = _evaluated_once(lines, jsonbody.framed_fields(body, BODY_FIELDS, ["mid"]).alias("_frame"))
+    framed = _evaluated_once(lines, jsonbody.framed_fields(body, [*BODY_FIELDS, *more_fields], ["mid"]).alias("_frame"))
     parsed = _evaluated_once(framed, jsonbody.fields_object(F.col("_frame"), body).alias("_f")).drop("_frame")
     has_mid = (F.coalesce(F.schema_of_variant(mid) == F.lit("STRING"), F.lit(False))
                & F.coalesce(F.try_variant_get(mid, "$", "string") != F.lit(""), F.lit(False)))
@@ -127,6 +127,18 @@ def device_steps(lines: DataFrame) -> DataFrame:
     ).dropDuplicates(["line_id"])
 
 
+def stamped_records(lines: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Launches and actions in one table, from one parse of bodies that carry their receive time.
+
+    ``launched`` tells them apart. Redelivered copies stay.
+    """
+    ts = F.col("_f.ts").cast("bigint")
+    return with_parsed_body(lines, ("ts",)).where("has_mid").select(
+        "line_id", *[_field(name).alias(name) for name in dict.fromkeys(LAUNCH_FIELDS + ACTION_FIELDS)],
+        ts.alias("ts"), clock.day_of(ts, tz).alias("log_date"), clock.hour_of(ts, tz).alias("log_hour"),
+        _is_launch().alias("launched"))
+
+
 def log_rejects(lines: DataFrame) -> DataFrame:
     """Lines that feed neither launches nor actions, with the reason."""
     parsed = with_parsed_body(lines).where(~F.col("has_mid"))

@@ -335,3 +335,15 @@ def test_sale_inserts_are_read_and_mapped_once(spark, tmp_path):
     inserts = sale_rules.first_inserts(changes.routed_rows(spark.read.parquet(str(tmp_path / "feed")), dedupe=False))
     plan = inserts._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1 and plan.count("map_from_entries") == 1
+
+
+def test_rebuild_parses_each_archived_line_once(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "archive")
+    rows = [line(1, 1), line(2, 0), line(3, 2, kind="event")]
+    spark.createDataFrame(rows, LINES).write.parquet(str(tmp_path / "log_lines.parquet"))
+    streams.archive_app_logs(spark, str(tmp_path), path=path)
+    parse, parsed = logs.with_parsed_body, []
+    monkeypatch.setattr(logs, "with_parsed_body", lambda *args: parsed.append(args) or parse(*args))
+    assert [(r.table_name, r.row_key, r.ts) for r in streams.rebuilt_keys(spark, path).collect()] == [
+        ("dau", "a", rows[1][2])]
+    assert len(parsed) == 1
